@@ -16,7 +16,11 @@ from eventide.functions.values import money_sum
 from eventide.operators.scan import Agg, running, sessionize, time_chunk
 from eventide.sources.tables import drop_copies, read_table
 
-ORDER = [F.col("ts"), F.col("txn_id")]
+
+def _order():
+    return [F.col("ts"), F.col("txn_id")]
+
+
 HOURLY = 3600
 
 
@@ -47,7 +51,7 @@ def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fold per account: amounts added, time and id taken from the latest row."""
     t = transactions(spark, data_dir, True).withColumn("dec", F.col("amount").cast("decimal(18,2)"))
-    r = running(t, ["account_id"], ORDER, time_chunk("ts", HOURLY),
+    r = running(t, ["account_id"], _order(), time_chunk("ts", HOURLY),
                 [Agg("n", "count"), Agg("total", "sum", "dec")])
     return r.select("txn_id", "account_id", "n", F.col("total").cast("double").alias("amount_total"), "ts")
 
@@ -60,7 +64,7 @@ def fraud_alerts(txns: DataFrame, small: float = 1.00, large: float = 500.00,
     pattern. Input: distinct transactions with an amount.
     """
     prev = F.struct("amount", "ts", "txn_id")
-    r = running(txns, ["account_id"], ORDER, time_chunk("ts", HOURLY), [Agg("prev", "prev", prev)])
+    r = running(txns, ["account_id"], _order(), time_chunk("ts", HOURLY), [Agg("prev", "prev", prev)])
     hit = ((F.col("prev.amount") < small) & (F.col("amount") > large)
            & ((micros("ts") - micros("prev.ts")) < F.lit(within_seconds * 1_000_000)))
     return r.where(hit).select("account_id", "txn_id", "ts", "amount",
@@ -75,8 +79,8 @@ def fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactivity_count(spark: SparkSession, data_dir: str, timeout_seconds: int = 60) -> DataFrame:
     """Running count per account, emitted when the account then stays quiet past the timeout."""
     t = transactions(spark, data_dir)
-    fwd = running(t, ["account_id"], ORDER, time_chunk("ts", HOURLY), [Agg("count", "count")])
-    both = running(fwd, ["account_id"], ORDER, time_chunk("ts", HOURLY),
+    fwd = running(t, ["account_id"], _order(), time_chunk("ts", HOURLY), [Agg("count", "count")])
+    both = running(fwd, ["account_id"], _order(), time_chunk("ts", HOURLY),
                    [Agg("next_ts", "prev", F.col("ts"))], reverse=True)
     quiet = (F.col("next_ts").isNull()
              | ((micros("next_ts") - micros("ts")) > F.lit(timeout_seconds * 1_000_000)))
@@ -120,9 +124,9 @@ def dynamic_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     t = transactions(spark, data_dir).withColumn(
         "reach", F.when(F.col("amount") >= 100, plus("ts", "30 MINUTES")).otherwise(plus("ts", "10 MINUTES")))
     chunk = time_chunk("ts", HOURLY)
-    r = running(t, ["account_id"], ORDER, chunk, [Agg("open_until", "max", "reach", inclusive=False)])
+    r = running(t, ["account_id"], _order(), chunk, [Agg("open_until", "max", "reach", inclusive=False)])
     r = r.withColumn("opens", F.col("open_until").isNull() | (F.col("ts") > F.col("open_until")))
-    r = running(r, ["account_id"], ORDER, chunk,
+    r = running(r, ["account_id"], _order(), chunk,
                 [Agg("session_start", "last_nonnull", F.when(F.col("opens"), F.col("ts")))])
     return (r.groupBy("account_id", "session_start")
             .agg(F.max("reach").alias("session_end"), F.count(F.lit(1)).alias("n")))

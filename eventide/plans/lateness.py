@@ -21,8 +21,13 @@ from eventide.operators.scan import Agg, running, time_chunk
 from eventide.plans.fare_windows import fares
 from eventide.sources.tables import read_table
 
-RIDE_ARRIVAL = [F.col("ingest_time"), F.col("ride_id"), ~F.col("is_start")]
-FARE_ARRIVAL = [F.col("ingest_time"), F.col("ride_id")]
+
+def _ride_arrival():
+    return [F.col("ingest_time"), F.col("ride_id"), ~F.col("is_start")]
+
+
+def _fare_arrival():
+    return [F.col("ingest_time"), F.col("ride_id")]
 ARRIVAL_CHUNK_SECONDS = 60
 
 
@@ -43,7 +48,7 @@ def behind(event_time: str) -> Column:
 
 def watermark_bounded(spark: SparkSession, data_dir: str, delay_seconds: int = 20) -> DataFrame:
     """Per ride event in arrival order: the 20-second bounded-disorder watermark and lag flag."""
-    r = with_watermark_column(read_table(spark, data_dir, "taxi_rides"), "event_time", RIDE_ARRIVAL,
+    r = with_watermark_column(read_table(spark, data_dir, "taxi_rides"), "event_time", _ride_arrival(),
                               delay_seconds)
     return r.select("seq", "ride_id", "is_start", "event_time", "watermark",
                     behind("event_time").alias("behind"))
@@ -51,14 +56,14 @@ def watermark_bounded(spark: SparkSession, data_dir: str, delay_seconds: int = 2
 
 def watermark_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fare in arrival order: the zero-delay watermark and whether the fare is behind it."""
-    r = with_watermark_column(read_table(spark, data_dir, "taxi_fares"), "start_time", FARE_ARRIVAL, 0)
+    r = with_watermark_column(read_table(spark, data_dir, "taxi_fares"), "start_time", _fare_arrival(), 0)
     return r.select("seq", "ride_id", "start_time", "watermark", behind("start_time").alias("behind"))
 
 
 def classified_fares(spark: SparkSession, data_dir: str, delay_seconds: int = 300,
                      size: str = "1 hour") -> DataFrame:
     """Distinct fares with their hourly window and ``h`` at arrival (no ``h`` for the first)."""
-    f = with_watermark_column(fares(spark, data_dir), "start_time", FARE_ARRIVAL, delay_seconds)
+    f = with_watermark_column(fares(spark, data_dir), "start_time", _fare_arrival(), delay_seconds)
     return with_window(f, "start_time", size)
 
 
@@ -92,7 +97,7 @@ def allowed_lateness(spark: SparkSession, data_dir: str, lateness_hours: int = 1
     keys = ["driver_id", "window_start"]
     first = on_time.groupBy(*keys).agg(F.count(F.lit(1)).alias("on_n"),
                                        F.sum(F.col("tip").cast("double")).alias("on_tips"))
-    late = running(late.withColumn("tipd", F.col("tip").cast("double")), keys, FARE_ARRIVAL,
+    late = running(late.withColumn("tipd", F.col("tip").cast("double")), keys, _fare_arrival(),
                    time_chunk("ingest_time", 3600), [Agg("k", "count"), Agg("late_tips", "sum", "tipd")])
     upd = late.join(first, on=keys, how="left").select(
         *keys,
@@ -107,7 +112,7 @@ def allowed_lateness(spark: SparkSession, data_dir: str, lateness_hours: int = 1
 
 def tips_with_late_fares_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fares tagged ``late`` when behind the zero-delay watermark on arrival."""
-    f = with_watermark_column(fares(spark, data_dir), "start_time", FARE_ARRIVAL, 0)
+    f = with_watermark_column(fares(spark, data_dir), "start_time", _fare_arrival(), 0)
     return f.withColumn("late", F.coalesce(F.col("start_time") < F.col("h"), F.lit(False)))
 
 

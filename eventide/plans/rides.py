@@ -17,8 +17,14 @@ from eventide.operators.scan import Agg, running, sequence_number, time_chunk
 from eventide.sources.tables import SCHEMAS, drop_copies, read_table
 
 RIDE_COLUMNS = SCHEMAS["taxi_rides"].fieldNames()
-ARRIVAL = [F.col("ingest_time"), F.col("ride_id"), ~F.col("is_start")]
-EVENT_ORDER = [F.col("event_time"), ~F.col("is_start"), F.col("ride_id")]
+
+
+def _arrival():
+    return [F.col("ingest_time"), F.col("ride_id"), ~F.col("is_start")]
+
+
+def _event_order():
+    return [F.col("event_time"), ~F.col("is_start"), F.col("ride_id")]
 MINUTE = 60
 
 
@@ -127,8 +133,8 @@ def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("passenger_cnt").isNotNull() & geo.valid("start_lon", "start_lat"))
             .withColumn("start_cell", geo.grid_cell("start_lon", "start_lat")))
     chunk = time_chunk("ingest_time", MINUTE)
-    r = running(kept, ["passenger_cnt"], ARRIVAL, chunk, [Agg("max_start_cell", "max", "start_cell")])
-    r = sequence_number(r, ARRIVAL, chunk)
+    r = running(kept, ["passenger_cnt"], _arrival(), chunk, [Agg("max_start_cell", "max", "start_cell")])
+    r = sequence_number(r, _arrival(), chunk)
     return r.select("seq", "ride_id", "is_start", "passenger_cnt", F.col("max_start_cell").cast("int"))
 
 
@@ -142,7 +148,7 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride event with its position in event-time order, START before END on ties."""
-    r = sequence_number(rides(spark, data_dir), EVENT_ORDER, time_chunk("event_time", MINUTE))
+    r = sequence_number(rides(spark, data_dir), _event_order(), time_chunk("event_time", MINUTE))
     return r.select("seq", *RIDE_COLUMNS)
 
 
@@ -308,7 +314,7 @@ WHERE is_start AND passenger_cnt > 0
 def _ftxt(c: str) -> str:
     """Shortest ``%g`` text that reads back to the same float, with a fraction digit."""
     cands = ", ".join(f"printf('%.{n}g', CAST({c} AS DOUBLE))" for n in range(1, 10))
-    short = f"list_filter([{cands}], lambda s: CAST(s AS FLOAT) = {c})[1]"
+    short = f"list_filter([{cands}], lambda s: NOT contains(s, 'e') AND CAST(s AS FLOAT) = {c})[1]"
     return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN isnan({c}) THEN 'NaN' "
             f"WHEN contains({short}, '.') THEN {short} ELSE {short} || '.0' END")
 

@@ -14,7 +14,11 @@ from eventide.functions.time import with_window
 from eventide.operators.scan import Agg, running, sequence_number, time_chunk
 from eventide.plans.fare_windows import fares
 
-ARRIVAL = [F.col("ingest_time"), F.col("ride_id")]
+
+def _arrival():
+    return [F.col("ingest_time"), F.col("ride_id")]
+
+
 HOUR = 3600
 
 
@@ -29,7 +33,7 @@ def _tipped(df: DataFrame) -> DataFrame:
 def count_trigger(spark: SparkSession, data_dir: str, every: int = 10) -> DataFrame:
     """Per driver and UTC day, a cumulative tip sum fired after every ``every``-th fare."""
     f = _tipped(with_window(fares(spark, data_dir), "start_time", "1 day"))
-    r = running(f, ["driver_id", "window_start"], ARRIVAL, _arrival_chunk(),
+    r = running(f, ["driver_id", "window_start"], _arrival(), _arrival_chunk(),
                 [Agg("n", "count"), Agg("tips", "sum", "tipd")])
     return r.where(F.col("n") % every == 0).select(
         "driver_id", "window_start", (F.col("n") / every).cast("int").alias("firing"),
@@ -39,7 +43,7 @@ def count_trigger(spark: SparkSession, data_dir: str, every: int = 10) -> DataFr
 def purging_count_window(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Per driver, disjoint groups of ``size`` arrivals; each full group's tip sum."""
     f = _tipped(fares(spark, data_dir))
-    r = running(f, ["driver_id"], ARRIVAL, _arrival_chunk(), [Agg("n", "count")])
+    r = running(f, ["driver_id"], _arrival(), _arrival_chunk(), [Agg("n", "count")])
     r = r.withColumn("group_no", (F.floor((F.col("n") - 1) / size) + 1).cast("int"))
     g = r.groupBy("driver_id", "group_no").agg(
         F.count(F.lit(1)).alias("c"),
@@ -54,7 +58,7 @@ def early_firing_window(spark: SparkSession, data_dir: str, large_tip: float = 5
     f = _tipped(with_window(fares(spark, data_dir), "start_time", "1 hour"))
     f = f.withColumn("big", F.when(F.col("tip") >= large_tip, F.lit(1)).otherwise(F.lit(0)))
     keys = ["driver_id", "window_start"]
-    r = running(f, keys, ARRIVAL, _arrival_chunk(),
+    r = running(f, keys, _arrival(), _arrival_chunk(),
                 [Agg("n", "count"), Agg("tips", "sum", "tipd"), Agg("bigs", "sum", "big")])
     early = r.where(F.col("big") == 1).select(
         *keys, F.col("bigs").cast("int").alias("firing"), F.lit("early").alias("kind"),
@@ -76,7 +80,7 @@ def evict_after(spark: SparkSession, data_dir: str, every: int = 5, keep: int =
     f = with_window(fares(spark, data_dir), "start_time", "1 day").withColumn(
         "tip0", F.coalesce(F.col("tip").cast("double"), F.lit(0.0)))
     keys = ["driver_id", "window_start"]
-    r = running(f, keys, ARRIVAL, _arrival_chunk(),
+    r = running(f, keys, _arrival(), _arrival_chunk(),
                 [Agg("n", "count"), Agg("s", "sum", "tip0"), Agg("c", "count_nonnull", "tip")])
     span = every + keep
     fire = r.where(F.col("n") % every == 0).select(*keys, "n", "s", "c")
@@ -121,9 +125,9 @@ def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     Other fields stay as in the driver's first fare, as a running sum keeps them.
     """
     f = _tipped(fares(spark, data_dir))
-    r = running(f, ["driver_id"], ARRIVAL, _arrival_chunk(),
+    r = running(f, ["driver_id"], _arrival(), _arrival_chunk(),
                 [Agg("tip_total", "sum", "tipd"), Agg("first", "first", F.struct("ride_id", "payment_type"))])
-    r = sequence_number(r, ARRIVAL, time_chunk("ingest_time", 60))
+    r = sequence_number(r, _arrival(), time_chunk("ingest_time", 60))
     return r.select("seq", "ride_id", "driver_id", F.col("first.ride_id").alias("first_ride_id"),
                     F.col("first.payment_type").alias("first_payment_type"), "tip_total")
 
