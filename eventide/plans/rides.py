@@ -184,59 +184,11 @@ def grid_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
                           "center_lat": geo.cell_center_lat("cell")}))
 
 
-def route_cells(lon1, lat1, lon2, lat2) -> Column:
-    """Cells on the straight path between two points, walked west to east.
-
-    The walk follows the reference grid walk step for step, including its doubled move on
-    a north-east diagonal. It runs as a fold over a bounded step sequence, so it stays in
-    the JVM.
-    """
-    def idx(lon, lat):
-        x = F.floor((F.lit(geo.GRID_ORIGIN_LON) - F.abs(F.col(lon).cast("double"))) / F.lit(geo.CELL_DLON))
-        y = F.floor((F.lit(geo.GRID_ORIGIN_LAT) - F.col(lat).cast("double")) / F.lit(geo.CELL_DLAT))
-        return x.cast("int"), y.cast("int")
-
-    x1, y1 = idx(lon1, lat1)
-    x2, y2 = idx(lon2, lat2)
-    swap = x1 > x2
-    sx, sy = F.when(swap, x2).otherwise(x1), F.when(swap, y2).otherwise(y1)
-    ex, ey = F.when(swap, x1).otherwise(x2), F.when(swap, y1).otherwise(y2)
-    slope = (ey - sy).cast("double") / ((ex - sx).cast("double") + F.lit(0.00000001))
-    steps = F.abs(ex - sx) + F.abs(ey - sy) + F.lit(2)
-    init = F.struct(sx.alias("x"), sy.alias("y"),
-                    F.array((sx + F.lit(geo.GRID_COLS) * sy).cast("int")).alias("cells"))
-
-    def step(acc, _):
-        cx, cy = acc["x"], acc["y"]
-        going = (cx < ex) | (cy != ey)
-        up = (cx - sx).cast("double") + F.lit(0.5)
-        y_up = up * slope + sy.cast("double") - F.lit(0.5)
-        y_dn = up * slope + sy.cast("double") + F.lit(0.5)
-        near_up = (y_up > cy - F.lit(0.05)) & (y_up < cy + F.lit(0.05))
-        near_dn = (y_dn > cy - F.lit(0.05)) & (y_dn < cy + F.lit(0.05))
-        # rising slope: diagonal, east, or south
-        ux = F.when(near_up | (y_up < cy), cx + 1).otherwise(cx)
-        uy = F.when(near_up, cy + 1).when(y_up < cy, cy).otherwise(cy + 1)
-        # falling slope: the diagonal check is followed by a second, independent move
-        dx0 = F.when(near_dn, cx + 1).otherwise(cx)
-        dy0 = F.when(near_dn, cy - 1).otherwise(cy)
-        dx = F.when(y_dn > dy0, dx0 + 1).otherwise(dx0)
-        dy = F.when(y_dn > dy0, dy0).otherwise(dy0 - 1)
-        nx = F.when(slope > 0, ux).otherwise(dx)
-        ny = F.when(slope > 0, uy).otherwise(dy)
-        return F.when(going, F.struct(
-            nx.alias("x"), ny.alias("y"),
-            F.concat(acc["cells"], F.array((nx + F.lit(geo.GRID_COLS) * ny).cast("int"))).alias("cells"))
-        ).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(1), steps), init, step).getField("cells")
-
-
 def route_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides whose straight start-to-end path crosses each grid cell (in-box STARTs)."""
     s = cleanse(distinct_starts(spark, data_dir))
     walked = s.select("ride_id", F.explode(F.array_distinct(
-        route_cells("start_lon", "start_lat", "end_lon", "end_lat"))).alias("cell"))
+        geo.route_cells("start_lon", "start_lat", "end_lon", "end_lat"))).alias("cell"))
     return walked.groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
 
 
