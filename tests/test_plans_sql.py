@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same
+from compare import assert_same
 
 MODULES = ["fare_windows", "cards", "rides", "two_streams", "words", "lateness", "triggers", "drivers", "ingest"]
 FUNCTION_FOR = {"INTERVAL_PAIRS_SQL": "interval_pairs"}
