@@ -1,4 +1,4 @@
-"""Golden cases of the reference examples and boundary cases of each rule, on made-up rows."""
+"""Golden cases of the example jobs and boundary cases of each rule, on made-up rows."""
 
 import pytest
 from pyspark.sql import functions as F
