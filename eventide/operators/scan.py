@@ -5,8 +5,8 @@ one task. Here each key is cut further into *chunks*, a bucket expression that n
 decreases along the order (for example the hour of the first order column):
 
 1. the running aggregate is computed inside each ``(key, chunk)`` group,
-2. each group is summarised to one row, and the summaries of earlier chunks are combined
-   by a second, much smaller window per key,
+2. the last row of each group carries the group's totals; the totals of earlier chunks
+   are combined by a second, much smaller window per key,
 3. that prefix is joined back and merged with the local value.
 
 Only summaries (one row per key and chunk) cross chunk borders, so the hot key of a skewed
@@ -58,54 +58,55 @@ def running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
     ``order`` lists ascending sort expressions giving a total order within a key, up to
     interchangeable rows; ``chunk`` must not decrease along it. ``reverse`` scans from the
     end (so ``prev`` becomes the next row). Key columns must not be null.
+
+    One shuffle by ``(keys, chunk)`` feeds a window inside each chunk. The last row of each
+    chunk carries the chunk's totals; only those rows are combined across chunks (a window
+    per key over one row per chunk) and joined back.
     """
     order_cols = [o.desc() for o in order] if reverse else list(order)
     chunk_order = F.col(CHUNK).desc() if reverse else F.col(CHUNK).asc()
-    pos = F.struct(*order)
-    latest = F.min if reverse else F.max
-    earliest = F.max if reverse else F.min
 
     base = df.withColumn(CHUNK, chunk)
     local_w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     incl = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = local_w.rowsBetween(Window.unboundedPreceding, -1)
 
-    local_cols, summary_cols = {}, []
+    local_cols, total_cols = {}, {}
     for a in aggs:
         v = a.column()
         frame = incl if a.inclusive else excl
         n = a.name
         if a.kind == "count":
             local_cols[n] = F.count(F.lit(1)).over(frame)
-            summary_cols.append(F.count(F.lit(1)).alias(n))
+            total_cols[n] = F.count(F.lit(1)).over(incl)
         elif a.kind == "count_nonnull":
             local_cols[n] = F.count(v).over(frame)
-            summary_cols.append(F.count(v).alias(n))
+            total_cols[n] = F.count(v).over(incl)
         elif a.kind in ("sum", "max", "min"):
             fn = {"sum": F.sum, "max": F.max, "min": F.min}[a.kind]
             local_cols[n] = fn(v).over(frame)
-            summary_cols.append(fn(v).alias(n))
+            total_cols[n] = fn(v).over(incl)
         elif a.kind == "prev":
             local_cols[n] = F.lag(F.struct(v.alias("v")), 1).over(local_w)
-            summary_cols.append(latest(F.struct(pos.alias("p"), F.struct(v.alias("v")).alias("s")))
-                                .getField("s").alias(n))
+            total_cols[n] = F.struct(v.alias("v"))
         elif a.kind == "last_nonnull":
             local_cols[n] = F.last(v, ignorenulls=True).over(frame)
-            summary_cols.append(latest(F.when(v.isNotNull(), F.struct(pos.alias("p"), v.alias("v"))))
-                                .getField("v").alias(n))
+            total_cols[n] = F.last(v, ignorenulls=True).over(incl)
         elif a.kind == "first":
             local_cols[n] = F.lit(None)
-            summary_cols.append(earliest(F.struct(pos.alias("p"), F.struct(v.alias("v")).alias("s")))
-                                .getField("s").alias(n))
+            total_cols[n] = F.first(F.struct(v.alias("v"))).over(incl)
         else:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
 
-    local = base.withColumns({f"_l_{n}": c for n, c in local_cols.items()})
+    local = base.withColumns({**{f"_l_{n}": c for n, c in local_cols.items()},
+                              **{f"_t_{n}": c for n, c in total_cols.items()},
+                              "_is_last": F.lead(F.lit(1), 1).over(local_w).isNull()})
 
     chunk_w = Window.partitionBy(*keys).orderBy(chunk_order)
     before = chunk_w.rowsBetween(Window.unboundedPreceding, -1)
     upto = chunk_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = base.groupBy(*keys, CHUNK).agg(*summary_cols)
+    summary = local.where(F.col("_is_last")).select(*keys, CHUNK, *[F.col(f"_t_{a.name}").alias(a.name)
+                                                                    for a in aggs])
     prefix_cols = []
     for a in aggs:
         s = F.col(a.name)
@@ -142,7 +143,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
             out[a.name] = F.coalesce(lv, pv)
         else:
             out[a.name] = pv.getField("v")
-    drop = [f"_l_{a.name}" for a in aggs] + [f"_p_{a.name}" for a in aggs] + [CHUNK]
+    drop = ([f"_l_{a.name}" for a in aggs] + [f"_t_{a.name}" for a in aggs]
+            + [f"_p_{a.name}" for a in aggs] + [CHUNK, "_is_last"])
     return joined.withColumns(out).drop(*drop)
 
 
@@ -165,13 +167,15 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, chunk:
     base = df.withColumn(CHUNK, chunk)
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col(ts))
     prev_t = F.lag(t, 1).over(w)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (base
              .withColumn("_opens", prev_t.isNotNull() & ((t - prev_t) > F.lit(gap_us)))
-             .withColumn("_local_start", F.max(F.when(F.col("_opens"), F.col(ts)))
-                         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    summary = local.groupBy(*keys, CHUNK).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
-        F.max(F.when(F.col("_opens"), F.col(ts))).alias("_inner_start"))
+             .withColumn("_local_start", F.max(F.when(F.col("_opens"), F.col(ts))).over(upto))
+             .withColumn("_chunk_first", F.first(ts).over(upto))
+             .withColumn("_is_last", F.lead(F.lit(1), 1).over(w).isNull()))
+    summary = local.where(F.col("_is_last")).select(
+        *keys, CHUNK, F.col("_chunk_first").alias("_first"), F.col(ts).alias("_last"),
+        F.col("_local_start").alias("_inner_start"))
     cw = Window.partitionBy(*keys).orderBy(CHUNK)
     prev_last = F.lag(F.unix_micros(F.col("_last")), 1).over(cw)
     summary = summary.withColumn(
@@ -185,4 +189,4 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, chunk:
     session = F.coalesce(F.col("_local_start"),
                          F.when(F.col("_first_opens"), F.col("_first")).otherwise(F.col("_carried")))
     return joined.withColumn(start, session).drop(
-        CHUNK, "_opens", "_local_start", "_first", "_first_opens", "_carried")
+        CHUNK, "_opens", "_local_start", "_chunk_first", "_is_last", "_first", "_first_opens", "_carried")
