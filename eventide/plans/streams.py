@@ -16,7 +16,9 @@ from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.files import run_available, stream_table
-from eventide.streaming.stateful import ALERT_SCHEMA, stream_fraud_alerts
+from eventide.streaming.keyed import (ride_fact_parts, stream_dedup_first, stream_inactivity_count,
+                                      stream_keyed_process, stream_ride_facts)
+from eventide.streaming.stateful import stream_fraud_alerts
 from eventide.streaming.replay import publish, read_replay, slice_names, write_replay
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
@@ -66,14 +68,51 @@ def resumable_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> Da
     return spark.read.parquet(sink).where(F.col("driver_id") >= 0)
 
 
+class Replay:
+    """A stored table written as an ordered replay, published in parts to a served folder."""
+
+    def __init__(self, spark: SparkSession, table: str, frame: DataFrame, root: str, order: list[str],
+                 slices: int, sentinel: dict | None = None):
+        self.spark, self.table = spark, table
+        self.data = write_replay(frame, os.path.join(root, "replay"), order[0], [F.col(c) for c in order],
+                                 slices, sentinel)
+        self.served = os.path.join(root, "replay", "served")
+        self.names = slice_names(self.data)
+        self.slices = slices
+
+    def publish_part(self, part: int, parts: int) -> None:
+        n = len(self.names)
+        lo, hi = n * part // parts, n * (part + 1) // parts
+        publish(self.spark, self.data, self.names[lo:hi], self.served)
+
+    def stream(self) -> DataFrame:
+        schema = T.StructType(SCHEMAS[self.table].fields + [T.StructField("seq", T.LongType())])
+        return read_replay(self.spark, self.served, schema, files_per_batch=max(1, self.slices // 4))
+
+
+def run_replays(replays: list[Replay], build, sink_writer, checkpoint: str, name: str, parts: int = 2) -> None:
+    """Publish each replay part by part; after each part run the query from its checkpoint.
+
+    ``build`` maps the replay streams to the result stream; ``sink_writer`` configures the
+    writer. Stopping between parts and resuming from the checkpoint must neither lose nor
+    repeat results.
+    """
+    for part in range(parts):
+        for r in replays:
+            r.publish_part(part, parts)
+        result = build(*[r.stream() for r in replays])
+        run_available(sink_writer(result.writeStream).option("checkpointLocation", checkpoint), name)
+
+
+def _parquet(path: str):
+    return lambda w: w.format("parquet").option("path", path)
+
+
 def _stream_replay(spark: SparkSession, table: str, frame: DataFrame, root: str, time_col: str, order: list,
                    slices: int, sentinel: dict | None):
-    replay = write_replay(frame, os.path.join(root, "replay"), time_col, [F.col(c) for c in order], slices,
-                          sentinel)
-    served = os.path.join(root, "replay", "served")
-    publish(spark, replay, slice_names(replay), served)
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("seq", T.LongType())])
-    return read_replay(spark, served, schema, files_per_batch=max(1, slices // 4))
+    r = Replay(spark, table, frame, root, order, slices, sentinel)
+    r.publish_part(0, 1)
+    return r.stream()
 
 
 def replay_events(spark: SparkSession, data_dir: str, duration: str = "1 day", slices: int = 8) -> DataFrame:
@@ -107,11 +146,63 @@ def write_alerts(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFra
     sink under the batch id, so a retried batch replaces its own delivery.
     """
     root = scratch_dir(spark, "write_alerts")
-    t = read_table(spark, data_dir, "card_transactions")
-    stream = _stream_replay(spark, "card_transactions", t, root, "ts", ["ts", "txn_id"], slices,
-                            {"txn_id": -1, "account_id": -1, "amount": 0.0})
-    alerts = stream_fraud_alerts(stream.drop("seq"))
+    rep = Replay(spark, "card_transactions", read_table(spark, data_dir, "card_transactions"), root,
+                 ["ts", "txn_id"], slices, {"txn_id": -1, "account_id": -1, "amount": 0.0})
     sink = os.path.join(root, "alerts")
-    run_available(alerts.writeStream.foreachBatch(batch_writer(sink))
-                  .option("checkpointLocation", os.path.join(root, "checkpoint")), "write_alerts")
+    run_replays([rep], lambda s: stream_fraud_alerts(s.drop("seq")), lambda w: w.foreachBatch(batch_writer(sink)),
+                os.path.join(root, "checkpoint"), "write_alerts")
     return spark.read.parquet(sink).select("account_id", "txn_id", "ts", "amount", "small_txn_id")
+
+
+def dedup_first_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """First-arriving event per ride from the ride stream replayed in arrival order, resumed once."""
+    root = scratch_dir(spark, "dedup_first")
+    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"), root,
+                 ["ingest_time", "ride_id"], slices)
+    sink = os.path.join(root, "sink")
+    run_replays([rep], lambda s: stream_dedup_first(s.drop("seq")), _parquet(sink),
+                os.path.join(root, "checkpoint"), "dedup_first")
+    return spark.read.parquet(sink)
+
+
+def keyed_process_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Per-driver START gaps and timer-driven idle marks from the START stream in event order."""
+    root = scratch_dir(spark, "keyed_process")
+    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
+    rep = Replay(spark, "taxi_rides", starts, root, ["event_time", "ride_id"], slices,
+                 {"ride_id": -1, "driver_id": -1, "is_start": True})
+    sink = os.path.join(root, "sink")
+    run_replays([rep], lambda s: stream_keyed_process(s.drop("seq")), _parquet(sink),
+                os.path.join(root, "checkpoint"), "keyed_process")
+    return spark.read.parquet(sink).where("driver_id >= 0")
+
+
+def inactivity_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Running counts per account emitted by 60-second quiet timers, from the stream in event order."""
+    root = scratch_dir(spark, "inactivity_count")
+    rep = Replay(spark, "card_transactions", read_table(spark, data_dir, "card_transactions"), root,
+                 ["ts", "txn_id"], slices, {"txn_id": -1, "account_id": -1})
+    sink = os.path.join(root, "sink")
+    run_replays([rep], lambda s: stream_inactivity_count(s.drop("seq")), _parquet(sink),
+                os.path.join(root, "checkpoint"), "inactivity_count")
+    return spark.read.parquet(sink).where("account_id >= 0")
+
+
+def completed_rides_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Completed-ride facts upserted from both feeds replayed in arrival order, resumed once.
+
+    Versions are appended to the sink exactly once per batch; the fact table is the
+    latest version per ride.
+    """
+    root = scratch_dir(spark, "completed_rides")
+    rides_rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"),
+                       os.path.join(root, "rides"), ["ingest_time", "ride_id"], slices)
+    fares_rep = Replay(spark, "taxi_fares", read_table(spark, data_dir, "taxi_fares"),
+                       os.path.join(root, "fares"), ["ingest_time", "ride_id"], slices)
+    sink = os.path.join(root, "sink")
+    run_replays([rides_rep, fares_rep],
+                lambda r, f: stream_ride_facts(ride_fact_parts(r.drop("seq"), f.drop("seq"))),
+                _parquet(sink), os.path.join(root, "checkpoint"), "completed_rides")
+    versions = spark.read.parquet(sink)
+    latest = versions.groupBy("ride_id").agg(F.max("version").alias("version"))
+    return versions.join(latest, ["ride_id", "version"]).drop("version")
