@@ -16,8 +16,9 @@ from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.files import run_available, stream_table
+from eventide.plans import rides, words
 from eventide.streaming.keyed import (ride_fact_parts, stream_dedup_first, stream_inactivity_count,
-                                      stream_keyed_process, stream_ride_facts)
+                                      stream_keyed_process, stream_long_ride_alerts, stream_ride_facts)
 from eventide.streaming.stateful import stream_fraud_alerts
 from eventide.streaming.replay import publish, read_replay, slice_names, write_replay
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
@@ -206,3 +207,94 @@ def completed_rides_stream(spark: SparkSession, data_dir: str, slices: int = 6)
     versions = spark.read.parquet(sink)
     latest = versions.groupBy("ride_id").agg(F.max("version").alias("version"))
     return versions.join(latest, ["ride_id", "version"]).drop("version")
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Running word counts over the line stream; the query is stopped and resumed once.
+
+    The count state lives in the checkpoint; each batch rewrites the complete result, so
+    the sink holds the final state after the last batch.
+    """
+    root = scratch_dir(spark, "running_word_count")
+    rep = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), root,
+                 ["ingest_time", "line_id"], slices)
+    sink = os.path.join(root, "counts")
+
+    def write(batch, batch_id):
+        batch.write.mode("overwrite").parquet(sink)
+
+    run_replays([rep], lambda s: words.count_words(words.tokenize_lines(s.drop("seq"))),
+                lambda w: w.outputMode("complete").foreachBatch(write), os.path.join(root, "checkpoint"),
+                "running_word_count")
+    return spark.read.parquet(sink)
+
+
+def window_word_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Word counts per five-second window of read time, emitted as each window closes."""
+    root = scratch_dir(spark, "window_word_count")
+    rep = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), root,
+                 ["ingest_time", "line_id"], slices, {"line_id": -1, "file_name": "", "line_no": 0, "line": ""})
+
+    def build(s):
+        t = words.tokenize_lines(s.drop("seq").where("line_id >= 0").unionByName(
+            s.drop("seq").where("line_id < 0").withColumn("line", F.lit("\u0000"))))
+        t = t.withWatermark("ingest_time", "0 seconds")
+        g = t.groupBy(F.window("ingest_time", "5 seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+        return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+    sink = os.path.join(root, "sink")
+    run_replays([rep], build, _parquet(sink), os.path.join(root, "checkpoint"), "window_word_count")
+    return spark.read.parquet(sink).where(F.col("word") != "\u0000")
+
+
+def long_ride_alerts_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Long-ride alerts from the ride stream in event order, with a timer at START + 120 minutes."""
+    root = scratch_dir(spark, "long_ride_alerts")
+    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"), root,
+                 ["event_time", "ride_id"], slices, {"ride_id": -1, "driver_id": -1, "is_start": True})
+    sink = os.path.join(root, "sink")
+    run_replays([rep], lambda s: stream_long_ride_alerts(s.drop("seq")), lambda w: w.foreachBatch(batch_writer(sink)),
+                os.path.join(root, "checkpoint"), "long_ride_alerts")
+    return spark.read.parquet(sink).where("ride_id >= 0").select("ride_id", "driver_id", "start_time", "reason")
+
+
+def _deliver(spark: SparkSession, data_dir: str, name: str, transform) -> DataFrame:
+    root = scratch_dir(spark, name)
+    sink = os.path.join(root, "sink")
+    run_available(transform(stream_table(spark, data_dir, "taxi_rides")).writeStream.format("parquet")
+                  .option("path", sink).option("checkpointLocation", os.path.join(root, "checkpoint")), name)
+    return spark.read.parquet(sink)
+
+
+def ride_cleansing_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-box ride events from the ride stream, delivered to a file sink."""
+    return _deliver(spark, data_dir, "ride_cleansing", rides.cleanse).select(*SCHEMAS["taxi_rides"].fieldNames())
+
+
+def ride_grid_enrichment_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-box ride events with grid cells, delivered to a file sink."""
+    out = _deliver(spark, data_dir, "ride_grid_enrichment", lambda s: rides.with_cells(rides.cleanse(s)))
+    return out.select(*SCHEMAS["taxi_rides"].fieldNames(), "start_cell", "end_cell")
+
+
+def split_outputs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride events routed to one folder per output (main, outside, invalid); read back tagged."""
+    root = scratch_dir(spark, "split_outputs")
+    outputs = os.path.join(root, "outputs")
+
+    def write(batch, batch_id):
+        for tag in ("main", "outside", "invalid"):
+            batch.where(F.col("output") == tag).drop("output").write.mode("overwrite").parquet(
+                os.path.join(outputs, tag, f"batch={batch_id}"))
+
+    tagged = stream_table(spark, data_dir, "taxi_rides").select(
+        "ride_id", "is_start", "event_time", "driver_id", rides.output_tag().alias("output"))
+    run_available(tagged.writeStream.foreachBatch(write).option("checkpointLocation",
+                                                                 os.path.join(root, "checkpoint")), "split_outputs")
+    parts = [spark.read.parquet(os.path.join(outputs, tag)).select(
+        "ride_id", "is_start", "event_time", "driver_id", F.lit(tag).alias("output"))
+        for tag in ("main", "outside", "invalid") if os.path.isdir(os.path.join(outputs, tag))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -206,3 +206,54 @@ def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
                      F.lit(None).cast("boolean").alias("in_box"), F.col("tip").cast("double").alias("tip"),
                      F.col("total_fare").cast("double").alias("total"))
     return r.unionByName(f)
+
+
+LONG_RIDE_SCHEMA = "ride_id long, driver_id long, start_time timestamp, reason string"
+
+
+def _long_ride_fn(max_us: int, timeout_us: int):
+    cols = ["ride_id", "driver_id", "start_time", "reason"]
+
+    def fn(key, batches, state):
+        ride = int(key[0])
+        start_us, driver, end_us, done = state.get if state.exists else (None, None, None, False)
+        out = []
+        if state.hasTimedOut:
+            if not done and start_us is not None and end_us is None:
+                out.append((ride, driver, _ts(start_us), "no_end"))
+            state.remove()
+            yield pd.DataFrame(out, columns=cols)
+            return
+        for pdf in batches:
+            for is_start, t, d in zip(pdf["is_start"], _us(pdf["event_time"]), pdf["driver_id"]):
+                if is_start:
+                    start_us, driver = int(t), int(d)
+                else:
+                    end_us = int(t)
+        if not done and start_us is not None and end_us is not None:
+            if end_us - start_us > max_us:
+                out.append((ride, driver, _ts(start_us), "too_long"))
+            done = True
+        if done:
+            state.remove()
+            if start_us is None or end_us is None:
+                state.update((start_us, driver, end_us, done))
+        else:
+            state.update((start_us, driver, end_us, done))
+            anchor = start_us if start_us is not None else end_us
+            state.setTimeoutTimestamp((anchor + timeout_us) // 1000 + 1)
+        yield pd.DataFrame(out, columns=cols)
+    return fn
+
+
+def stream_long_ride_alerts(rides: DataFrame, max_minutes: int = 30, timeout_minutes: int = 120,
+                            delay: str = "0 seconds") -> DataFrame:
+    """Long-ride alerts: at END when the ride took too long, or from a timer at START + timeout.
+
+    State per ride is cleared once the ride is decided (END seen, or the timer fired).
+    A ride whose END comes after the timer is reported as ``no_end`` by the timer.
+    """
+    r = rides.withWatermark("event_time", delay)
+    return r.groupBy("ride_id").applyInPandasWithState(
+        _long_ride_fn(max_minutes * 60 * US, timeout_minutes * 60 * US), LONG_RIDE_SCHEMA,
+        "start_us long, driver_id long, end_us long, done boolean", "append", GroupStateTimeout.EventTimeTimeout)
