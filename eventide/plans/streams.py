@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.joins import broadcast_if_small
 from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.files import run_available, stream_table
 from eventide.plans import rides, words
+from eventide.streaming import buffered
 from eventide.streaming.keyed import (ride_fact_parts, stream_dedup_first, stream_inactivity_count,
                                       stream_keyed_process, stream_long_ride_alerts, stream_ride_facts)
 from eventide.streaming.stateful import stream_fraud_alerts
@@ -298,3 +300,96 @@ def split_outputs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _ride_status_streams(spark, data_dir, root, slices):
+    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
+    changes = read_table(spark, data_dir, "driver_status_changes")
+    r = Replay(spark, "taxi_rides", starts, os.path.join(root, "rides"), ["event_time", "ride_id"], slices,
+               {"ride_id": -1, "driver_id": -1, "is_start": True})
+    c = Replay(spark, "driver_status_changes", changes, os.path.join(root, "changes"), ["changed_at", "change_id"],
+               slices, {"change_id": -1, "driver_id": -1, "status": "ON_DUTY"})
+    return r, c
+
+
+def _versions_and_facts(r, c):
+    rides_once = r.drop("seq").withWatermark("event_time", "1 minute").dropDuplicatesWithinWatermark(["ride_id"])
+    facts = buffered.tagged(rides_once, "driver_id", "event_time", 1, 0, ["ride_id", "driver_id", "event_time"],
+                            delay=None)
+    versions = buffered.tagged(c.drop("seq"), "driver_id", "changed_at", 0, "change_id",
+                               ["change_id", "status", "vehicle_class"])
+    return versions, facts
+
+
+def asof_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """START events enriched with the status version in force, from two streams.
+
+    Rides wait in the driver's state until the watermark of both streams passes them.
+    """
+    root = scratch_dir(spark, "asof_enrichment")
+    r, c = _ride_status_streams(spark, data_dir, root, slices)
+    sink = os.path.join(root, "sink")
+
+    def build(rs, cs):
+        versions, facts = _versions_and_facts(rs, cs)
+        return buffered.hold_until_watermark(versions, facts, buffered.asof_decide, buffered.ASOF_SCHEMA)
+
+    run_replays([r, c], build, _parquet(sink), os.path.join(root, "checkpoint"), "asof_enrichment")
+    return spark.read.parquet(sink).where("ride_id >= 0")
+
+
+def keyed_co_process_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Rides started while not on duty, from the ride and status-change streams sharing state."""
+    root = scratch_dir(spark, "keyed_co_process")
+    r, c = _ride_status_streams(spark, data_dir, root, slices)
+    sink = os.path.join(root, "sink")
+
+    def build(rs, cs):
+        versions, facts = _versions_and_facts(rs, cs)
+        return buffered.hold_until_watermark(versions, facts, buffered.off_duty_decide, buffered.OFF_DUTY_SCHEMA)
+
+    run_replays([r, c], build, _parquet(sink), os.path.join(root, "checkpoint"), "keyed_co_process")
+    return spark.read.parquet(sink).where("ride_id >= 0")
+
+
+def control_stream_filter_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """Word tokens kept after the control stream's blocks, from both inputs as streams."""
+    root = scratch_dir(spark, "control_stream_filter")
+    lines = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), os.path.join(root, "lines"),
+                   ["ingest_time", "line_id"], slices, {"line_id": -1, "file_name": "", "line_no": 0, "line": "x"})
+    ctrl = Replay(spark, "word_controls", read_table(spark, data_dir, "word_controls"), os.path.join(root, "ctrl"),
+                  ["ts", "control_id"], slices, {"control_id": -1, "word": "x"})
+    sink = os.path.join(root, "sink")
+
+    def build(ls, cs):
+        toks = words.tokenize_lines(ls.drop("seq"))
+        facts = buffered.tagged(toks, "word", "ingest_time", 1, 0, ["line_id", "pos", "word"])
+        versions = buffered.tagged(cs.drop("seq"), "word", "ts", 0, "control_id", ["control_id"])
+        return buffered.hold_until_watermark(versions, facts, buffered.keep_unblocked, buffered.KEPT_TOKEN_SCHEMA)
+
+    run_replays([lines, ctrl], build, _parquet(sink), os.path.join(root, "checkpoint"), "control_stream_filter")
+    return spark.read.parquet(sink).where("line_id >= 0")
+
+
+def broadcast_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """START events from the ride stream enriched with driver data replicated to every task.
+
+    Each micro-batch re-reads the driver table, so a changed table is picked up by the next
+    batch; the table is replicated only after its size is checked.
+    """
+    root = scratch_dir(spark, "broadcast_enrichment")
+    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides").where("is_start"), root,
+                 ["ingest_time", "ride_id"], slices)
+    sink = os.path.join(root, "sink")
+
+    def enrich(batch, batch_id):
+        drivers = broadcast_if_small(read_table(spark, data_dir, "drivers")
+                                     .select("driver_id", "driver_name", "home_base", "rating"))
+        out = batch.dropDuplicates(["ride_id"]).select("ride_id", "driver_id", "event_time").join(
+            drivers, "driver_id", "left")
+        out.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+
+    run_replays([rep], lambda s: s.drop("seq").withWatermark("ingest_time", "1 minute")
+                .dropDuplicatesWithinWatermark(["ride_id"]),
+                lambda w: w.foreachBatch(enrich), os.path.join(root, "checkpoint"), "broadcast_enrichment")
+    return spark.read.parquet(sink).select("ride_id", "driver_id", "event_time", "driver_name", "home_base", "rating")

@@ -19,6 +19,10 @@ CASES = [
     (streams.window_word_count_stream, words.WINDOW_WORD_COUNT_SQL),
     (streams.ride_cleansing_delivered, rides.RIDE_CLEANSING_SQL),
     (streams.split_outputs_delivered, rides.SPLIT_OUTPUTS_SQL),
+    (streams.asof_enrichment_stream, two_streams.ASOF_ENRICHMENT_SQL),
+    (streams.keyed_co_process_stream, two_streams.KEYED_CO_PROCESS_SQL),
+    (streams.control_stream_filter_stream, words.CONTROL_STREAM_FILTER_SQL),
+    (streams.broadcast_enrichment_stream, two_streams.BROADCAST_ENRICHMENT_SQL),
 ]
 
 
