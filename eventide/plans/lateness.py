@@ -28,6 +28,8 @@ def _ride_arrival():
 
 def _fare_arrival():
     return [F.col("ingest_time"), F.col("ride_id")]
+
+
 ARRIVAL_CHUNK_SECONDS = 60
 
 

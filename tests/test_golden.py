@@ -141,3 +141,13 @@ def test_control_filter_control_wins_ties(spark, folder):
                  word_controls=[(1, "DROP", at(5)), (2, "IGNORE", at(11))])
     got = sorted((r["line_id"], r["word"]) for r in words.control_stream_filter(spark, folder).collect())
     assert got == [(1, "IGNORE"), (1, "keep")]
+
+
+def test_generic_feedback_loop_matches_unrolled_form(spark):
+    from eventide.operators.iterate import iterate_until as loop
+
+    seed = spark.createDataFrame([(i, i) for i in range(0, 11)], "id long, v long")
+    every = loop(seed, lambda d: d.withColumn("v", F.col("v") - 1), F.col("v") > 0, max_rounds=20)
+    assert every.count() == 56 and every.agg(F.sum("v")).collect()[0][0] == 164
+    exits = loop(seed, lambda d: d.withColumn("v", F.col("v") - 1), F.col("v") > 0, max_rounds=20, emit="exits")
+    assert sorted(r["v"] for r in exits.collect()) == [-1] + [0] * 10
