@@ -5,8 +5,8 @@ one task. Here each key is cut further into *chunks*, a bucket expression that n
 decreases along the order (for example the hour of the first order column):
 
 1. the running aggregate is computed inside each ``(key, chunk)`` group,
-2. the last row of each group carries the group's totals; the totals of earlier chunks
-   are combined by a second, much smaller window per key,
+2. each group's totals come from an aggregate that combines partially before its shuffle;
+   the totals of earlier chunks are combined by a second, much smaller window per key,
 3. that prefix is joined back and merged with the local value.
 
 Only summaries (one row per key and chunk) cross chunk borders, so the hot key of a skewed
@@ -59,12 +59,15 @@ def running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
     interchangeable rows; ``chunk`` must not decrease along it. ``reverse`` scans from the
     end (so ``prev`` becomes the next row). Key columns must not be null.
 
-    One shuffle by ``(keys, chunk)`` feeds a window inside each chunk. The last row of each
-    chunk carries the chunk's totals; only those rows are combined across chunks (a window
-    per key over one row per chunk) and joined back.
+    One shuffle by ``(keys, chunk)`` feeds a window inside each chunk. Each chunk's totals
+    come from a partial aggregate of the same input (one row per key and chunk); only those
+    are combined across chunks (a window per key over one row per chunk) and joined back.
     """
     order_cols = [o.desc() for o in order] if reverse else list(order)
     chunk_order = F.col(CHUNK).desc() if reverse else F.col(CHUNK).asc()
+    # Position along the scan, for picking a chunk's last (or first) row in an aggregate.
+    ord_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    latest, earliest = (F.min_by, F.max_by) if reverse else (F.max_by, F.min_by)
 
     base = df.withColumn(CHUNK, chunk)
     local_w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
@@ -78,35 +81,34 @@ def running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
         n = a.name
         if a.kind == "count":
             local_cols[n] = F.count(F.lit(1)).over(frame)
-            total_cols[n] = F.count(F.lit(1)).over(incl)
+            total_cols[n] = F.count(F.lit(1))
         elif a.kind == "count_nonnull":
             local_cols[n] = F.count(v).over(frame)
-            total_cols[n] = F.count(v).over(incl)
+            total_cols[n] = F.count(v)
         elif a.kind in ("sum", "max", "min"):
             fn = {"sum": F.sum, "max": F.max, "min": F.min}[a.kind]
             local_cols[n] = fn(v).over(frame)
-            total_cols[n] = fn(v).over(incl)
+            total_cols[n] = fn(v)
         elif a.kind == "prev":
             local_cols[n] = F.lag(F.struct(v.alias("v")), 1).over(local_w)
-            total_cols[n] = F.struct(v.alias("v"))
+            total_cols[n] = latest(F.struct(v.alias("v")), ord_key)
         elif a.kind == "last_nonnull":
             local_cols[n] = F.last(v, ignorenulls=True).over(frame)
-            total_cols[n] = F.last(v, ignorenulls=True).over(incl)
+            total_cols[n] = latest(v, F.when(v.isNotNull(), ord_key))
         elif a.kind == "first":
             local_cols[n] = F.lit(None)
-            total_cols[n] = F.first(F.struct(v.alias("v"))).over(incl)
+            total_cols[n] = earliest(F.struct(v.alias("v")), ord_key)
         else:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
 
-    local = base.withColumns({**{f"_l_{n}": c for n, c in local_cols.items()},
-                              **{f"_t_{n}": c for n, c in total_cols.items()},
-                              "_is_last": F.lead(F.lit(1), 1).over(local_w).isNull()})
+    local = base.withColumns({f"_l_{n}": c for n, c in local_cols.items()})
+    # Chunk totals straight from the input rows: a partial aggregate before the shuffle, so
+    # only one row per key and chunk is exchanged besides the one shuffle of the window.
+    summary = base.groupBy(*keys, CHUNK).agg(*[c.alias(n) for n, c in total_cols.items()])
 
     chunk_w = Window.partitionBy(*keys).orderBy(chunk_order)
     before = chunk_w.rowsBetween(Window.unboundedPreceding, -1)
     upto = chunk_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = local.where(F.col("_is_last")).select(*keys, CHUNK, *[F.col(f"_t_{a.name}").alias(a.name)
-                                                                    for a in aggs])
     prefix_cols = []
     for a in aggs:
         s = F.col(a.name)
@@ -143,8 +145,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
             out[a.name] = F.coalesce(lv, pv)
         else:
             out[a.name] = pv.getField("v")
-    drop = ([f"_l_{a.name}" for a in aggs] + [f"_t_{a.name}" for a in aggs]
-            + [f"_p_{a.name}" for a in aggs] + [CHUNK, "_is_last"])
+    drop = [f"_l_{a.name}" for a in aggs] + [f"_p_{a.name}" for a in aggs] + [CHUNK]
     return joined.withColumns(out).drop(*drop)
 
 

@@ -12,7 +12,7 @@ from eventide.operators.joins import asof_join, broadcast_if_small, interval_joi
 from eventide.operators.scan import Agg, running, sessionize, time_chunk
 from eventide.plans.fare_windows import fares
 from eventide.plans.rides import cleanse, distinct_starts, rides
-from eventide.sources.tables import FARE_RECORD, RIDE_RECORD, drop_copies, read_table
+from eventide.sources.tables import FARE_RECORD, RIDE_RECORD, SCHEMAS, drop_copies, read_table
 
 MINUTE = 60
 
@@ -175,6 +175,72 @@ def completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_facts(rides(spark, data_dir), fares(spark, data_dir))
 
 
+def _arrivals(spark, data_dir):
+    """START rides and fares as delivered, in one table keyed by ride id.
+
+    ``side`` is 0 for a ride and 1 for a fare. The columns after ``side`` only make the
+    arrival order total among rows of one side that share an arrival time.
+    """
+    r = rides(spark, data_dir).where(F.col("is_start") & F.col("ride_id").isNotNull())
+    f = read_table(spark, data_dir, "taxi_fares").where(F.col("ride_id").isNotNull())
+    ride_t, fare_t = SCHEMAS["taxi_rides"], SCHEMAS["taxi_fares"]
+    a = r.select("ride_id", F.lit(0).alias("side"), "ingest_time", F.col("event_time").alias("t"),
+                 "driver_id", "taxi_id", *[F.col(c).cast("double").alias(n) for c, n in
+                                           [("passenger_cnt", "o1"), ("start_lon", "o2"), ("start_lat", "o3"),
+                                            ("end_lon", "o4"), ("end_lat", "o5")]],
+                 F.lit(None).cast("string").alias("o6"),
+                 F.struct(*ride_t.fieldNames()).alias("ride"), F.lit(None).cast(fare_t).alias("fare"))
+    b = f.select("ride_id", F.lit(1).alias("side"), "ingest_time", F.col("start_time").alias("t"),
+                 "driver_id", "taxi_id", *[F.col(c).cast("double").alias(n) for c, n in
+                                           [("tip", "o1"), ("tolls", "o2"), ("total_fare", "o3")]],
+                 F.lit(None).cast("double").alias("o4"), F.lit(None).cast("double").alias("o5"),
+                 F.col("payment_type").alias("o6"),
+                 F.lit(None).cast(ride_t).alias("ride"), F.struct(*fare_t.fieldNames()).alias("fare"))
+    return a.unionByName(b)
+
+
+def ride_fare_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each START ride paired with its fare by ride id, in whichever order the two arrive.
+
+    Per ride id the feeds are read in arrival order (ride before fare on equal arrival
+    times). A row waits until a row of the other side comes; a newer row of the same side
+    replaces the waiting one, a match consumes the waiting row, and unmatched rows never
+    pair. With one START and one fare per ride this is the inner join; with redelivered
+    or repeated rows it pairs exactly as the one-shot rule does.
+
+    The rule needs no per-key loop: a row pairs only with the row just before it, and only
+    when it opens a run of its side. Along the key's rows, after any run of two or more
+    rows the next run always pairs; across single-row runs pairing alternates. So a row
+    opening a run pairs when the number of rows between it and the last row that repeated
+    its predecessor's side is even (with position -1 standing in when there is none).
+    Both running values come from chunked scans, so a hot ride id is spread over tasks.
+    """
+    u = _arrivals(spark, data_dir)
+    order = [F.col(c) for c in ["ingest_time", "side", "t", "driver_id", "taxi_id",
+                                "o1", "o2", "o3", "o4", "o5", "o6"]]
+    chunk = time_chunk("ingest_time", 3600)
+    u = running(u, ["ride_id"], order, chunk,
+                [Agg("pos", "count"), Agg("prev_side", "prev", F.col("side")),
+                 Agg("prev_ride", "prev", F.col("ride")), Agg("prev_fare", "prev", F.col("fare"))])
+    u = u.withColumn("opens", F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")))
+    # The second scan follows the positions of the first: copies tie in ``order``, and a
+    # fresh sort could interleave them differently from the positions already given.
+    u = running(u, ["ride_id"], [F.col("pos")], chunk,
+                [Agg("last_repeat", "max", F.when(~F.col("opens"), F.col("pos")), inclusive=False)])
+    gap = F.col("pos") - F.coalesce(F.col("last_repeat"), F.lit(-1)) - 1
+    pairs = u.where(F.col("opens") & F.col("prev_side").isNotNull() & (F.pmod(gap, F.lit(2)) == 0))
+    ride = F.coalesce(F.col("ride"), F.col("prev_ride"))
+    fare = F.coalesce(F.col("fare"), F.col("prev_fare"))
+    return pairs.select(
+        "ride_id", ride["driver_id"].alias("driver_id"), ride["taxi_id"].alias("taxi_id"),
+        ride["event_time"].alias("start_time"), ride["passenger_cnt"].alias("passenger_cnt"),
+        ride["start_lon"].alias("start_lon"), ride["start_lat"].alias("start_lat"),
+        ride["end_lon"].alias("end_lon"), ride["end_lat"].alias("end_lat"),
+        fare["payment_type"].alias("payment_type"), fare["tip"].alias("tip"), fare["tolls"].alias("tolls"),
+        fare["total_fare"].alias("total_fare"), ride["ingest_time"].alias("ride_ingest_time"),
+        fare["ingest_time"].alias("fare_ingest_time"))
+
+
 def cell_tips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips and ride counts per start grid cell and hour for in-box STARTs and their fares."""
     s = cleanse(distinct_starts(spark, data_dir)).select(
@@ -307,6 +373,54 @@ SELECT s.ride_id, s.driver_id, s.event_time AS start_time, e.event_time AS end_t
 FROM s JOIN e USING (ride_id) LEFT JOIN f USING (ride_id)
 """
 
+# Pairs each START ride with its fare by replaying the one-shot pairing rule row by row
+# for every ride id (the state after each row: the waiting side and position, if any).
+RIDE_FARE_ENRICHMENT_SQL = """
+WITH RECURSIVE ev AS (
+  SELECT ride_id, 0 AS side, ingest_time, event_time AS t, driver_id, taxi_id,
+         CAST(passenger_cnt AS DOUBLE) AS o1, CAST(start_lon AS DOUBLE) AS o2, CAST(start_lat AS DOUBLE) AS o3,
+         CAST(end_lon AS DOUBLE) AS o4, CAST(end_lat AS DOUBLE) AS o5, CAST(NULL AS VARCHAR) AS o6,
+         passenger_cnt, start_lon, start_lat, end_lon, end_lat,
+         CAST(NULL AS VARCHAR) AS payment_type, CAST(NULL AS FLOAT) AS tip, CAST(NULL AS FLOAT) AS tolls,
+         CAST(NULL AS FLOAT) AS total_fare
+  FROM taxi_rides WHERE is_start AND ride_id IS NOT NULL
+  UNION ALL
+  SELECT ride_id, 1, ingest_time, start_time, driver_id, taxi_id,
+         CAST(tip AS DOUBLE), CAST(tolls AS DOUBLE), CAST(total_fare AS DOUBLE), NULL, NULL, payment_type,
+         NULL, NULL, NULL, NULL, NULL, payment_type, tip, tolls, total_fare
+  FROM taxi_fares WHERE ride_id IS NOT NULL
+), seq AS (
+  SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY ingest_time NULLS FIRST, side,
+      t NULLS FIRST, driver_id NULLS FIRST, taxi_id NULLS FIRST, o1 NULLS FIRST, o2 NULLS FIRST,
+      o3 NULLS FIRST, o4 NULLS FIRST, o5 NULLS FIRST, o6 NULLS FIRST) AS pos
+  FROM ev
+), walk(ride_id, pos, w_side, w_pos, partner) AS (
+  SELECT ride_id, pos, side, pos, CAST(NULL AS BIGINT) FROM seq WHERE pos = 1
+  UNION ALL
+  SELECT s.ride_id, s.pos,
+         CASE WHEN w.w_side IS NOT NULL AND w.w_side <> s.side THEN NULL ELSE s.side END,
+         CASE WHEN w.w_side IS NOT NULL AND w.w_side <> s.side THEN NULL ELSE s.pos END,
+         CASE WHEN w.w_side IS NOT NULL AND w.w_side <> s.side THEN w.w_pos END
+  FROM walk w JOIN seq s ON s.ride_id = w.ride_id AND s.pos = w.pos + 1
+), pairs AS (
+  SELECT a.*, b.side AS b_side, b.ingest_time AS b_ingest, b.t AS b_t, b.driver_id AS b_driver,
+         b.taxi_id AS b_taxi, b.passenger_cnt AS b_pc, b.start_lon AS b_slon, b.start_lat AS b_slat,
+         b.end_lon AS b_elon, b.end_lat AS b_elat, b.payment_type AS b_pay, b.tip AS b_tip,
+         b.tolls AS b_tolls, b.total_fare AS b_total
+  FROM walk w JOIN seq a ON a.ride_id = w.ride_id AND a.pos = w.pos
+  JOIN seq b ON b.ride_id = w.ride_id AND b.pos = w.partner
+)
+SELECT ride_id,
+  CASE WHEN side = 0 THEN driver_id ELSE b_driver END, CASE WHEN side = 0 THEN taxi_id ELSE b_taxi END,
+  CASE WHEN side = 0 THEN t ELSE b_t END, CASE WHEN side = 0 THEN passenger_cnt ELSE b_pc END,
+  CASE WHEN side = 0 THEN start_lon ELSE b_slon END, CASE WHEN side = 0 THEN start_lat ELSE b_slat END,
+  CASE WHEN side = 0 THEN end_lon ELSE b_elon END, CASE WHEN side = 0 THEN end_lat ELSE b_elat END,
+  CASE WHEN side = 1 THEN payment_type ELSE b_pay END, CASE WHEN side = 1 THEN tip ELSE b_tip END,
+  CASE WHEN side = 1 THEN tolls ELSE b_tolls END, CASE WHEN side = 1 THEN total_fare ELSE b_total END,
+  CASE WHEN side = 0 THEN ingest_time ELSE b_ingest END, CASE WHEN side = 1 THEN ingest_time ELSE b_ingest END
+FROM pairs
+"""
+
 CELL_TIPS_PER_HOUR_SQL = """
 WITH s AS (SELECT DISTINCT * FROM taxi_rides WHERE is_start
   AND start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AND end_lat IS NOT NULL

@@ -151,3 +151,43 @@ def test_generic_feedback_loop_matches_unrolled_form(spark):
     assert every.count() == 56 and every.agg(F.sum("v")).collect()[0][0] == 164
     exits = loop(seed, lambda d: d.withColumn("v", F.col("v") - 1), F.col("v") > 0, max_rounds=20, emit="exits")
     assert sorted(r["v"] for r in exits.collect()) == [-1] + [0] * 10
+
+
+def _pair_by_rule(events):
+    """Replays the one-shot pairing rule over ``(ride_id, ingest_s, side, label)`` rows."""
+    out, waiting = [], {}
+    for rid, _, side, label in sorted(events, key=lambda e: (e[0], e[1], e[2])):
+        w = waiting.get(rid)
+        if w is not None and w[0] != side:
+            out.append((rid, w[1], label) if side == "fare" else (rid, label, w[1]))
+            del waiting[rid]
+        else:
+            waiting[rid] = (side, label)
+    return sorted(out)
+
+
+def test_ride_fare_pairing_follows_the_one_shot_rule(spark, folder):
+    import random
+
+    from eventide.plans import two_streams
+
+    rnd = random.Random(7)
+    events = []
+    for rid in range(1, 41):
+        n = 60 if rid == 1 else rnd.randint(1, 7)
+        times = rnd.sample(range(0, 5 * 3600 if rid == 1 else 900), n)
+        for i, t in enumerate(times):
+            events.append((rid, t, rnd.choice(["ride", "fare"]), rid * 100 + i))
+    # Fixed sequences: repeats, alternation and a fare first, one ride id each.
+    for rid, sides in [(101, "RRFFR"), (102, "RFRF"), (103, "FR"), (104, "FFR"), (105, "RFFR"), (106, "RRR")]:
+        for i, c in enumerate(sides):
+            events.append((rid, i * 10, "ride" if c == "R" else "fare", rid * 100 + i))
+    # The label goes into passenger_cnt for rides and tip for fares.
+    write_tables(spark, folder,
+                 taxi_rides=[ride(rid, True, t, ingest_s=t, passengers=lab) for rid, t, s, lab in events
+                             if s == "ride"],
+                 taxi_fares=[fare(rid, 1, t, float(lab), ingest_s=t) for rid, t, s, lab in events if s == "fare"])
+    got = sorted((r["ride_id"], r["passenger_cnt"], int(r["tip"]))
+                 for r in two_streams.ride_fare_enrichment(spark, folder).collect())
+    assert got == _pair_by_rule(events)
+    assert [g for g in got if g[0] == 101] == [(101, 10101, 10102), (101, 10104, 10103)]
