@@ -220,8 +220,9 @@ def ride_fare_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "o1", "o2", "o3", "o4", "o5", "o6"]]
     chunk = time_chunk("ingest_time", 3600)
     u = running(u, ["ride_id"], order, chunk,
-                [Agg("pos", "count"), Agg("prev_side", "prev", F.col("side")),
-                 Agg("prev_ride", "prev", F.col("ride")), Agg("prev_fare", "prev", F.col("fare"))])
+                [Agg("pos", "count"), Agg("prev", "prev", F.struct("side", "ride", "fare"))])
+    u = u.withColumns({"prev_side": F.col("prev.side"), "prev_ride": F.col("prev.ride"),
+                       "prev_fare": F.col("prev.fare")})
     u = u.withColumn("opens", F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")))
     # The second scan follows the positions of the first: copies tie in ``order``, and a
     # fresh sort could interleave them differently from the positions already given.
