@@ -393,3 +393,28 @@ def broadcast_enrichment_stream(spark: SparkSession, data_dir: str, slices: int
                 .dropDuplicatesWithinWatermark(["ride_id"]),
                 lambda w: w.foreachBatch(enrich), os.path.join(root, "checkpoint"), "broadcast_enrichment")
     return spark.read.parquet(sink).select("ride_id", "driver_id", "event_time", "driver_name", "home_base", "rating")
+
+
+def ride_fare_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+    """START rides paired with their fares from both feeds replayed in arrival order.
+
+    Rows wait in the ride's state until the watermark of both streams passes their arrival
+    time, so the pairing follows arrival order however the two streams interleave.
+    """
+    root = scratch_dir(spark, "ride_fare_enrichment")
+    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
+    r = Replay(spark, "taxi_rides", starts, os.path.join(root, "rides"), ["ingest_time", "ride_id"], slices,
+               {"ride_id": -1, "driver_id": -1, "is_start": True})
+    f = Replay(spark, "taxi_fares", read_table(spark, data_dir, "taxi_fares"), os.path.join(root, "fares"),
+               ["ingest_time", "ride_id"], slices, FARE_SENTINEL)
+    ride_cols = [c for c in SCHEMAS["taxi_rides"].fieldNames() if c != "is_start"]
+    fare_cols = SCHEMAS["taxi_fares"].fieldNames()
+    sink = os.path.join(root, "sink")
+
+    def build(rs, fs):
+        return buffered.pair_rides_with_fares(
+            buffered.tagged(rs.where(F.col("ride_id").isNotNull()), "ride_id", "ingest_time", 0, "seq", ride_cols),
+            buffered.tagged(fs.where(F.col("ride_id").isNotNull()), "ride_id", "ingest_time", 1, "seq", fare_cols))
+
+    run_replays([r, f], build, _parquet(sink), os.path.join(root, "checkpoint"), "ride_fare_enrichment")
+    return spark.read.parquet(sink).where("ride_id >= 0")

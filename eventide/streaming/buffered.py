@@ -110,3 +110,66 @@ def keep_unblocked(fact: dict, current: dict | None):
 
 
 KEPT_TOKEN_SCHEMA = "line_id long, pos int, word string"
+
+
+PAIR_STATE = "waiting string, pending string"
+JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+RIDE_FARE_SCHEMA = ("ride_id long, driver_id long, taxi_id long, start_time timestamp, passenger_cnt smallint, "
+                    "start_lon float, start_lat float, end_lon float, end_lat float, payment_type string, "
+                    "tip float, tolls float, total_fare float, ride_ingest_time timestamp, "
+                    "fare_ingest_time timestamp")
+
+
+def _pair_row(ride: dict, fare: dict) -> str:
+    # Values stay as in the JSON payloads (null fields absent, NaN as text), so NaN and
+    # null stay apart until Spark parses the row.
+    r, f = ride.get, fare.get
+    row = {"ride_id": r("ride_id"), "driver_id": r("driver_id"), "taxi_id": r("taxi_id"),
+           "start_time": r("event_time"), "passenger_cnt": r("passenger_cnt"),
+           **{c: r(c) for c in ("start_lon", "start_lat", "end_lon", "end_lat")},
+           **{c: f(c) for c in ("payment_type", "tip", "tolls", "total_fare")},
+           "ride_ingest_time": r("ingest_time"), "fare_ingest_time": f("ingest_time")}
+    return json.dumps(row)
+
+
+def _pair_fn(key, batches, state):
+    """One-shot pairing per ride: rows are released in arrival order once the watermark
+    passes them; a row pairs with a waiting row of the other side, else becomes the
+    waiting row (replacing one of its own side)."""
+    waiting, pending = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            pending.append([int(r["t_us"]), int(r["side"]), int(r["tie"]), r["payload"]])
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    pending.sort(key=lambda p: (p[0], p[1], p[2]))
+    ready = [p for p in pending if p[0] <= wm_us]
+    rest = [p for p in pending if p[0] > wm_us]
+    out = []
+    for _t, side, _tie, payload in ready:
+        if waiting is not None and waiting[0] != side:
+            ride, fare = (waiting[1], payload) if side == 1 else (payload, waiting[1])
+            out.append((_pair_row(json.loads(ride), json.loads(fare)),))
+            waiting = None
+        else:
+            waiting = [side, payload]
+    if waiting is None and not rest:
+        state.remove()
+    else:
+        state.update((json.dumps(waiting), json.dumps(rest)))
+        if rest:
+            state.setTimeoutTimestamp(max(rest[0][0] // 1000, wm_us // 1000 + 1))
+    yield pd.DataFrame(out, columns=["row"])
+
+
+def pair_rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """START rides paired with their fares by ride id under the one-shot rule.
+
+    Both inputs come from :func:`tagged` with the arrival time as time column (rides side
+    0, fares side 1, so a ride goes first on equal arrival times). Unmatched rows wait in
+    the ride's state for as long as the query runs, as the rule requires.
+    """
+    u = rides.unionByName(fares)
+    rows = u.groupBy("k").applyInPandasWithState(_pair_fn, "row string", PAIR_STATE, "append",
+                                                 GroupStateTimeout.EventTimeTimeout)
+    return rows.select(F.from_json("row", RIDE_FARE_SCHEMA, JSON_TIME).alias("p")).select("p.*")

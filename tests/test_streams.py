@@ -23,6 +23,7 @@ CASES = [
     (streams.keyed_co_process_stream, two_streams.KEYED_CO_PROCESS_SQL),
     (streams.control_stream_filter_stream, words.CONTROL_STREAM_FILTER_SQL),
     (streams.broadcast_enrichment_stream, two_streams.BROADCAST_ENRICHMENT_SQL),
+    (streams.ride_fare_enrichment_stream, two_streams.RIDE_FARE_ENRICHMENT_SQL),
 ]
 
 
