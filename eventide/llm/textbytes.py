@@ -25,9 +25,9 @@ LOWER[65:91] += 32
 class Piece:
     """Some consecutive texts of a batch: rows ``lo`` to ``hi``, their bytes and borders."""
 
-    def __init__(self, lo: int, hi: int, data: np.ndarray, edges: np.ndarray):
+    def __init__(self, lo: int, hi: int, data: np.ndarray, edges: np.ndarray, gaps: np.ndarray = SPACES):
         self.lo, self.hi, self.data, self.edges = lo, hi, data, edges
-        solid = ~SPACES[data]
+        solid = ~gaps[data]
         before, after = np.empty_like(solid), np.empty_like(solid)
         before[1:], after[:-1] = solid[:-1], solid[1:]
         before[edges[:-1][edges[:-1] < data.size]] = False
@@ -55,8 +55,12 @@ class Piece:
         return np.diff(total[self.edges])
 
 
-def pieces(texts: pa.Array, lower: bool = False, limit: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Cut a column of texts into pieces of at most ``limit`` bytes, or of one document."""
+def pieces(texts: pa.Array, lower: bool = False, limit: int = PIECE_BYTES,
+           gaps: np.ndarray = SPACES) -> Iterator[Piece]:
+    """Cut a column of texts into pieces of at most ``limit`` bytes, or of one document.
+
+    ``lower`` turns A-Z into a-z; ``gaps`` marks the bytes that part words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     held = texts.buffers()[2]
@@ -65,7 +69,7 @@ def pieces(texts: pa.Array, lower: bool = False, limit: int = PIECE_BYTES) -> It
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
         part = data[offsets[lo]:offsets[hi]]
-        yield Piece(lo, hi, LOWER[part] if lower else part, offsets[lo:hi + 1] - offsets[lo])
+        yield Piece(lo, hi, LOWER[part] if lower else part, offsets[lo:hi + 1] - offsets[lo], gaps)
         lo = hi
 
 
