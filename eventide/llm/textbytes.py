@@ -103,9 +103,13 @@ class Hasher:
 
     def running(self, data: np.ndarray) -> np.ndarray:
         """The running sum, one longer than ``data``, that :meth:`spans` takes."""
-        self._extend(data.size + 1)
-        out = np.zeros(data.size + 1, dtype=np.uint64)
-        np.cumsum(self.codes[data] * self.powers[:data.size], out=out[1:])
+        return self.running_values(self.codes[data])
+
+    def running_values(self, values: np.ndarray) -> np.ndarray:
+        """The same for any 64-bit values in place of bytes."""
+        self._extend(values.size + 1)
+        out = np.zeros(values.size + 1, dtype=np.uint64)
+        np.cumsum(values * self.powers[:values.size], out=out[1:])
         return out
 
     def spans(self, running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
