@@ -62,8 +62,8 @@ def hits(documents: DataFrame, benchmark: DataFrame, keys: list[str], size: int
     # Each text goes through an explode of one element: else the optimiser would put the
     # splitting of the whole text in place of every use of its words.
     return (documents.select(*keys, F.explode_outer(F.array(words(F.col("text")))).alias("w"))
-            .select(*keys, F.size("w").alias("n_words"), F.concat(marker, *map(places, sorted(by_length))).alias("found"))
-            .select(*keys, "n_words", F.explode_outer("found").alias("at"))
+            .select(*keys, F.size("w").alias("n_words"), F.concat(marker, *map(places, sorted(by_length))).alias("places"))
+            .select(*keys, "n_words", F.explode_outer("places").alias("at"))
             .select(*keys, "n_words", "at.start", "at.gram").join(known, "gram")
             .select(*keys, "n_words", "start", F.size("gram").alias("length"), "item_ids"))
 
