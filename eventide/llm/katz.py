@@ -5,10 +5,12 @@ n-gram, with weights that make each distribution sum to one. The probability of
 looked up as a bigram; if the pair was never seen, as the weight of its history times the
 word alone; and if that is new too, as a share of what is left for unseen words.
 
-The corpus is stored once as blocks of about a million words coded by a dictionary of their
-own. The count tables are partitioned by hash. A block asks each part of a table for the
-n-grams it holds, each once however often it occurs, and gets their counts back. So a very
+The corpus is stored once as blocks of some million words coded by a dictionary of their own,
+a file each. The count tables are partitioned by hash. A block asks each part of a table for
+the n-grams it holds, each once however often it occurs, and gets their counts back. So a very
 common word or pair costs no more than one entry a block, and no table must fit in one task.
+
+Block files lie in a folder that all executors reach, named by a URI that pyarrow can open.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.folds import in_fold
 from eventide.llm.textbytes import Hasher, mix, pieces
+from eventide.llm.warc import place
 from eventide.session import checkpoint_root
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 21
 PART_TOKENS = 4_000_000
 DISCOUNTED = 5
 END = np.uint64(0)
@@ -38,30 +42,55 @@ def table(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table({name: pa.array(list(c), kinds[kind]) for (name, kind), c in zip(fields, columns)})
 
 
-BLOCKS = "block long, ids binary, edges binary, learn binary, codes binary, words binary"
+def pack(x: np.ndarray) -> bytes:
+    """An array as compressed bytes, with the bytes of equal rank side by side."""
+    data = np.ascontiguousarray(np.ascontiguousarray(x).view(np.uint8).reshape(x.size, x.itemsize).T)
+    return data.nbytes.to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+BLOCK_ARRAYS = {"ids": np.int64, "edges": np.int64, "learn": np.uint8, "codes": np.uint32, "words": np.uint64}
+
+
+def load(folder: str, block: int) -> dict[str, np.ndarray]:
+    system, top = place(folder)
+    row = pq.read_table(f"{top}/{block}.parquet", filesystem=system, partitioning=None).to_pylist()[0]
+    return {name: unpack(row[name], kind) for name, kind in BLOCK_ARRAYS.items()}
 
 
-def encoded(documents: DataFrame) -> DataFrame:
-    """Blocks of whole documents (``doc_id, text, learn``); every text ends in an end token.
+def encoded(documents: DataFrame, folder: str) -> DataFrame:
+    """Write whole documents (``doc_id, text, learn``) as blocks; returns ``block, tokens, learnt``.
 
-    ``words`` are the sorted hashes of a block's distinct tokens and ``codes`` places in them.
+    Every text ends in an end token. ``words`` are the sorted hashes of a block's distinct
+    tokens and ``codes`` places in them. A repeated task writes new files under new names.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = Hasher(), [], 0
+        system, top = place(folder)
+        system.create_dir(top, recursive=True)
 
         def block() -> pa.RecordBatch:
             ids, learn, n, tokens = (np.concatenate(c) for c in zip(*held))
             words, codes = np.unique(tokens, return_inverse=True)
-            edges = np.concatenate([[0], np.cumsum(n)])
-            row = (uuid.uuid4().int >> 65, *(c.tobytes() for c in (ids, edges, learn, codes.astype(np.uint32), words)))
-            return table(BLOCKS, [row]).to_batches()[0]
+            arrays = {"ids": ids, "edges": np.concatenate([[0], np.cumsum(n)]), "learn": learn,
+                      "codes": codes.astype(np.uint32), "words": words}
+            name = uuid.uuid4().int >> 65
+            pq.write_table(pa.table({k: [pack(x)] for k, x in arrays.items()}), f"{top}/{name}.parquet",
+                           filesystem=system, compression="none", use_dictionary=False)
+            return pa.RecordBatch.from_pydict({"block": [name], "tokens": [int(n.sum())],
+                                               "learnt": [int(n[learn > 0].sum())]})
 
         for batch in batches:
             ids, learn = batch["doc_id"].to_numpy(zero_copy_only=False), batch["learn"].to_numpy(zero_copy_only=False)
             for piece in pieces(batch["text"], lower=True):
                 words = hasher.spans(hasher.running(piece.data), piece.starts, piece.ends)
                 tokens = np.insert(np.maximum(words, np.uint64(1)), piece.bounds[1:], END)
-                held.append((ids[piece.lo:piece.hi].astype(np.int64), learn[piece.lo:piece.hi].astype(bool),
+                held.append((ids[piece.lo:piece.hi].astype(np.int64), learn[piece.lo:piece.hi].astype(np.uint8),
                              piece.n_words + 1, tokens))
                 size += tokens.size
                 if size >= BLOCK_TOKENS:
@@ -70,16 +99,12 @@ def encoded(documents: DataFrame) -> DataFrame:
         if held:
             yield block()
 
-    return documents.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(run, BLOCKS)
-
-
-def unpack(row: dict) -> dict:
-    kinds = {"ids": np.int64, "edges": np.int64, "learn": bool, "codes": np.uint32, "words": np.uint64}
-    return {k: np.frombuffer(row[k], kind) for k, kind in kinds.items()}
+    return documents.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(
+        run, "block long, tokens long, learnt long")
 
 
 def token_learn(block: dict) -> np.ndarray:
-    return np.repeat(block["learn"], np.diff(block["edges"]))
+    return np.repeat(block["learn"] > 0, np.diff(block["edges"]))
 
 
 def part_cuts(words: np.ndarray, parts: int) -> np.ndarray:
@@ -97,15 +122,15 @@ WORD_ASKS = "part long, block long, words binary, counts binary"
 WORD_ANSWERS = "part long, block long, counts binary, spectrum binary, types long"
 
 
-def word_asks(blocks: DataFrame, parts: int) -> DataFrame:
+def word_asks(blocks: DataFrame, folder: str, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = unpack(row)
+                block = load(folder, row["block"])
                 counts = np.bincount(block["codes"][token_learn(block)], minlength=block["words"].size).astype(np.uint32)
                 cuts = part_cuts(block["words"], parts)
                 yield from table(WORD_ASKS, [
-                    (part, row["block"], block["words"][lo:hi].tobytes(), counts[lo:hi].tobytes())
+                    (part, row["block"], pack(block["words"][lo:hi]), pack(counts[lo:hi]))
                     for part, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]).to_batches()
 
     return blocks.mapInArrow(run, WORD_ASKS)
@@ -114,13 +139,13 @@ def word_asks(blocks: DataFrame, parts: int) -> DataFrame:
 def word_answers(asks: pa.Table) -> pa.Table:
     """The counts of one part of the word table, for each block in the order in which it asked."""
     rows = asks.to_pylist()
-    words = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
-    own = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows])
+    asked = [unpack(r["words"], np.uint64) for r in rows]
+    words, own = np.concatenate(asked), np.concatenate([unpack(r["counts"], np.uint32) for r in rows])
     _, at = np.unique(words, return_inverse=True)
     counts = np.bincount(at, own)
-    seen, answers = counts[at].astype(np.uint32), np.cumsum([0] + [len(r["words"]) // 8 for r in rows])
+    seen, answers = counts[at].astype(np.uint32), np.cumsum([0, *map(len, asked)])
     extra = [(spectrum(counts).tobytes(), int((counts > 0).sum()))] + [(None, 0)] * (len(rows) - 1)
-    return table(WORD_ANSWERS, [(r["part"], r["block"], seen[lo:hi].tobytes(), *x)
+    return table(WORD_ANSWERS, [(r["part"], r["block"], pack(seen[lo:hi]), *x)
                                 for r, lo, hi, x in zip(rows, answers, answers[1:], extra)])
 
 
@@ -175,14 +200,14 @@ def pairs_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def answers_of(row: dict, field: str, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(a[name], kind) for a in sorted(row[field], key=lambda a: a["part"])])
+    return np.concatenate([unpack(a[name], kind) for a in sorted(row[field], key=lambda a: a["part"])])
 
 
-def pair_asks(blocks: DataFrame, words: WordModel, parts: int) -> DataFrame:
+def pair_asks(blocks: DataFrame, folder: str, words: WordModel, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = unpack(row)
+                block = load(folder, row["block"])
                 share = words(answers_of(row, "of_words", "counts", np.uint32)).astype(np.float32)
                 pairs, at = pairs_of(block)
                 counts = np.bincount(at[token_learn(block)], minlength=pairs.size).astype(np.uint32)
@@ -190,9 +215,9 @@ def pair_asks(blocks: DataFrame, words: WordModel, parts: int) -> DataFrame:
                 for part, (lo, hi) in enumerate(zip(*(lambda c: (c, c[1:]))(part_cuts(block["words"][first], parts)))):
                     if hi > lo:
                         used, runs = np.unique(first[lo:hi], return_counts=True)
-                        yield from table(PAIR_ASKS, [(part, row["block"], block["words"][used].tobytes(),
-                                                      runs.astype(np.uint32).tobytes(), block["words"][second[lo:hi]].tobytes(),
-                                                      share[second[lo:hi]].tobytes(), counts[lo:hi].tobytes())]).to_batches()
+                        yield from table(PAIR_ASKS, [(part, row["block"], *map(pack, (
+                            block["words"][used], runs.astype(np.uint32), block["words"][second[lo:hi]],
+                            share[second[lo:hi]], counts[lo:hi])))]).to_batches()
 
     return blocks.mapInArrow(run, PAIR_ASKS)
 
@@ -204,22 +229,23 @@ def pair_answers(asks: pa.Table) -> pa.Table:
     counts, and the summed single-word probability of all words seen after it.
     """
     rows = asks.to_pylist()
-    get = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-    firsts, runs = get("firsts", np.uint64), get("runs", np.uint32)
+    get = lambda name, kind: [unpack(r[name], kind) for r in rows]
+    firsts, seconds = get("firsts", np.uint64), get("seconds", np.uint64)
+    asked, used = (np.cumsum([0, *map(len, x)]) for x in (seconds, firsts))
+    firsts, runs = np.concatenate(firsts), np.concatenate(get("runs", np.uint32))
     histories, of = np.unique(firsts, return_inverse=True)
     first = np.repeat(of, runs)
-    _, one, at = np.unique(mix(get("seconds", np.uint64)) + histories[first] * np.uint64(0x9E3779B97F4A7C15),
+    _, one, at = np.unique(mix(np.concatenate(seconds)) + histories[first] * np.uint64(0x9E3779B97F4A7C15),
                            return_index=True, return_inverse=True)
-    counts = np.bincount(at, get("counts", np.uint32))
-    seen, history, share = counts > 0, first[one], get("shares", np.float32)[one].astype(float)
+    counts = np.bincount(at, np.concatenate(get("counts", np.uint32)))
+    seen, history, share = counts > 0, first[one], np.concatenate(get("shares", np.float32))[one].astype(float)
     facts = [np.bincount(history[counts == r], minlength=histories.size) for r in range(1, DISCOUNTED + 1)]
     facts += [np.bincount(history, np.where(counts > DISCOUNTED, counts, 0), histories.size),
               np.bincount(history[seen], share[seen], histories.size)]
     facts = np.stack(facts, axis=1).astype(np.float32)
-    back, asked = counts[at].astype(np.uint32), np.cumsum([0] + [len(r["seconds"]) // 8 for r in rows])
-    used = np.cumsum([0] + [len(r["firsts"]) // 8 for r in rows])
+    back = counts[at].astype(np.uint32)
     return table(PAIR_ANSWERS, [
-        (r["part"], r["block"], back[asked[k]:asked[k + 1]].tobytes(), facts[of[used[k]:used[k + 1]]].tobytes(),
+        (r["part"], r["block"], pack(back[asked[k]:asked[k + 1]]), pack(facts[of[used[k]:used[k + 1]]].ravel()),
          spectrum(counts).tobytes() if k == 0 else None) for k, r in enumerate(rows)])
 
 
@@ -248,25 +274,26 @@ def scores(documents: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    blocks = stored(encoded(documents), "blocks")
-    sizes = blocks.agg(F.coalesce(F.sum(F.length("codes") / 4), F.lit(0))).first()
-    parts = 1 + int(sizes[0]) // PART_TOKENS
-    of_words = stored(word_asks(blocks, parts).groupBy("part").applyInArrow(word_answers, WORD_ANSWERS), "words")
-    seen = sum_spectra(of_words)
+    files = f"{folder}/blocks"
+    blocks = stored(encoded(documents, files), "manifest")
+    n, tokens, total = blocks.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "learnt"))).first()
+    parts = 1 + tokens // PART_TOKENS
+    asks = word_asks(blocks.repartition(max(1, min(n, 10_000))), files, parts)
+    of_words = stored(asks.groupBy("part").applyInArrow(word_answers, WORD_ANSWERS), "words")
     types = of_words.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
-    total = learnt_tokens(blocks)
-    words = WordModel(total, types, seen)
+    words = WordModel(total, types, sum_spectra(of_words))
 
     gathered = lambda answers, name, *fields: answers.groupBy("block").agg(
         F.collect_list(F.struct("part", *fields)).alias(name))
-    with_words = blocks.join(gathered(of_words, "of_words", "counts"), "block")
-    of_pairs = stored(pair_asks(with_words, words, parts).groupBy("part").applyInArrow(pair_answers, PAIR_ANSWERS), "pairs")
+    with_words = gathered(of_words, "of_words", "counts")
+    asks = pair_asks(with_words.repartition(max(1, min(n, 10_000))), files, words, parts)
+    of_pairs = stored(asks.groupBy("part").applyInArrow(pair_answers, PAIR_ANSWERS), "pairs")
     factors = discounts(sum_spectra(of_pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = unpack(row)
+                block = load(files, row["block"])
                 counts = answers_of(row, "of_words", "counts", np.uint32)
                 pairs, at = pairs_of(block)
                 _, history = np.unique(pairs >> np.uint64(32), return_inverse=True)
@@ -291,16 +318,6 @@ def sum_spectra(answers: DataFrame) -> np.ndarray:
     return sum((np.frombuffer(r["spectrum"], np.int64) for r in rows), np.zeros(DISCOUNTED + 1, np.int64))
 
 
-def learnt_tokens(blocks: DataFrame) -> int:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = sum(int(np.diff(np.frombuffer(r["edges"], np.int64))[np.frombuffer(r["learn"], bool)].sum())
-                    for r in batch.to_pylist())
-            yield pa.RecordBatch.from_pydict({"n": [n]})
-
-    return blocks.select("edges", "learn").mapInArrow(run, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigram scores of every document, one fold of seven held out of the counts."""
     held_out = in_fold("doc_id", 7, 2)
