@@ -19,7 +19,7 @@ def tokens(line) -> Column:
     case-folded or normalised.
     """
     ln = _c(line)
-    trimmed = F.regexp_replace(ln, " +$", "")
+    trimmed = F.rtrim(ln)
     spaces_only = (F.length(ln) > 0) & (F.length(trimmed) == 0)
     return F.when(spaces_only, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 

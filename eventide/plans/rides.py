@@ -187,9 +187,8 @@ def grid_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides whose straight start-to-end path crosses each grid cell (in-box STARTs)."""
     s = cleanse(distinct_starts(spark, data_dir))
-    walked = s.select("ride_id", F.explode(F.array_distinct(
-        geo.route_cells("start_lon", "start_lat", "end_lon", "end_lat"))).alias("cell"))
-    return walked.groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
+    crossed = s.select(F.explode(geo.route_cells("start_lon", "start_lat", "end_lon", "end_lat")).alias("cell"))
+    return crossed.groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
 
 
 def rides_near_point(spark: SparkSession, data_dir: str, lon: float = -73.875, lat: float = 40.75,

@@ -1,121 +1,67 @@
-"""Jobs that run as Structured Streaming queries over a replay of a stored feed.
+"""Jobs that run as Structured Streaming queries over the stored feeds.
 
-Each job replays its input, runs the streaming query with a checkpoint into a Parquet
-sink (exactly once per batch), stops and resumes it part-way, and returns the sink.
+Each job reads its feeds in the order in which they lie, with a watermark behind their disorder,
+runs with a checkpoint into a Parquet sink (exactly once per batch), is stopped and resumed
+once to close what is still open, and returns the sink.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.joins import broadcast_if_small
+from eventide.plans import rides, words
 from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
-from eventide.streaming.files import run_available, stream_table
-from eventide.plans import rides, words
 from eventide.streaming import buffered
-from eventide.streaming.keyed import (ride_fact_parts, stream_dedup_first, stream_inactivity_count,
+from eventide.streaming.feeds import Feed, run_feeds
+from eventide.streaming.files import run_available, stream_table
+from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_dedup_first, stream_inactivity_count,
                                       stream_keyed_process, stream_long_ride_alerts, stream_ride_facts)
+from eventide.streaming.replay import write_replay
 from eventide.streaming.stateful import stream_fraud_alerts
-from eventide.streaming.replay import publish, read_replay, slice_names, write_replay
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
-FARE_SENTINEL = {"ride_id": -1, "driver_id": -1, "taxi_id": -1}
 
+def _parquet(path: str):
+    return lambda writer: writer.format("parquet").option("path", path)
 
-def _fare_replay(spark: SparkSession, data_dir: str, root: str, order: list, slices: int) -> str:
-    f = read_table(spark, data_dir, "taxi_fares")
-    return write_replay(f, os.path.join(root, "replay"), "start_time" if order[0] == "start_time" else "ingest_time",
-                        [F.col(c) for c in order], slices, FARE_SENTINEL)
 
+def _run(spark: SparkSession, data_dir: str, name: str, inputs: list[tuple[str, str]], build,
+         writer=None, max_files: int | None = None) -> DataFrame:
+    """Run ``build`` over the feeds in ``inputs`` (table and time column) and read the sink back."""
+    root = scratch_dir(spark, name)
+    feeds = [Feed(spark, data_dir, table, root, time_col, max_files=max_files) for table, time_col in inputs]
+    run_feeds(feeds, build, (writer or _parquet)(f"{root}/sink"), f"{root}/checkpoint", name)
+    return spark.read.parquet(f"{root}/sink")
 
-def _run_in_two_parts(spark, replay: str, build, sink: str, checkpoint: str, name: str, batches: int) -> None:
-    """Run the query over the first half of the replay, stop, then resume it to the end."""
-    schema = T.StructType(SCHEMAS["taxi_fares"].fields + [T.StructField("seq", T.LongType())])
-    names = slice_names(replay)
-    half = max(1, len(names) // 2)
-    served = os.path.join(os.path.dirname(replay), "served")
-    for part in (names[:half], names[half:]):
-        publish(spark, replay, part, served)
-        stream = read_replay(spark, served, schema, files_per_batch=max(1, len(names) // batches))
-        run_available(build(stream).writeStream.format("parquet").option("path", sink)
-                      .option("checkpointLocation", checkpoint).outputMode("append"), name)
 
+def _batches(path: str):
+    return lambda writer: writer.foreachBatch(batch_writer(path))
 
-def top_driver_per_window(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """For each one-minute window, the driver with the largest tip sum, from a fare stream.
 
-    The fares are replayed in event-time order, the two-stage windowed query runs with a
-    checkpoint, is stopped after half the replay and resumed; windows are written once.
-    """
-    root = scratch_dir(spark, "top_driver_per_window")
-    replay = _fare_replay(spark, data_dir, root, ["start_time", "ride_id"], 2 * batches)
-    sink, ck = os.path.join(root, "sink"), os.path.join(root, "checkpoint")
-    _run_in_two_parts(spark, replay, lambda s: stream_top_driver(stream_tips_per_driver(s, "0 seconds")),
-                      sink, ck, "top_driver_per_window", batches)
-    return spark.read.parquet(sink).where(F.col("driver_id") >= 0)
-
-
-def resumable_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Per driver and minute, tip sums from a named, checkpointed query stopped and resumed."""
-    root = scratch_dir(spark, "resumable_stream")
-    replay = _fare_replay(spark, data_dir, root, ["start_time", "ride_id"], 2 * batches)
-    sink, ck = os.path.join(root, "sink"), os.path.join(root, "checkpoint")
-    _run_in_two_parts(spark, replay, lambda s: flatten_window(stream_tips_per_driver(s, "0 seconds")),
-                      sink, ck, "resumable_stream", batches)
-    return spark.read.parquet(sink).where(F.col("driver_id") >= 0)
-
-
-class Replay:
-    """A stored table written as an ordered replay, published in parts to a served folder."""
-
-    def __init__(self, spark: SparkSession, table: str, frame: DataFrame, root: str, order: list[str],
-                 slices: int, sentinel: dict | None = None):
-        self.spark, self.table = spark, table
-        self.data = write_replay(frame, os.path.join(root, "replay"), order[0], [F.col(c) for c in order],
-                                 slices, sentinel)
-        self.served = os.path.join(root, "replay", "served")
-        self.names = slice_names(self.data)
-        self.slices = slices
-
-    def publish_part(self, part: int, parts: int) -> None:
-        n = len(self.names)
-        lo, hi = n * part // parts, n * (part + 1) // parts
-        publish(self.spark, self.data, self.names[lo:hi], self.served)
-
-    def stream(self) -> DataFrame:
-        schema = T.StructType(SCHEMAS[self.table].fields + [T.StructField("seq", T.LongType())])
-        return read_replay(self.spark, self.served, schema, files_per_batch=max(1, self.slices // 4))
-
-
-def run_replays(replays: list[Replay], build, sink_writer, checkpoint: str, name: str, parts: int = 2) -> None:
-    """Publish each replay part by part; after each part run the query from its checkpoint.
-
-    ``build`` maps the replay streams to the result stream; ``sink_writer`` configures the
-    writer. Stopping between parts and resuming from the checkpoint must neither lose nor
-    repeat results.
-    """
-    for part in range(parts):
-        for r in replays:
-            r.publish_part(part, parts)
-        result = build(*[r.stream() for r in replays])
-        run_available(sink_writer(result.writeStream).option("checkpointLocation", checkpoint), name)
+def top_driver_per_window(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """For each one-minute window, the driver with the largest tip sum, from a fare stream."""
+    return _run(spark, data_dir, "top_driver_per_window", [("taxi_fares", "start_time")],
+                lambda fares: stream_top_driver(stream_tips_per_driver(fares)), max_files=max_files)
 
 
-def _parquet(path: str):
-    return lambda w: w.format("parquet").option("path", path)
+def tips_per_driver_window_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Per driver and minute, tip sums, each window written once when it closes."""
+    return _run(spark, data_dir, "tips_per_driver_window", [("taxi_fares", "start_time")],
+                lambda fares: flatten_window(stream_tips_per_driver(fares)), max_files=max_files)
 
 
-def _stream_replay(spark: SparkSession, table: str, frame: DataFrame, root: str, time_col: str, order: list,
-                   slices: int, sentinel: dict | None):
-    r = Replay(spark, table, frame, root, order, slices, sentinel)
-    r.publish_part(0, 1)
-    return r.stream()
+def resumable_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and minute, tip sums from a named, checkpointed query stopped and resumed.
+
+    Files are taken one at a time, so that a stop can fall between any two of them.
+    """
+    return _run(spark, data_dir, "resumable_stream", [("taxi_fares", "start_time")],
+                lambda fares: flatten_window(stream_tips_per_driver(fares)), max_files=1)
 
 
 def replay_events(spark: SparkSession, data_dir: str, duration: str = "1 day", slices: int = 8) -> DataFrame:
@@ -124,148 +70,95 @@ def replay_events(spark: SparkSession, data_dir: str, duration: str = "1 day", s
     begin = f.select(F.min("start_time")).scalar()
     cut = f.where(F.col("start_time") < begin + F.expr(f"INTERVAL {duration}"))
     root = scratch_dir(spark, "replay_events")
-    stream = _stream_replay(spark, "taxi_fares", cut, root, "start_time", ["start_time", "ride_id"], slices, None)
-    sink, ck = os.path.join(root, "sink"), os.path.join(root, "checkpoint")
-    run_available(stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ck),
-                  "replay_events")
-    cols = ["seq"] + SCHEMAS["taxi_fares"].fieldNames()
-    return spark.read.parquet(sink).select(*cols)
+    data = write_replay(cut, f"{root}/replay", "start_time", [F.col("start_time"), F.col("ride_id")], slices)
+    schema = T.StructType([*SCHEMAS["taxi_fares"], T.StructField("seq", T.LongType())])
+    run_available(_parquet(f"{root}/sink")(spark.readStream.schema(schema).parquet(data).writeStream)
+                  .option("checkpointLocation", f"{root}/checkpoint"), "replay_events")
+    return spark.read.parquet(f"{root}/sink").select("seq", *SCHEMAS["taxi_fares"].fieldNames())
 
 
 def print_sink(spark: SparkSession, data_dir: str, prefix: str = "rides") -> DataFrame:
     """The ride stream printed with a prefix; returns the rows handed to the printer."""
     root = scratch_dir(spark, "print_sink")
-    delivered = os.path.join(root, "delivered")
-    stream = stream_table(spark, data_dir, "taxi_rides")
-    run_available(stream.writeStream.foreachBatch(batch_writer(delivered, prefix))
-                  .option("checkpointLocation", os.path.join(root, "checkpoint")), "print_sink")
-    return spark.read.parquet(delivered).select(*SCHEMAS["taxi_rides"].fieldNames())
+    run_available(stream_table(spark, data_dir, "taxi_rides").writeStream
+                  .foreachBatch(batch_writer(f"{root}/delivered", prefix))
+                  .option("checkpointLocation", f"{root}/checkpoint"), "print_sink")
+    return spark.read.parquet(f"{root}/delivered").select(*SCHEMAS["taxi_rides"].fieldNames())
 
 
-def write_alerts(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud alerts from a transaction stream, delivered once per batch to an alert sink.
 
-    Transactions are replayed in event-time order; each batch's alerts are written to the
-    sink under the batch id, so a retried batch replaces its own delivery.
+    Each batch's alerts are written under the batch id, so a retried batch replaces its own
+    delivery.
     """
-    root = scratch_dir(spark, "write_alerts")
-    rep = Replay(spark, "card_transactions", read_table(spark, data_dir, "card_transactions"), root,
-                 ["ts", "txn_id"], slices, {"txn_id": -1, "account_id": -1, "amount": 0.0})
-    sink = os.path.join(root, "alerts")
-    run_replays([rep], lambda s: stream_fraud_alerts(s.drop("seq")), lambda w: w.foreachBatch(batch_writer(sink)),
-                os.path.join(root, "checkpoint"), "write_alerts")
-    return spark.read.parquet(sink).select("account_id", "txn_id", "ts", "amount", "small_txn_id")
-
-
-def dedup_first_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """First-arriving event per ride from the ride stream replayed in arrival order, resumed once."""
-    root = scratch_dir(spark, "dedup_first")
-    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"), root,
-                 ["ingest_time", "ride_id"], slices)
-    sink = os.path.join(root, "sink")
-    run_replays([rep], lambda s: stream_dedup_first(s.drop("seq")), _parquet(sink),
-                os.path.join(root, "checkpoint"), "dedup_first")
-    return spark.read.parquet(sink)
-
-
-def keyed_process_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """Per-driver START gaps and timer-driven idle marks from the START stream in event order."""
-    root = scratch_dir(spark, "keyed_process")
-    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
-    rep = Replay(spark, "taxi_rides", starts, root, ["event_time", "ride_id"], slices,
-                 {"ride_id": -1, "driver_id": -1, "is_start": True})
-    sink = os.path.join(root, "sink")
-    run_replays([rep], lambda s: stream_keyed_process(s.drop("seq")), _parquet(sink),
-                os.path.join(root, "checkpoint"), "keyed_process")
-    return spark.read.parquet(sink).where("driver_id >= 0")
-
-
-def inactivity_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """Running counts per account emitted by 60-second quiet timers, from the stream in event order."""
-    root = scratch_dir(spark, "inactivity_count")
-    rep = Replay(spark, "card_transactions", read_table(spark, data_dir, "card_transactions"), root,
-                 ["ts", "txn_id"], slices, {"txn_id": -1, "account_id": -1})
-    sink = os.path.join(root, "sink")
-    run_replays([rep], lambda s: stream_inactivity_count(s.drop("seq")), _parquet(sink),
-                os.path.join(root, "checkpoint"), "inactivity_count")
-    return spark.read.parquet(sink).where("account_id >= 0")
-
-
-def completed_rides_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """Completed-ride facts upserted from both feeds replayed in arrival order, resumed once.
-
-    Versions are appended to the sink exactly once per batch; the fact table is the
-    latest version per ride.
+    return _run(spark, data_dir, "write_alerts", [("card_transactions", "ts")], stream_fraud_alerts, _batches).select(
+        "account_id", "txn_id", "ts", "amount", "small_txn_id")
+
+
+def dedup_first_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-arriving event per ride from the ride stream."""
+    return _run(spark, data_dir, "dedup_first", [("taxi_rides", "ingest_time")], stream_dedup_first)
+
+
+def keyed_process_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Per-driver START gaps and timer-driven idle marks from the START stream."""
+    return _run(spark, data_dir, "keyed_process", [("taxi_rides", "event_time")],
+                lambda r: stream_keyed_process(r.where("is_start")), max_files=max_files)
+
+
+def inactivity_count_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Running counts per account emitted by 60-second quiet timers."""
+    return _run(spark, data_dir, "inactivity_count", [("card_transactions", "ts")], stream_inactivity_count,
+                max_files=max_files)
+
+
+def completed_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-ride facts upserted from the ride and fare streams.
+
+    Versions are appended to the sink exactly once per batch; the fact table is the latest
+    version per ride.
     """
-    root = scratch_dir(spark, "completed_rides")
-    rides_rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"),
-                       os.path.join(root, "rides"), ["ingest_time", "ride_id"], slices)
-    fares_rep = Replay(spark, "taxi_fares", read_table(spark, data_dir, "taxi_fares"),
-                       os.path.join(root, "fares"), ["ingest_time", "ride_id"], slices)
-    sink = os.path.join(root, "sink")
-    run_replays([rides_rep, fares_rep],
-                lambda r, f: stream_ride_facts(ride_fact_parts(r.drop("seq"), f.drop("seq"))),
-                _parquet(sink), os.path.join(root, "checkpoint"), "completed_rides")
-    versions = spark.read.parquet(sink)
+    versions = _run(spark, data_dir, "completed_rides", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")],
+                    lambda r, f: stream_ride_facts(ride_fact_parts(r, f)))
     latest = versions.groupBy("ride_id").agg(F.max("version").alias("version"))
     return versions.join(latest, ["ride_id", "version"]).drop("version")
 
 
-def running_word_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the line stream; the query is stopped and resumed once.
 
-    The count state lives in the checkpoint; each batch rewrites the complete result, so
-    the sink holds the final state after the last batch.
+    The count state lives in the checkpoint. Each batch writes the complete result under its
+    own id, so a failed write leaves the one before it whole; the last one counts.
     """
-    root = scratch_dir(spark, "running_word_count")
-    rep = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), root,
-                 ["ingest_time", "line_id"], slices)
-    sink = os.path.join(root, "counts")
-
-    def write(batch, batch_id):
-        batch.write.mode("overwrite").parquet(sink)
+    counts = _run(spark, data_dir, "running_word_count", [("text_lines", "ingest_time")],
+                  lambda s: words.count_words(words.tokenize_lines(s)),
+                  lambda path: lambda writer: writer.outputMode("complete").foreachBatch(batch_writer(path)))
+    last = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == last).drop("batch")
 
-    run_replays([rep], lambda s: words.count_words(words.tokenize_lines(s.drop("seq"))),
-                lambda w: w.outputMode("complete").foreachBatch(write), os.path.join(root, "checkpoint"),
-                "running_word_count")
-    return spark.read.parquet(sink)
 
-
-def window_word_count_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+def window_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per five-second window of read time, emitted as each window closes."""
-    root = scratch_dir(spark, "window_word_count")
-    rep = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), root,
-                 ["ingest_time", "line_id"], slices, {"line_id": -1, "file_name": "", "line_no": 0, "line": ""})
-
-    def build(s):
-        t = words.tokenize_lines(s.drop("seq").where("line_id >= 0").unionByName(
-            s.drop("seq").where("line_id < 0").withColumn("line", F.lit("\u0000"))))
-        t = t.withWatermark("ingest_time", "0 seconds")
-        g = t.groupBy(F.window("ingest_time", "5 seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    def build(lines):
+        g = (words.tokenize_lines(lines).groupBy(F.window("ingest_time", "5 seconds").alias("w"), "word")
+             .agg(F.count(F.lit(1)).alias("count")))
         return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
-    sink = os.path.join(root, "sink")
-    run_replays([rep], build, _parquet(sink), os.path.join(root, "checkpoint"), "window_word_count")
-    return spark.read.parquet(sink).where(F.col("word") != "\u0000")
+    return _run(spark, data_dir, "window_word_count", [("text_lines", "ingest_time")], build)
 
 
-def long_ride_alerts_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """Long-ride alerts from the ride stream in event order, with a timer at START + 120 minutes."""
-    root = scratch_dir(spark, "long_ride_alerts")
-    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides"), root,
-                 ["event_time", "ride_id"], slices, {"ride_id": -1, "driver_id": -1, "is_start": True})
-    sink = os.path.join(root, "sink")
-    run_replays([rep], lambda s: stream_long_ride_alerts(s.drop("seq")), lambda w: w.foreachBatch(batch_writer(sink)),
-                os.path.join(root, "checkpoint"), "long_ride_alerts")
-    return spark.read.parquet(sink).where("ride_id >= 0").select("ride_id", "driver_id", "start_time", "reason")
+def long_ride_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Long-ride alerts from the ride stream, with a timer at START + 120 minutes, delivered to a sink."""
+    return settled_alerts(_run(spark, data_dir, "long_ride_alerts", [("taxi_rides", "event_time")],
+                               stream_long_ride_alerts, _batches, max_files))
 
 
 def _deliver(spark: SparkSession, data_dir: str, name: str, transform) -> DataFrame:
     root = scratch_dir(spark, name)
-    sink = os.path.join(root, "sink")
-    run_available(transform(stream_table(spark, data_dir, "taxi_rides")).writeStream.format("parquet")
-                  .option("path", sink).option("checkpointLocation", os.path.join(root, "checkpoint")), name)
-    return spark.read.parquet(sink)
+    run_available(_parquet(f"{root}/sink")(transform(stream_table(spark, data_dir, "taxi_rides")).writeStream)
+                  .option("checkpointLocation", f"{root}/checkpoint"), name)
+    return spark.read.parquet(f"{root}/sink")
 
 
 def ride_cleansing_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,139 +175,79 @@ def ride_grid_enrichment_delivered(spark: SparkSession, data_dir: str) -> DataFr
 def split_outputs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride events routed to one folder per output (main, outside, invalid); read back tagged."""
     root = scratch_dir(spark, "split_outputs")
-    outputs = os.path.join(root, "outputs")
-
-    def write(batch, batch_id):
-        for tag in ("main", "outside", "invalid"):
-            batch.where(F.col("output") == tag).drop("output").write.mode("overwrite").parquet(
-                os.path.join(outputs, tag, f"batch={batch_id}"))
-
     tagged = stream_table(spark, data_dir, "taxi_rides").select(
         "ride_id", "is_start", "event_time", "driver_id", rides.output_tag().alias("output"))
-    run_available(tagged.writeStream.foreachBatch(write).option("checkpointLocation",
-                                                                 os.path.join(root, "checkpoint")), "split_outputs")
-    parts = [spark.read.parquet(os.path.join(outputs, tag)).select(
-        "ride_id", "is_start", "event_time", "driver_id", F.lit(tag).alias("output"))
-        for tag in ("main", "outside", "invalid") if os.path.isdir(os.path.join(outputs, tag))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _ride_status_streams(spark, data_dir, root, slices):
-    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
-    changes = read_table(spark, data_dir, "driver_status_changes")
-    r = Replay(spark, "taxi_rides", starts, os.path.join(root, "rides"), ["event_time", "ride_id"], slices,
-               {"ride_id": -1, "driver_id": -1, "is_start": True})
-    c = Replay(spark, "driver_status_changes", changes, os.path.join(root, "changes"), ["changed_at", "change_id"],
-               slices, {"change_id": -1, "driver_id": -1, "status": "ON_DUTY"})
-    return r, c
+    run_available(_parquet(f"{root}/outputs")(tagged.writeStream).partitionBy("output")
+                  .option("checkpointLocation", f"{root}/checkpoint"), "split_outputs")
+    return spark.read.schema(tagged.schema).parquet(f"{root}/outputs").select(*tagged.columns)
+
+
+STATUS_INPUTS = [("taxi_rides", "event_time"), ("driver_status_changes", "changed_at")]
 
 
 def _versions_and_facts(r, c):
-    rides_once = r.drop("seq").withWatermark("event_time", "1 minute").dropDuplicatesWithinWatermark(["ride_id"])
-    facts = buffered.tagged(rides_once, "driver_id", "event_time", 1, 0, ["ride_id", "driver_id", "event_time"],
-                            delay=None)
-    versions = buffered.tagged(c.drop("seq"), "driver_id", "changed_at", 0, "change_id",
-                               ["change_id", "status", "vehicle_class"])
-    return versions, facts
+    starts = r.where("is_start").dropDuplicatesWithinWatermark(["ride_id"])
+    return (buffered.tagged(c, "driver_id", "changed_at", 0, "change_id", ["change_id", "status", "vehicle_class"]),
+            buffered.tagged(starts, "driver_id", "event_time", 1, 0, ["ride_id", "driver_id", "event_time"]))
 
 
-def asof_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+def asof_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """START events enriched with the status version in force, from two streams.
 
     Rides wait in the driver's state until the watermark of both streams passes them.
     """
-    root = scratch_dir(spark, "asof_enrichment")
-    r, c = _ride_status_streams(spark, data_dir, root, slices)
-    sink = os.path.join(root, "sink")
-
-    def build(rs, cs):
-        versions, facts = _versions_and_facts(rs, cs)
-        return buffered.hold_until_watermark(versions, facts, buffered.asof_decide, buffered.ASOF_SCHEMA)
+    return _run(spark, data_dir, "asof_enrichment", STATUS_INPUTS, lambda r, c: buffered.hold_until_watermark(
+        *_versions_and_facts(r, c), buffered.asof_decide, buffered.ASOF_SCHEMA))
 
-    run_replays([r, c], build, _parquet(sink), os.path.join(root, "checkpoint"), "asof_enrichment")
-    return spark.read.parquet(sink).where("ride_id >= 0")
 
-
-def keyed_co_process_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+def keyed_co_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides started while not on duty, from the ride and status-change streams sharing state."""
-    root = scratch_dir(spark, "keyed_co_process")
-    r, c = _ride_status_streams(spark, data_dir, root, slices)
-    sink = os.path.join(root, "sink")
-
-    def build(rs, cs):
-        versions, facts = _versions_and_facts(rs, cs)
-        return buffered.hold_until_watermark(versions, facts, buffered.off_duty_decide, buffered.OFF_DUTY_SCHEMA)
+    return _run(spark, data_dir, "keyed_co_process", STATUS_INPUTS, lambda r, c: buffered.hold_until_watermark(
+        *_versions_and_facts(r, c), buffered.off_duty_decide, buffered.OFF_DUTY_SCHEMA))
 
-    run_replays([r, c], build, _parquet(sink), os.path.join(root, "checkpoint"), "keyed_co_process")
-    return spark.read.parquet(sink).where("ride_id >= 0")
 
-
-def control_stream_filter_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
+def control_stream_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word tokens kept after the control stream's blocks, from both inputs as streams."""
-    root = scratch_dir(spark, "control_stream_filter")
-    lines = Replay(spark, "text_lines", read_table(spark, data_dir, "text_lines"), os.path.join(root, "lines"),
-                   ["ingest_time", "line_id"], slices, {"line_id": -1, "file_name": "", "line_no": 0, "line": "x"})
-    ctrl = Replay(spark, "word_controls", read_table(spark, data_dir, "word_controls"), os.path.join(root, "ctrl"),
-                  ["ts", "control_id"], slices, {"control_id": -1, "word": "x"})
-    sink = os.path.join(root, "sink")
-
-    def build(ls, cs):
-        toks = words.tokenize_lines(ls.drop("seq"))
-        facts = buffered.tagged(toks, "word", "ingest_time", 1, 0, ["line_id", "pos", "word"])
-        versions = buffered.tagged(cs.drop("seq"), "word", "ts", 0, "control_id", ["control_id"])
+    def build(lines, controls):
+        facts = buffered.tagged(words.tokenize_lines(lines), "word", "ingest_time", 1, 0, ["line_id", "pos", "word"])
+        versions = buffered.tagged(controls, "word", "ts", 0, "control_id", ["control_id"])
         return buffered.hold_until_watermark(versions, facts, buffered.keep_unblocked, buffered.KEPT_TOKEN_SCHEMA)
 
-    run_replays([lines, ctrl], build, _parquet(sink), os.path.join(root, "checkpoint"), "control_stream_filter")
-    return spark.read.parquet(sink).where("line_id >= 0")
+    return _run(spark, data_dir, "control_stream_filter", [("text_lines", "ingest_time"), ("word_controls", "ts")], build)
 
 
-def broadcast_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+def broadcast_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """START events from the ride stream enriched with driver data replicated to every task.
 
     Each micro-batch re-reads the driver table, so a changed table is picked up by the next
     batch; the table is replicated only after its size is checked.
     """
-    root = scratch_dir(spark, "broadcast_enrichment")
-    rep = Replay(spark, "taxi_rides", read_table(spark, data_dir, "taxi_rides").where("is_start"), root,
-                 ["ingest_time", "ride_id"], slices)
-    sink = os.path.join(root, "sink")
+    def enrich(path):
+        write = batch_writer(path)
+
+        def run(batch, batch_id):
+            drivers = broadcast_if_small(read_table(spark, data_dir, "drivers")
+                                         .select("driver_id", "driver_name", "home_base", "rating"))
+            write(batch.select("ride_id", "driver_id", "event_time").join(drivers, "driver_id", "left"), batch_id)
 
-    def enrich(batch, batch_id):
-        drivers = broadcast_if_small(read_table(spark, data_dir, "drivers")
-                                     .select("driver_id", "driver_name", "home_base", "rating"))
-        out = batch.dropDuplicates(["ride_id"]).select("ride_id", "driver_id", "event_time").join(
-            drivers, "driver_id", "left")
-        out.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        return lambda writer: writer.foreachBatch(run)
 
-    run_replays([rep], lambda s: s.drop("seq").withWatermark("ingest_time", "1 minute")
-                .dropDuplicatesWithinWatermark(["ride_id"]),
-                lambda w: w.foreachBatch(enrich), os.path.join(root, "checkpoint"), "broadcast_enrichment")
-    return spark.read.parquet(sink).select("ride_id", "driver_id", "event_time", "driver_name", "home_base", "rating")
+    return _run(spark, data_dir, "broadcast_enrichment", [("taxi_rides", "ingest_time")],
+                lambda r: r.where("is_start").dropDuplicatesWithinWatermark(["ride_id"]), enrich).select(
+        "ride_id", "driver_id", "event_time", "driver_name", "home_base", "rating")
 
 
-def ride_fare_enrichment_stream(spark: SparkSession, data_dir: str, slices: int = 6) -> DataFrame:
-    """START rides paired with their fares from both feeds replayed in arrival order.
+def ride_fare_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """START rides paired with their fares from both feeds in arrival order.
 
     Rows wait in the ride's state until the watermark of both streams passes their arrival
     time, so the pairing follows arrival order however the two streams interleave.
     """
-    root = scratch_dir(spark, "ride_fare_enrichment")
-    starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
-    r = Replay(spark, "taxi_rides", starts, os.path.join(root, "rides"), ["ingest_time", "ride_id"], slices,
-               {"ride_id": -1, "driver_id": -1, "is_start": True})
-    f = Replay(spark, "taxi_fares", read_table(spark, data_dir, "taxi_fares"), os.path.join(root, "fares"),
-               ["ingest_time", "ride_id"], slices, FARE_SENTINEL)
     ride_cols = [c for c in SCHEMAS["taxi_rides"].fieldNames() if c != "is_start"]
-    fare_cols = SCHEMAS["taxi_fares"].fieldNames()
-    sink = os.path.join(root, "sink")
 
-    def build(rs, fs):
+    def build(r, f):
         return buffered.pair_rides_with_fares(
-            buffered.tagged(rs.where(F.col("ride_id").isNotNull()), "ride_id", "ingest_time", 0, "seq", ride_cols),
-            buffered.tagged(fs.where(F.col("ride_id").isNotNull()), "ride_id", "ingest_time", 1, "seq", fare_cols))
+            buffered.tagged(r.where("is_start AND ride_id IS NOT NULL"), "ride_id", "ingest_time", 0, 0, ride_cols),
+            buffered.tagged(f.where("ride_id IS NOT NULL"), "ride_id", "ingest_time", 1, 0, SCHEMAS["taxi_fares"].fieldNames()))
 
-    run_replays([r, f], build, _parquet(sink), os.path.join(root, "checkpoint"), "ride_fare_enrichment")
-    return spark.read.parquet(sink).where("ride_id >= 0")
+    return _run(spark, data_dir, "ride_fare_enrichment", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")], build)

@@ -20,19 +20,26 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PENDING_STATE = "current string, pending string"
+PENDING = "pending array<struct<t:long, side:int, tie:long, payload:string>>"
+PENDING_STATE = f"current string, {PENDING}"
+
+
+def _released(pending: list, batches, state) -> tuple[list, list, int]:
+    """Rows that the watermark has passed, in order, those that still wait, and the watermark."""
+    pending = [tuple(p) for p in pending]
+    for pdf in batches:
+        pending += zip(*(pdf[c].tolist() for c in ("t_us", "side", "tie", "payload")))
+    pending.sort(key=lambda p: p[:3])
+    now = state.getCurrentWatermarkMs() * 1000
+    ready = next((k for k, p in enumerate(pending) if p[0] >= now), len(pending))
+    return pending[:ready], pending[ready:], now
 
 
 def _run(decide, out_cols):
     def fn(key, batches, state):
-        current, pending = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                pending.append([int(r["t_us"]), int(r["side"]), int(r["tie"]), r["payload"]])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda p: (p[0], p[1], p[2]))
-        ready = [p for p in pending if p[0] <= wm_us]
-        rest = [p for p in pending if p[0] > wm_us]
+        text, pending = state.get if state.exists else (None, [])
+        current = None if text is None else json.loads(text)
+        ready, rest, now = _released(pending, batches, state)
         out = []
         for t, side, _tie, payload in ready:
             row = json.loads(payload)
@@ -45,23 +52,20 @@ def _run(decide, out_cols):
         if current is None and not rest:
             state.remove()
         else:
-            state.update((json.dumps(current), json.dumps(rest)))
+            state.update((None if current is None else json.dumps(current), rest))
             if rest:
-                state.setTimeoutTimestamp(max(rest[0][0] // 1000, wm_us // 1000 + 1))
+                state.setTimeoutTimestamp(max(rest[0][0], now) // 1000 + 1)
         yield pd.DataFrame(out, columns=out_cols)
     return fn
 
 
-def tagged(df: DataFrame, key: str, time_col: str, side: int, tie, payload_cols: list[str],
-           delay: str | None = "1 minute") -> DataFrame:
+def tagged(df: DataFrame, key: str, time_col: str, side: int, tie, payload_cols: list[str]) -> DataFrame:
     """One input prepared for :func:`hold_until_watermark` (side 0: versions, 1: facts).
 
-    Each input carries its own watermark (``delay``; None when ``df`` already has one on
-    ``time_col``), so the state below sees the minimum of both.
+    Each input has a watermark on ``time_col``; the state below sees the minimum of both.
     """
-    return (df.withWatermark(time_col, delay) if delay else df).select(F.col(key).alias("k"), F.col(time_col).alias("event_time"),
-                     F.unix_micros(time_col).alias("t_us"), F.lit(side).alias("side"),
-                     (F.col(tie) if isinstance(tie, str) else F.lit(tie)).cast("long").alias("tie"),
+    return df.select(F.col(key).alias("k"), F.col(time_col).alias("event_time"), F.unix_micros(time_col).alias("t_us"),
+                     F.lit(side).alias("side"), (F.col(tie) if isinstance(tie, str) else F.lit(tie)).cast("long").alias("tie"),
                      F.to_json(F.struct(*payload_cols),
                                {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("payload"))
 
@@ -112,7 +116,7 @@ def keep_unblocked(fact: dict, current: dict | None):
 KEPT_TOKEN_SCHEMA = "line_id long, pos int, word string"
 
 
-PAIR_STATE = "waiting string, pending string"
+PAIR_STATE = f"side int, waiting string, {PENDING}"
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 RIDE_FARE_SCHEMA = ("ride_id long, driver_id long, taxi_id long, start_time timestamp, passenger_cnt smallint, "
@@ -137,14 +141,9 @@ def _pair_fn(key, batches, state):
     """One-shot pairing per ride: rows are released in arrival order once the watermark
     passes them; a row pairs with a waiting row of the other side, else becomes the
     waiting row (replacing one of its own side)."""
-    waiting, pending = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            pending.append([int(r["t_us"]), int(r["side"]), int(r["tie"]), r["payload"]])
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda p: (p[0], p[1], p[2]))
-    ready = [p for p in pending if p[0] <= wm_us]
-    rest = [p for p in pending if p[0] > wm_us]
+    *waiting, pending = state.get if state.exists else (None, None, [])
+    waiting = None if waiting[0] is None else waiting
+    ready, rest, now = _released(pending, batches, state)
     out = []
     for _t, side, _tie, payload in ready:
         if waiting is not None and waiting[0] != side:
@@ -156,9 +155,9 @@ def _pair_fn(key, batches, state):
     if waiting is None and not rest:
         state.remove()
     else:
-        state.update((json.dumps(waiting), json.dumps(rest)))
+        state.update((*(waiting or (None, None)), rest))
         if rest:
-            state.setTimeoutTimestamp(max(rest[0][0] // 1000, wm_us // 1000 + 1))
+            state.setTimeoutTimestamp(max(rest[0][0], now) // 1000 + 1)
     yield pd.DataFrame(out, columns=["row"])
 
 

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventide.sources.tables import SCHEMAS
+from eventide.sources.tables import SCHEMAS, table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A feed table read as a stream of its files, with the declared schema."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(data_dir)
+    """A feed table, one file or a folder of part files, read as a stream with the declared schema."""
+    # Streams take a single file only by a pattern; this one matches the table's name alone.
+    return stream_folder(spark, table_path(data_dir, f"[{name[0]}]{name[1:]}"), name, max_files)
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -39,4 +35,4 @@ def run_available(writer: DataStreamWriter, name: str | None = None) -> Streamin
 
 def sink_paths(root: str, name: str) -> tuple[str, str]:
     """Output and checkpoint folders of one sink below ``root``."""
-    return os.path.join(root, name), os.path.join(root, "_checkpoints", name)
+    return f"{root}/{name}", f"{root}/_checkpoints/{name}"

@@ -1,9 +1,7 @@
 """Keyed streaming detectors with state and event-time timers (``applyInPandasWithState``).
 
-Every function here sorts a key's rows of one micro-batch by its order columns, continues
-from the stored state, and sets an event-time timeout where the detector has a timer.
-Spark drops rows behind the watermark before they reach these functions, so inputs are
-replayed in event-time order (or the watermark delay covers the feed's disorder).
+Detectors that depend on event order hold a key's rows until the watermark has passed them;
+the others take rows as they arrive.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventide.streaming.ordered import in_event_order, utc
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 US = 1_000_000
@@ -66,86 +66,66 @@ def stream_dedup_first(rides: DataFrame) -> DataFrame:
 KEYED_PROCESS_SCHEMA = "kind string, driver_id long, ride_id long, at timestamp, gap_seconds long"
 
 
-def _keyed_process_fn(idle_us: int):
-    cols = ["kind", "driver_id", "ride_id", "at", "gap_seconds"]
-
-    def fn(key, batches, state):
-        driver = int(key[0])
-        last_t, last_ride, idle_done = state.get if state.exists else (None, None, True)
-        out = []
-        if state.hasTimedOut:
-            if not idle_done:
-                out.append(("idle", driver, last_ride, _ts(last_t + idle_us), None))
-            state.update((last_t, last_ride, True))
-            yield pd.DataFrame(out, columns=cols)
-            return
-        rows = pd.concat(list(batches)).sort_values(["event_time", "ride_id"], kind="stable")
-        for t, ride in zip(_us(rows["event_time"]), rows["ride_id"]):
-            t, ride = int(t), int(ride)
-            if t == last_t and ride == last_ride:
-                continue
-            if last_t is not None and not idle_done and t - last_t > idle_us:
-                out.append(("idle", driver, last_ride, _ts(last_t + idle_us), None))
-            gap = None if last_t is None else (t - last_t) // US
-            out.append(("start", driver, ride, _ts(t), gap))
-            last_t, last_ride, idle_done = t, ride, False
-        state.update((last_t, last_ride, idle_done))
-        state.setTimeoutTimestamp((last_t + idle_us) // 1000 + 1)
-        yield pd.DataFrame(out, columns=cols)
-    return fn
-
-
-def stream_keyed_process(starts: DataFrame, idle_hours: int = 2, delay: str = "0 seconds") -> DataFrame:
+def stream_keyed_process(starts: DataFrame, idle_hours: int = 2) -> DataFrame:
     """Per driver: each START's gap since the previous one, and an idle mark from a timer.
 
     The timer is set to the last START plus ``idle_hours``; when it fires the idle mark is
-    emitted and only the last START time stays in state (it is needed for the next gap).
+    emitted and only the last START stays in state (it is needed for the next gap).
+    ``starts`` has a watermark on ``event_time``.
     """
-    s = starts.withWatermark("event_time", delay)
-    return s.groupBy("driver_id").applyInPandasWithState(
-        _keyed_process_fn(idle_hours * 3600 * US), KEYED_PROCESS_SCHEMA,
-        "last_us long, last_ride long, idle_done boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    idle = idle_hours * 3600 * US
+
+    def due(driver, carry, now):
+        last, ride, marked = carry
+        if marked:
+            return carry, [], None
+        if last + idle < now:
+            return (last, ride, True), [("idle", driver, ride, utc(last + idle), None)], None
+        return carry, [], last + idle
+
+    def step(driver, carry, row):
+        t, ride = row
+        if carry is None:
+            return (t, ride, False), [("start", driver, ride, utc(t), None)]
+        if carry[:2] == (t, ride):  # a redelivered copy
+            return carry, []
+        carry, marks, _ = due(driver, carry, t)
+        return (t, ride, False), [*marks, ("start", driver, ride, utc(t), (t - carry[0]) // US)]
+
+    return in_event_order(starts, "driver_id", "event_time", {"ride_id": "long"}, "last long, ride long, marked boolean",
+                          KEYED_PROCESS_SCHEMA, step, due)
 
 
 INACTIVITY_SCHEMA = "account_id long, count long, last_modified timestamp, emit_time timestamp"
 
 
-def _inactivity_fn(timeout_us: int):
-    cols = ["account_id", "count", "last_modified", "emit_time"]
-
-    def fn(key, batches, state):
-        account = int(key[0])
-        count, last_t, last_id, pending = state.get if state.exists else (0, None, None, False)
-        out = []
-        if state.hasTimedOut:
-            if pending:
-                out.append((account, count, _ts(last_t), _ts(last_t + timeout_us)))
-            state.update((count, last_t, last_id, False))
-            yield pd.DataFrame(out, columns=cols)
-            return
-        rows = pd.concat(list(batches)).sort_values(["ts", "txn_id"], kind="stable")
-        for t, i in zip(_us(rows["ts"]), rows["txn_id"]):
-            t, i = int(t), int(i)
-            if t == last_t and i == last_id:
-                continue
-            if pending and t - last_t > timeout_us:
-                out.append((account, count, _ts(last_t), _ts(last_t + timeout_us)))
-            count, last_t, last_id, pending = count + 1, t, i, True
-        state.update((count, last_t, last_id, pending))
-        state.setTimeoutTimestamp((last_t + timeout_us) // 1000 + 1)
-        yield pd.DataFrame(out, columns=cols)
-    return fn
-
-
-def stream_inactivity_count(txns: DataFrame, timeout_seconds: int = 60, delay: str = "0 seconds") -> DataFrame:
+def stream_inactivity_count(txns: DataFrame, timeout_seconds: int = 60) -> DataFrame:
     """Per account, the running count emitted by a timer once the account stays quiet.
 
-    The count is never reset; the timer is pushed back by each new transaction.
+    The count is never reset; the timer is pushed back by each new transaction. ``txns`` has a
+    watermark on ``ts``.
     """
-    t = txns.withWatermark("ts", delay)
-    return t.groupBy("account_id").applyInPandasWithState(
-        _inactivity_fn(timeout_seconds * US), INACTIVITY_SCHEMA, "count long, last_us long, last_id long, pending boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
+    quiet = timeout_seconds * US
+
+    def due(account, carry, now):
+        count, last, txn, told = carry
+        if told:
+            return carry, [], None
+        if last + quiet < now:
+            return (count, last, txn, True), [(account, count, utc(last), utc(last + quiet))], None
+        return carry, [], last + quiet
+
+    def step(account, carry, row):
+        t, txn = row
+        if carry is None:
+            return (1, t, txn, False), []
+        if carry[1:3] == (t, txn):
+            return carry, []
+        carry, told, _ = due(account, carry, t)
+        return (carry[0] + 1, t, txn, False), told
+
+    return in_event_order(txns, "account_id", "ts", {"txn_id": "long"}, "count long, last long, txn long, told boolean",
+                          INACTIVITY_SCHEMA, step, due)
 
 
 FACT_SCHEMA = ("ride_id long, driver_id long, start_time timestamp, end_time timestamp, duration_minutes long, "
@@ -211,49 +191,38 @@ def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
 LONG_RIDE_SCHEMA = "ride_id long, driver_id long, start_time timestamp, reason string"
 
 
-def _long_ride_fn(max_us: int, timeout_us: int):
-    cols = ["ride_id", "driver_id", "start_time", "reason"]
-
-    def fn(key, batches, state):
-        ride = int(key[0])
-        start_us, driver, end_us, done = state.get if state.exists else (None, None, None, False)
-        out = []
-        if state.hasTimedOut:
-            if not done and start_us is not None and end_us is None:
-                out.append((ride, driver, _ts(start_us), "no_end"))
-            state.remove()
-            yield pd.DataFrame(out, columns=cols)
-            return
-        for pdf in batches:
-            for is_start, t, d in zip(pdf["is_start"], _us(pdf["event_time"]), pdf["driver_id"]):
-                if is_start:
-                    start_us, driver = int(t), int(d)
-                else:
-                    end_us = int(t)
-        if not done and start_us is not None and end_us is not None:
-            if end_us - start_us > max_us:
-                out.append((ride, driver, _ts(start_us), "too_long"))
-            done = True
-        if done:
-            state.remove()
-            if start_us is None or end_us is None:
-                state.update((start_us, driver, end_us, done))
-        else:
-            state.update((start_us, driver, end_us, done))
-            anchor = start_us if start_us is not None else end_us
-            state.setTimeoutTimestamp((anchor + timeout_us) // 1000 + 1)
-        yield pd.DataFrame(out, columns=cols)
-    return fn
-
-
-def stream_long_ride_alerts(rides: DataFrame, max_minutes: int = 30, timeout_minutes: int = 120,
-                            delay: str = "0 seconds") -> DataFrame:
+def stream_long_ride_alerts(rides: DataFrame, max_minutes: int = 30, timeout_minutes: int = 120) -> DataFrame:
     """Long-ride alerts: at END when the ride took too long, or from a timer at START + timeout.
 
-    State per ride is cleared once the ride is decided (END seen, or the timer fired).
-    A ride whose END comes after the timer is reported as ``no_end`` by the timer.
+    State per ride is cleared once the ride is decided. A ride without an END at its timer is
+    raised as ``no_end``; an END that finds no state gives a row ``ended``, by which a reader of
+    the alerts tells rides that ended after their timer (:func:`settled_alerts`). ``rides`` has
+    a watermark on ``event_time``.
     """
-    r = rides.withWatermark("event_time", delay)
-    return r.groupBy("ride_id").applyInPandasWithState(
-        _long_ride_fn(max_minutes * 60 * US, timeout_minutes * 60 * US), LONG_RIDE_SCHEMA,
-        "start_us long, driver_id long, end_us long, done boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    longest, timeout = max_minutes * 60 * US, timeout_minutes * 60 * US
+
+    def due(ride, carry, now):
+        start, driver = carry
+        if start + timeout < now:
+            return None, [(ride, driver, utc(start), "no_end")], None
+        return carry, [], start + timeout
+
+    def step(ride, carry, row):
+        t, end, driver = row
+        if not end:
+            return carry or (t, driver), []
+        if carry is None:
+            return None, [(ride, None, None, "ended")]
+        return None, [(ride, carry[1], utc(carry[0]), "too_long")] if t - carry[0] > longest else []
+
+    tagged = rides.withColumn("end", ~F.col("is_start"))
+    return in_event_order(tagged, "ride_id", "event_time", {"end": "boolean", "driver_id": "long"},
+                          "start long, driver long", LONG_RIDE_SCHEMA, step, due)
+
+
+def settled_alerts(alerts: DataFrame) -> DataFrame:
+    """One row per alerting ride: ``too_long`` if its END came at all, else ``no_end``."""
+    ended = F.bool_or(F.col("reason") != "no_end")
+    return (alerts.groupBy("ride_id").agg(F.max("driver_id").alias("driver_id"), F.max("start_time").alias("start_time"),
+                                          F.when(ended, "too_long").otherwise("no_end").alias("reason"))
+            .where("start_time IS NOT NULL"))

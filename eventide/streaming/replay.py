@@ -1,71 +1,19 @@
-"""Replay a stored table as a stream: time-ordered slices served a few files per batch.
-
-A replay numbers the rows in replay order once (``seq``), stages them range-partitioned
-by ``seq``, and then publishes ``slices`` consecutive ranges one after another. The file
-source takes files oldest first, so micro-batches follow the replay order; each slice's
-job reads only its own staged files (min/max statistics on ``seq``). Results never depend
-on how rows were cut into batches because every row carries its position.
-"""
+"""Replay a stored table as a stream of rows numbered in time order."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from eventide.operators.scan import sequence_number, time_chunk
 
-# Time of the closing row appended to a replay: far enough ahead that the watermark it
-# raises closes every real window.
-SENTINEL_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-
 
-def write_replay(df: DataFrame, folder: str, time_col: str, order: list[Column], slices: int,
-                 sentinel: dict | None = None) -> str:
-    """Write ``df`` as ``slices`` ordered files below ``folder``; returns the data folder.
+def write_replay(df: DataFrame, folder: str, time_col: str, order: list[Column], slices: int) -> str:
+    """Write ``df`` with its position ``seq`` as files that each hold a range of it, in order.
 
-    ``sentinel`` gives column values of one extra row placed after all others, with
-    ``time_col`` set to :data:`SENTINEL_TIME`.
+    Returns the folder. Results never depend on how a stream cuts the files into batches,
+    because every row carries its position.
     """
-    data = os.path.join(folder, "data")
-    numbered = sequence_number(df, order, time_chunk(time_col, 60))
-    if sentinel is not None:
-        row = {c: F.lit(sentinel.get(c)).cast(numbered.schema[c].dataType) for c in numbered.columns}
-        row[time_col] = F.lit(SENTINEL_TIME).cast("timestamp")
-        row["seq"] = F.lit(None).cast("long")
-        tail = numbered.limit(1).select(*[row[c].alias(c) for c in numbered.columns])
-        numbered = numbered.unionByName(tail.withColumn("seq", F.lit(2**62)))
-    staged = os.path.join(folder, "staged")
-    (numbered.repartitionByRange(slices, "seq").sortWithinPartitions("seq")
-     .write.mode("errorifexists").parquet(staged))
-    spark = df.sparkSession
-    st = spark.read.parquet(staged)
-    bounds = st.groupBy(F.col("_metadata.file_path").alias("f")).agg(F.min("seq").alias("lo"))
-    cuts = sorted(r["lo"] for r in bounds.collect())
-    cuts = [c for c in cuts if c is not None] + [None]
-    for i in range(len(cuts) - 1):
-        part = st.where(F.col("seq") >= cuts[i])
-        if cuts[i + 1] is not None:
-            part = part.where(F.col("seq") < cuts[i + 1])
-        part.coalesce(1).write.mode("errorifexists").parquet(os.path.join(data, f"slice-{i:05d}"))
+    data = f"{folder}/data"
+    (sequence_number(df, order, time_chunk(time_col, 60)).repartitionByRange(slices, "seq")
+     .sortWithinPartitions("seq").write.parquet(data))
     return data
-
-
-def slice_names(data: str) -> list[str]:
-    """The replay's slices in replay order."""
-    return sorted(p for p in os.listdir(data) if p.startswith("slice-"))
-
-
-def publish(spark: SparkSession, data: str, names: list[str], served: str) -> None:
-    """Copy slices, in order, into the folder a replay stream reads."""
-    for name in names:
-        spark.read.parquet(os.path.join(data, name)).coalesce(1).write.mode("errorifexists").parquet(
-            os.path.join(served, name))
-
-
-def read_replay(spark: SparkSession, served: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The published slices as a stream, ``files_per_batch`` slices per micro-batch, in order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").option("recursiveFileLookup", "true").parquet(served))

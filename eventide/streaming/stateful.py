@@ -1,62 +1,37 @@
-"""Keyed state for streaming jobs, via ``applyInPandasWithState``.
-
-Each function sees one key's rows of a micro-batch (in no particular order), sorts them
-by event time, continues from the key's stored state, and stores the new state with an
-event-time timeout so idle keys are cleared once the watermark passes.
-"""
+"""Fraud alerts from a stream of card transactions."""
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventide.streaming.ordered import in_event_order, utc
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = "account_id long, txn_id long, ts timestamp, amount double, small_txn_id long"
-LAST_TXN_STATE = "amount double, ts_us long, txn_id long"
-
-
-def _fraud_fn(small: float, large: float, within_us: int):
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame(columns=["account_id", "txn_id", "ts", "amount", "small_txn_id"])
-            return
-        rows = pd.concat(list(batches)).sort_values(["ts", "txn_id"], kind="stable")
-        ts_us = rows["ts"].astype("int64") // 1000 if str(rows["ts"].dtype).endswith("[ns]") else \
-            rows["ts"].astype("int64")
-        amounts = rows["amount"].to_numpy()
-        ids = rows["txn_id"].to_numpy()
-        t = ts_us.to_numpy()
-        if state.exists:
-            p_amount, p_ts, p_id = state.get
-        else:
-            p_amount, p_ts, p_id = None, None, None
-        out = []
-        for a, tt, i, ts in zip(amounts, t, ids, rows["ts"]):
-            if p_amount is not None and p_amount < small and a > large and tt - p_ts < within_us:
-                out.append((key[0], int(i), ts, float(a), int(p_id)))
-            p_amount, p_ts, p_id = float(a), int(tt), int(i)
-        state.update((p_amount, p_ts, p_id))
-        state.setTimeoutTimestamp(p_ts // 1000 + within_us // 1000)
-        yield pd.DataFrame(out, columns=["account_id", "txn_id", "ts", "amount", "small_txn_id"])
-    return fn
 
 
 def stream_fraud_alerts(txns: DataFrame, small: float = 1.00, large: float = 500.00,
-                        within_seconds: int = 60, delay: str = "1 minute") -> DataFrame:
+                        within_seconds: int = 60) -> DataFrame:
     """Alerts of :func:`eventide.plans.cards.fraud_alerts` on a stream of transactions.
 
-    State per account is the last transaction; it expires ``within_seconds`` after that
+    State per account is the last transaction; it is freed ``within_seconds`` after that
     transaction, since no later one could pair with it. Copies are dropped within the
-    watermark and null amounts ignored.
+    watermark, which ``txns`` has on ``ts``, and null amounts ignored.
     """
-    t = (txns.where("amount IS NOT NULL").withWatermark("ts", delay)
-         .dropDuplicatesWithinWatermark(["txn_id"]))
-    return t.groupBy("account_id").applyInPandasWithState(
-        _fraud_fn(small, large, within_seconds * 1_000_000), ALERT_SCHEMA, LAST_TXN_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    within = within_seconds * 1_000_000
+
+    def step(account, carry, row):
+        t, txn, amount = row
+        alert = carry is not None and carry[2] < small and amount > large and t - carry[0] < within
+        return row, [(account, txn, utc(t), amount, carry[1])] if alert else []
+
+    def due(account, carry, now):
+        return (None, [], None) if carry[0] + within < now else (carry, [], carry[0] + within)
+
+    once = txns.where("amount IS NOT NULL").dropDuplicatesWithinWatermark(["txn_id"])
+    return in_event_order(once, "account_id", "ts", {"txn_id": "long", "amount": "double"},
+                          "last long, txn long, amount double", ALERT_SCHEMA, step, due)

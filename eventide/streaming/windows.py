@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from eventide.functions.values import tip_sum
 
 
-def stream_tips_per_driver(fares: DataFrame, delay: str, size: str = "1 minute") -> DataFrame:
+def stream_tips_per_driver(fares: DataFrame, size: str = "1 minute") -> DataFrame:
     """Per driver and tumbling window, the tip sum, emitted once when the window closes.
 
-    Redelivered copies are dropped within the watermark (copies are byte-for-byte equal,
+    ``fares`` has a watermark on ``start_time``. Redelivered copies are dropped within the watermark (copies are byte-for-byte equal,
     so they share ``start_time``).
     """
-    f = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
+    f = fares.dropDuplicatesWithinWatermark(["ride_id"])
     g = f.groupBy(F.window("start_time", size).alias("window"), "driver_id").agg(tip_sum().alias("tip_sum"))
     return g
 

@@ -110,12 +110,27 @@ def test_iterate_law(spark, folder):
     assert out.where("exits").count() == 11
 
 
-def test_grid_walk_double_move_on_falling_diagonal():
-    def lonlat(x, y):
-        return -(geo.GRID_ORIGIN_LON - (x + 0.5) * geo.CELL_DLON), geo.GRID_ORIGIN_LAT - (y + 0.5) * geo.CELL_DLAT
-
-    a, b = lonlat(0, 1), lonlat(1, 0)
-    assert geo.grid_walk(a[0], a[1], b[0], b[1]) == [0 + 250 * 1, 2 + 250 * 0]
+@pytest.mark.parametrize("start,end,cells", [
+    ((0.5, 0.5), (3.5, 0.5), {(0, 0), (1, 0), (2, 0), (3, 0)}),
+    ((2.5, 3.5), (2.5, 1.5), {(2, 3), (2, 2), (2, 1)}),
+    ((0.5, 0.2), (1.5, 1.4), {(0, 0), (1, 0), (1, 1)}),
+    ((0.2, 1.5), (2.8, 0.4), {(0, 1), (1, 1), (1, 0), (2, 0)}),
+    ((1.4, 1.6), (1.6, 1.4), {(1, 1)}),
+])
+def test_route_cells_touched_by_a_line(spark, start, end, cells):
+    def degrees(x, y):
+        return -(geo.GRID_ORIGIN_LON - x * geo.CELL_DLON), geo.GRID_ORIGIN_LAT - y * geo.CELL_DLAT
+
+    for a, b in ((start, end), (end, start)):
+        row = spark.createDataFrame([(*degrees(*a), *degrees(*b))], "a double, b double, c double, d double")
+        got = row.select(geo.route_cells("a", "b", "c", "d")).first()[0]
+        assert sorted(got) == sorted(x + geo.GRID_COLS * y for x, y in cells)
+
+
+def test_tokens_lose_trailing_spaces_only(spark):
+    # Made-up lines: trailing spaces go, a carriage return behind spaces keeps them.
+    lines = spark.createDataFrame([("a  ",), ("a  \r",), ("  ",), ("",)], "line string")
+    assert [r[0] for r in lines.select(tokens("line")).collect()] == [["a"], ["a", "", "\r"], [], [""]]
 
 
 def test_partition_custom_and_replicate(spark):

@@ -3,12 +3,16 @@
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from eventide.plans import cards, fare_windows, rides, streams, two_streams, words
 
 CASES = [
     (streams.top_driver_per_window, fare_windows.TOP_DRIVER_PER_WINDOW_SQL),
+    (streams.tips_per_driver_window_stream, fare_windows.TIPS_PER_DRIVER_WINDOW_SQL),
+    (streams.long_ride_alerts_stream, rides.LONG_RIDE_ALERTS_SQL),
     (streams.resumable_stream, fare_windows.TIPS_PER_DRIVER_WINDOW_SQL),
     (streams.write_alerts, cards.FRAUD_DETECTION_SQL),
     (streams.keyed_process_stream, two_streams.KEYED_PROCESS_SQL),
@@ -33,8 +37,32 @@ def test_stream_equals_batch(spark, data_root, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
-def test_long_ride_stream_alerts_the_same_rides(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    got = sorted(r[0] for r in streams.long_ride_alerts_stream(spark, data_dir).select("ride_id").collect())
-    want = sorted(r[0] for r in rides.long_ride_alerts(spark, data_dir).select("ride_id").collect())
-    assert got == want
+DENSE = [
+    (streams.top_driver_per_window, fare_windows.TOP_DRIVER_PER_WINDOW_SQL),
+    (streams.keyed_process_stream, two_streams.KEYED_PROCESS_SQL),
+    (streams.inactivity_count_stream, cards.INACTIVITY_COUNT_SQL),
+    (streams.long_ride_alerts_stream, rides.LONG_RIDE_ALERTS_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def dense_parts(spark, data_root, tmp_path_factory):
+    """Feeds as folders of part files, with a thousand times as many events a second.
+
+    Rows stay in arrival order, so rows of one second lie in different files.
+    """
+    folder = str(tmp_path_factory.mktemp("dense"))
+    for name, times in (("taxi_rides", ["event_time", "ingest_time"]), ("taxi_fares", ["start_time", "ingest_time"]),
+                        ("card_transactions", ["ts", "ingest_time"])):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        closer = {c: F.timestamp_seconds(F.floor(F.unix_seconds(c) / 1000) + 1_577_000_000) for c in times}
+        rows = table.withColumns(closer).withColumn("part", F.ntile(3).over(Window.orderBy("ingest_time")))
+        for part in (1, 2, 3):
+            rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(
+                os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job,sql", [pytest.param(j, s, id=j.__name__) for j, s in DENSE])
+def test_no_row_is_lost_between_batches(spark, dense_parts, job, sql):
+    assert_same(job(spark, dense_parts, max_files=1), dense_parts, sql)
