@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.folds import in_fold
-from eventide.llm.textbytes import Hasher, mix, pieces
+from eventide.llm.textbytes import Hasher, mix, pack, pieces, unpack
 from eventide.llm.warc import place
 from eventide.session import checkpoint_root
 
@@ -42,18 +42,6 @@ def table(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table({name: pa.array(list(c), kinds[kind]) for (name, kind), c in zip(fields, columns)})
 
 
-def pack(x: np.ndarray) -> bytes:
-    """An array as compressed bytes, with the bytes of equal rank side by side."""
-    data = np.ascontiguousarray(np.ascontiguousarray(x).view(np.uint8).reshape(x.size, x.itemsize).T)
-    return data.nbytes.to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 BLOCK_ARRAYS = {"ids": np.int64, "edges": np.int64, "learn": np.uint8, "codes": np.uint32, "words": np.uint64}
 
 

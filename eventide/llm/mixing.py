@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
+from eventide.llm.tables import stored
 
 RANGES = 4096
 SPACES = "\t\n\x0b\x0c\r"
@@ -73,12 +73,11 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
 
     ``shuffle`` is a hash of id and text that gives the order within a source, so that reruns
     agree. Documents without words never count. ``most`` is how often a source is gone
-    through, and so the most that a document is repeated. The word counts are kept in a
-    checkpoint, so that each text is read once.
+    through, and so the most that a document is repeated. The word counts are stored in
+    a table, so that each text is read once.
     """
-    checkpoint_root(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("shuffle"),
-                             word_count(F.col("text")).alias("size")).checkpoint()
+    sizes = stored(documents.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("shuffle"),
+                                    word_count(F.col("text")).alias("size")))
     own = targets(sizes, weights, share, most).withColumnRenamed("source", "of")
     placed = running_total(sizes.withColumn("part", F.shiftrightunsigned("shuffle", 52)), ["source"],
                            ["shuffle", "doc_id"], "part", "size", "served")

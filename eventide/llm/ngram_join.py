@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
-from eventide.llm.textbytes import Hasher, Piece, gram_starts, grams, mix, pieces
-from eventide.session import checkpoint_root
+from eventide.llm.tables import stored
+from eventide.llm.textbytes import Hasher, Piece, gram_starts, grams, mix, pack, pieces, unpack
 
 SIZE, PERCENT = 4, 85
-COMMON_BITS = 20
+COMMON_BITS = 22
 
 
 def gram_sets(piece: Piece, hasher: Hasher, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,37 +47,36 @@ def gram_sets(piece: Piece, hasher: Hasher, size: int) -> tuple[np.ndarray, np.n
 
 
 def common_grams(documents: DataFrame, size: int) -> np.ndarray:
-    """How far above the mean each of ``2 ** COMMON_BITS`` bins of n-grams is filled, in powers of two.
+    """How far above the mean each of ``2 ** COMMON_BITS`` bins of n-grams is filled.
 
-    Every document counts. The table has a fixed size, so it can go to all tasks.
+    The scale has four steps to a doubling. Every document counts. The table has a fixed size,
+    so it can go to all tasks.
     """
     blocks = 64
-    width = (1 << COMMON_BITS) // blocks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = Hasher(), np.zeros(1 << COMMON_BITS, dtype=np.int64)
+        hasher, counts = Hasher(), np.zeros(1 << COMMON_BITS, dtype=np.int32)
         for batch in batches:
             for piece in pieces(batch["text"], lower=True):
                 keys, _ = gram_sets(piece, hasher, size)
-                counts += np.bincount((keys >> np.uint64(64 - COMMON_BITS)).astype(np.int64), minlength=counts.size)
+                np.add.at(counts, (keys >> np.uint64(64 - COMMON_BITS)).astype(np.int64), 1)
         if counts.any():
-            yield pa.RecordBatch.from_pydict({"block": list(range(blocks)),
-                                              "counts": [c.astype(np.int64).tobytes() for c in counts.reshape(blocks, -1)]})
+            yield pa.RecordBatch.from_pydict({"block": list(range(blocks)), "counts": [*map(pack, counts.reshape(blocks, -1))]})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+                sums[block] = sums.get(block, 0) + unpack(counts, np.int32).astype(np.int64)
         if sums:
-            yield pa.RecordBatch.from_pydict({"block": list(sums), "counts": [c.tobytes() for c in sums.values()]})
+            yield pa.RecordBatch.from_pydict({"block": list(sums), "counts": [*map(pack, sums.values())]})
 
     schema = "block long, counts binary"
     found = documents.select("text").mapInArrow(run, schema).repartition(16, "block").mapInArrow(total, schema).collect()
-    counts = np.zeros((blocks, width))
+    counts = np.ones((blocks, (1 << COMMON_BITS) // blocks))
     for row in found:
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return np.maximum(0, np.log2(np.maximum(counts.ravel(), 1) / max(1.0, counts.mean()))).astype(np.uint8)
+        counts[row["block"]] = np.maximum(unpack(row["counts"], np.int64), 1)
+    return np.maximum(0, 4 * np.log2(counts.ravel() / counts.mean())).astype(np.uint8)
 
 
 def indexed(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,6 +143,19 @@ def meetings(rows: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "gram long, a long, a_size long, b long, b_size long"))
 
 
+def promising(pairs: DataFrame, single: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` of ``pairs`` that can still be similar, judged by the n-grams looked up.
+
+    All that two sets share beyond those is at most the rest of the larger remainder.
+    """
+    side = lambda name: single.select(F.col("doc").alias(name), F.col("size").alias(f"{name}_size"),
+                                      F.col("first").alias(f"{name}_first"))
+    rest = F.greatest(*(F.col(f"{s}_size") - F.size(f"{s}_first") for s in "ab"))
+    most = F.size(F.array_intersect("a_first", "b_first")) + rest
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+
+
 def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose whole n-gram sets reach the similarity."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,16 +192,15 @@ def near_duplicates(documents: DataFrame, size: int = SIZE, percent: int = PERCE
     a component is named by its smallest id. Null and empty texts link with nothing. Ids are
     integers, each of one text.
     """
-    checkpoint_root(documents.sparkSession)
     documents = documents.where(F.col("doc_id").isNotNull())
-    index = indexed(documents, size, percent).checkpoint()
+    index = stored(indexed(documents, size, percent))
     worded = index.where("n_shingles > 0")
-    single = worded.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"),
-                                        F.first("first").alias("first"))
-    met = meetings(single.select("doc", "size", F.explode("first").alias("gram")), percent).checkpoint()
+    single = stored(worded.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"),
+                                               F.first("first").alias("first")))
+    met = stored(meetings(single.select("doc", "size", F.explode("first").alias("gram")), percent))
     in_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    tried = met.where(in_size("a_size", "b_size")).select("a", "b").distinct().checkpoint()
-    links = similar(tried, documents, size, percent).checkpoint()
+    tried = stored(met.where(in_size("a_size", "b_size")).select("a", "b").distinct())
+    links = stored(similar(stored(promising(tried, single, percent)), documents, size, percent))
     labels = components(links)
 
     places = (met.select("gram", F.col("a").alias("node"), F.col("a_size").alias("size"))
@@ -200,8 +211,8 @@ def near_duplicates(documents: DataFrame, size: int = SIZE, percent: int = PERCE
     left, right = (open_.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "component")]) for side in "ab")
     more = (left.join(right, "gram").where((F.col("a_component") < F.col("b_component")) & in_size("a_size", "b_size"))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = more.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti").checkpoint()
-    found = similar(more, documents, size, percent).checkpoint()
+    more = more.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
+    found = stored(similar(stored(promising(more, single, percent)), documents, size, percent))
     if found.limit(1).count():
         labels = components(links.union(found))
     of_set = single.select("same", "doc").join(labels, F.col("doc") == F.col("node"), "left").select(

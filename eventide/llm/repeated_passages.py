@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.suffix_sort import Strings
+from eventide.llm.tables import stored
 from eventide.llm.textbytes import Hasher, Piece, mix, pieces
-from eventide.session import checkpoint_root
 
 LENGTH = 400
 ANCHOR = 128
@@ -138,15 +138,14 @@ def repeated_starts(length: int):
 def repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """``row, spans``: byte ranges (start, end, end exclusive) of repeated passages per document.
 
-    ``documents`` has a unique ``row`` and a ``text``. Documents without repeats are left out;
-    spans may touch and overlap. Segments are kept in a checkpoint, so texts are hashed once.
+    ``documents`` has a ``text`` and a ``row`` that only equal texts share. Documents without repeats are left out;
+    spans may touch and overlap. Segments are stored in a table, so texts are hashed once.
     """
-    checkpoint_root(documents.sparkSession)
-    found = all_segments(documents, length, anchor).checkpoint()
+    found = stored(all_segments(documents, length, anchor))
     distinct = found.groupBy("key", "digest").agg(
         F.count("*").alias("copies"), F.max("own").alias("own"), F.min(F.struct("row", "start", "count")).alias("at"))
     shared = distinct.groupBy("key").agg(F.sum("copies").alias("all"), F.max("own").alias("any")).where("all > 1 or any")
-    wanted = distinct.join(shared, "key").select("key", "digest", "copies", "at.*").checkpoint()
+    wanted = stored(distinct.join(shared, "key").select("key", "digest", "copies", "at.*"))
     size = wanted.agg(F.coalesce(F.sum(F.col("count") + length), F.lit(0))).first()[0]
     parts = 1 + size // PART_BYTES
     ranges = (cut_texts(documents, wanted, length).groupBy(F.pmod("key", F.lit(parts)).alias("part"))
@@ -171,11 +170,12 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document ``doc_id, n_bytes, spans`` and the bytes ``kept`` outside its repeated passages.
 
-    Every occurrence of a passage goes, the first one too. A null text counts as an empty one;
-    rows are told apart by their place in the input, so repeated ids keep a row each.
+    Every occurrence of a passage goes, the first one too. A null text counts as an empty one.
+    Rows are matched by a hash of id and text, so equal rows, which repeat each other, share
+    their spans, and the order of the input does not matter.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    numbered = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from eventide.llm.folds import in_fold, labelled_texts
 from eventide.llm.textbytes import Hasher, Piece, pieces
 
-SAMPLE = 4_000
+SAMPLE = 3_000
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 8, 8
 EDGE_BINS = 1 << 13
@@ -172,9 +172,10 @@ def fit(keys: np.ndarray, bounds: np.ndarray, y: np.ndarray, rounds: int = 4, st
     """
     rng = np.random.default_rng(seed)
     doc = np.repeat(np.arange(y.size), np.diff(bounds))
-    pairs = np.unique(np.stack([keys[:, 0], doc.astype(np.uint64)]), axis=1).astype(np.uint64)
-    words, inverse, held = np.unique(pairs[0], return_inverse=True, return_counts=True)
-    toxic = np.bincount(inverse, y[pairs[1].astype(np.int64)], words.size)
+    words, known = np.unique(keys[:, 0], return_inverse=True)
+    once = np.unique(known * y.size + doc)  # a word counts once a text
+    held = np.bincount(once // y.size, minlength=words.size)
+    toxic = np.bincount(once // y.size, y[once % y.size], words.size)
     odds = (np.log((toxic + 0.1) / (y.sum() + 1)) - np.log((held - toxic + 0.1) / (y.size - y.sum() + 1)))
     odds *= held / (held + 4)
     usual = np.flatnonzero(held >= 3)
@@ -184,7 +185,6 @@ def fit(keys: np.ndarray, bounds: np.ndarray, y: np.ndarray, rounds: int = 4, st
         return model
     model.p["words"][:-1] += (odds[usual, None] * rng.choice([-0.3, 0.3], WIDTH)).astype(np.float32)
     starts, lengths, of = window_starts(bounds)
-    known = np.searchsorted(words, keys[:, 0])
     telling = np.concatenate([[0], np.cumsum(np.maximum(odds[known], 0))]) if len(keys) else np.zeros(1)
     logits = telling[np.maximum(starts + lengths, 0)] - telling[np.minimum(starts, len(keys))]
     rows, ones, zeros = model.rows(keys), np.flatnonzero(y == 1), np.flatnonzero(y == 0)
@@ -229,9 +229,9 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample:
 
     rows = (labelled_texts(documents, labels, label, sample).select("doc_id", "text", "label")
             .mapInArrow(run, "doc_id string, label int, keys binary").toPandas().sort_values("doc_id"))
-    each = [np.frombuffer(k, np.uint64).reshape(-1, 3) for k in rows["keys"]]
-    return fit(np.concatenate([*each, np.empty((0, 3), np.uint64)]),
-               np.concatenate([[0], np.cumsum([len(k) for k in each], dtype=np.int64)]), rows["label"].to_numpy(float))
+    edges = np.cumsum([0, *(len(k) // 24 for k in rows["keys"])])
+    keys, y = np.frombuffer(b"".join(rows.pop("keys")), np.uint64).reshape(-1, 3), rows["label"].to_numpy(float)
+    return fit(keys, edges, y)
 
 
 def score(documents: DataFrame, model: RecurrentNetwork) -> DataFrame:
