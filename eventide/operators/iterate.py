@@ -21,9 +21,8 @@ def iterate_until(seed: DataFrame, step: Callable[[DataFrame], DataFrame], feed_
     """Run ``step`` on ``seed``, then again on the rows satisfying ``feed_back``, and so on.
 
     ``emit="every_step"`` returns every round's output with a 1-based ``round`` column;
-    ``emit="exits"`` returns only rows that leave the loop (fail ``feed_back``). Rows still
-    looping after ``max_rounds`` are returned as well (with ``round`` = ``max_rounds``), so
-    nothing is silently dropped; raise ``max_rounds`` if that matters.
+    ``emit="exits"`` returns only rows that leave the loop (fail ``feed_back``). If rows are
+    still looping after ``max_rounds``, an error is raised.
     """
     checkpoint_root(seed.sparkSession)
     current, outputs = seed, []
@@ -37,8 +36,7 @@ def iterate_until(seed: DataFrame, step: Callable[[DataFrame], DataFrame], feed_
             break
         current = loop.drop("round")
     else:
-        if emit == "exits":
-            outputs.append(loop)
+        raise RuntimeError(f"rows are still in the loop after {max_rounds} rounds")
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)

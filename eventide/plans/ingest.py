@@ -2,14 +2,15 @@
 
 The ingest jobs are Structured Streaming queries over the landed feed files with an
 exactly-once file sink and a checkpoint, so rerunning or resuming a job after a stop
-adds no row twice. Redelivered copies are byte-for-byte equal, arrival time included, so
-deduplicating within an arrival-time watermark removes every copy with bounded state.
+adds no row twice. The keys taken in stay in the query's state, so a redelivered copy is told
+however late it comes, and no row is lost for coming late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions import geo
 from eventide.functions.text import float_text, iso_instant, nullable_text
@@ -18,8 +19,6 @@ from eventide.session import scratch_dir
 from eventide.sources.tables import COPY_KEYS, FARE_RECORD, SCHEMAS, read_table
 from eventide.streaming.files import run_available, sink_paths, stream_table
 
-COPY_HORIZON = "3 hours"
-
 
 def ride_rejection(df: DataFrame) -> Column:
     """Reason a ride event is unusable, or null when it is accepted."""
@@ -38,49 +37,50 @@ def fare_rejection(df: DataFrame) -> Column:
     return F.coalesce(*missing, pay)
 
 
-def _ingest(spark: SparkSession, feed: DataFrame, table: str, reason: Column, out_root: str,
-            prepare=lambda df: df) -> tuple[str, str]:
-    tagged = feed.withColumn("reason", reason)
-    keys = COPY_KEYS[table]
-    clean = (prepare(tagged.where(F.col("reason").isNull()).drop("reason"))
-             .withWatermark("ingest_time", COPY_HORIZON).dropDuplicatesWithinWatermark(keys))
-    bad = (tagged.where(F.col("reason").isNotNull())
-           .withWatermark("ingest_time", COPY_HORIZON).dropDuplicatesWithinWatermark([*keys, "reason"]))
-    clean_path, clean_ck = sink_paths(out_root, "clean")
-    bad_path, bad_ck = sink_paths(out_root, "quarantine")
-    run_available(clean.writeStream.format("parquet").option("path", clean_path)
-                  .option("checkpointLocation", clean_ck), f"{table}_clean")
-    run_available(bad.writeStream.format("parquet").option("path", bad_path)
-                  .option("checkpointLocation", bad_ck), f"{table}_quarantine")
-    return clean_path, bad_path
-
-
-def ingest_rides(spark: SparkSession, source_dir: str, out_root: str) -> tuple[str, str]:
-    """Run (or resume) the ride feed ingest; returns the clean and quarantine folders."""
-    feed = stream_table(spark, source_dir, "taxi_rides")
-    return _ingest(spark, feed, "taxi_rides", ride_rejection(feed), out_root)
+def _ingest(feed: DataFrame, table: str, reason: Column, out_root: str) -> str:
+    """One pass over the feed: each distinct row goes to the partition of its verdict."""
+    rows, checkpoint = sink_paths(out_root, table)
+    judged = (feed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+              .dropDuplicates([*COPY_KEYS[table], "reason"]))
+    run_available(judged.writeStream.format("parquet").option("path", rows).partitionBy("accepted")
+                  .option("checkpointLocation", checkpoint), f"{table}_ingest")
+    return rows
 
 
-def _normalise_payment(df: DataFrame) -> DataFrame:
-    return df.withColumn("payment_type", payment_type_norm())
+def ingest_rides(spark: SparkSession, source_dir: str, out_root: str) -> str:
+    """Run (or resume) the ride feed ingest; returns the folder that :func:`ingested` reads."""
+    feed = stream_table(spark, source_dir, "taxi_rides")
+    return _ingest(feed, "taxi_rides", ride_rejection(feed), out_root)
 
 
-def ingest_fares(spark: SparkSession, source_dir: str, out_root: str) -> tuple[str, str]:
-    """Run (or resume) the fare feed ingest; payment types are trimmed and upper-cased."""
+def ingest_fares(spark: SparkSession, source_dir: str, out_root: str) -> str:
+    """Run (or resume) the fare feed ingest; returns the folder that :func:`ingested` reads."""
     feed = stream_table(spark, source_dir, "taxi_fares")
-    return _ingest(spark, feed, "taxi_fares", fare_rejection(feed), out_root, _normalise_payment)
+    return _ingest(feed, "taxi_fares", fare_rejection(feed), out_root)
+
+
+def ingested(spark: SparkSession, folder: str, table: str, accepted: bool = True) -> DataFrame:
+    """The clean rows of an ingest, or the quarantined ones with their ``reason``.
+
+    Payment types of clean fares are trimmed and upper-cased.
+    """
+    schema = T.StructType([*SCHEMAS[table], T.StructField("reason", T.StringType()),
+                           T.StructField("accepted", T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(folder).where(F.col("accepted") == accepted).drop("accepted")
+    if not accepted:
+        return rows
+    clean = rows.drop("reason")
+    return clean.withColumn("payment_type", payment_type_norm()) if "payment_type" in clean.columns else clean
 
 
 def ride_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ride event table written by one ingest run over the feed."""
-    clean, _ = ingest_rides(spark, data_dir, scratch_dir(spark, "ride_feed_ingest"))
-    return spark.read.schema(SCHEMAS["taxi_rides"]).parquet(clean)
+    return ingested(spark, ingest_rides(spark, data_dir, scratch_dir(spark, "ride_feed_ingest")), "taxi_rides")
 
 
 def fare_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean fare table, one row per ride, written by one ingest run over the feed."""
-    clean, _ = ingest_fares(spark, data_dir, scratch_dir(spark, "fare_feed_ingest"))
-    return spark.read.schema(SCHEMAS["taxi_fares"]).parquet(clean)
+    return ingested(spark, ingest_fares(spark, data_dir, scratch_dir(spark, "fare_feed_ingest")), "taxi_fares")
 
 
 def fare_line() -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.time import with_window
+from eventide.functions.values import tip_sum
 from eventide.operators.joins import broadcast_if_small
-from eventide.plans import rides, words
+from eventide.plans import lateness, rides, words
 from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
@@ -251,3 +253,44 @@ def ride_fare_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame
             buffered.tagged(f.where("ride_id IS NOT NULL"), "ride_id", "ingest_time", 1, 0, SCHEMAS["taxi_fares"].fieldNames()))
 
     return _run(spark, data_dir, "ride_fare_enrichment", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")], build)
+
+
+def _split_late_fares(spark: SparkSession, data_dir: str, name: str, delay_seconds: int, size: str, late) -> tuple[DataFrame, DataFrame]:
+    """Write on-time and late fares of the fare stream to sinks of their own and read both.
+
+    ``late`` judges a fare by the columns of :func:`eventide.plans.lateness.with_watermark_column`
+    and its window. Each batch also leaves its highest start time, from which the next one goes on.
+    """
+    root = scratch_dir(spark, name)
+    top_schema = "highest timestamp, batch long"
+
+    def write(batch, batch_id):
+        before = (spark.read.schema(top_schema).parquet(f"{root}/top").where(F.col("batch") < batch_id)
+                  .agg(F.max("highest")).first()[0])
+        batch.agg(F.max("start_time").alias("highest"), F.lit(batch_id).cast("long").alias("batch")).write.mode(
+            "overwrite").parquet(f"{root}/top/of={batch_id}")
+        rows = lateness.with_watermark_column(batch, "start_time", [F.col("ingest_time"), F.col("ride_id")], delay_seconds)
+        carried = F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+        rows = with_window(rows.withColumn("h", F.greatest("h", carried)), "start_time", size)
+        rows = rows.withColumn("late", F.coalesce(late, F.lit(False))).drop("seq", "h", "watermark")
+        rows.write.mode("overwrite").partitionBy("late").parquet(f"{root}/fares/batch={batch_id}")
+
+    spark.createDataFrame([], top_schema).write.parquet(f"{root}/top/of=-1")
+    feed = Feed(spark, data_dir, "taxi_fares", root, "ingest_time")
+    run_feeds([feed], lambda fares: fares.dropDuplicatesWithinWatermark(["ride_id"]),
+              lambda writer: writer.foreachBatch(write), f"{root}/checkpoint", name)
+    fares = spark.read.parquet(f"{root}/fares")
+    late_ones = F.col("late").cast("boolean")
+    return fares.where(~late_ones), fares.where(late_ones)
+
+
+def tips_with_late_fares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and minute, tips of fares ahead of the watermark; late fares go to their own sink."""
+    on_time, _ = _split_late_fares(spark, data_dir, "tips_with_late_fares", 0, "1 minute", F.col("start_time") < F.col("h"))
+    return on_time.groupBy("driver_id", "window_start", "window_end").agg(tip_sum().alias("tip_sum"))
+
+
+def late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares too late for their hourly window, from their own sink; the others go to the main one."""
+    _, late = _split_late_fares(spark, data_dir, "late_side_output", 300, "1 hour", F.col("window_end") <= F.col("h"))
+    return late.select("ride_id", "driver_id", "start_time", "ingest_time", "window_start")

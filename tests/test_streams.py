@@ -7,12 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eventide.plans import cards, fare_windows, rides, streams, two_streams, words
+from eventide.plans import cards, fare_windows, lateness, rides, streams, two_streams, words
 
 CASES = [
     (streams.top_driver_per_window, fare_windows.TOP_DRIVER_PER_WINDOW_SQL),
     (streams.tips_per_driver_window_stream, fare_windows.TIPS_PER_DRIVER_WINDOW_SQL),
     (streams.long_ride_alerts_stream, rides.LONG_RIDE_ALERTS_SQL),
+    (streams.tips_with_late_fares_stream, lateness.TIPS_WITH_LATE_FARES_SQL),
+    (streams.late_side_output_stream, lateness.LATE_SIDE_OUTPUT_SQL),
     (streams.resumable_stream, fare_windows.TIPS_PER_DRIVER_WINDOW_SQL),
     (streams.write_alerts, cards.FRAUD_DETECTION_SQL),
     (streams.keyed_process_stream, two_streams.KEYED_PROCESS_SQL),
