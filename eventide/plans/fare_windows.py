@@ -7,11 +7,13 @@ so Spark combines partial results before the shuffle; the hot driver is split by
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_time, with_window
 from eventide.functions.values import payment_type_norm, tip_sum
+from eventide.operators.windows import apply_to_windows
 from eventide.sources.tables import drop_copies, read_table
 
 
@@ -87,12 +89,22 @@ def window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum(F.col("total_fare").cast("double")).alias("total_fare")))
 
 
+def window_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares and their median tip per driver and hour, from a function over each window's rows."""
+    def median_tip(driver, start, end, rows):
+        return pd.DataFrame({"driver_id": [driver], "window_start": [start], "window_end": [end], "fares": [len(rows)],
+                             "median_tip": [rows["tip"].astype("float64").median()]})
+
+    return apply_to_windows(fares(spark, data_dir), "driver_id", "start_time", "1 hour", median_tip,
+                            "driver_id long, window_start timestamp, window_end timestamp, fares long, median_tip double")
+
+
 def window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver-hour window, one summary row per payment type present.
 
     The per-window function (count and tip sum by normalised payment type, null as
     UNKNOWN) is expressible as a grouped aggregate, so no rows are buffered per window.
-    Opaque functions use :func:`eventide.operators.windows.window_process`.
+    Opaque functions use :func:`eventide.operators.windows.apply_to_windows`.
     """
     f = with_window(fares(spark, data_dir), "start_time", "1 hour").withColumn(
         "payment_type", F.coalesce(payment_type_norm(), F.lit("UNKNOWN")))
@@ -257,3 +269,11 @@ SELECT driver_id, window_start,
 FROM ({_HOURLY_TIPS})
 WINDOW w AS (PARTITION BY driver_id ORDER BY window_start)
 """
+
+WINDOW_USER_FUNCTION_SQL = """
+SELECT driver_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS fares,
+       median(CAST(tip AS DOUBLE)) AS median_tip
+FROM (SELECT *, to_timestamp((epoch_us(start_time) // 3600000000) * 3600) AS window_start
+      FROM (SELECT DISTINCT * FROM taxi_fares))
+GROUP BY driver_id, window_start
+"""

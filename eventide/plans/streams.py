@@ -150,10 +150,20 @@ def window_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "window_word_count", [("text_lines", "ingest_time")], build)
 
 
+def _long_rides(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    return _run(spark, data_dir, "long_ride_alerts", [("taxi_rides", "event_time")], stream_long_ride_alerts, _batches,
+                max_files)
+
+
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Long-ride alerts from the ride stream, with a timer at START + 120 minutes, delivered to a sink."""
-    return settled_alerts(_run(spark, data_dir, "long_ride_alerts", [("taxi_rides", "event_time")],
-                               stream_long_ride_alerts, _batches, max_files))
+    """Rides of more than 30 minutes or without an END, from alerts that a stream delivers to a sink."""
+    return settled_alerts(_long_rides(spark, data_dir, max_files))
+
+
+def timed_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alerts with the time at which each is raised, and whether an END or a timer raised it."""
+    return _long_rides(spark, data_dir).where("raised_by <> 'ended'").select(
+        "ride_id", "driver_id", "start_time", "alert_time", "raised_by")
 
 
 def _deliver(spark: SparkSession, data_dir: str, name: str, transform) -> DataFrame:
