@@ -25,7 +25,7 @@ from eventide.llm.tables import stored
 from eventide.llm.textbytes import Hasher, Piece, gram_starts, grams, mix, pack, pieces, unpack
 
 SIZE, PERCENT = 4, 85
-COMMON_BITS = 22
+COMMON_BITS = 24
 
 
 def gram_sets(piece: Piece, hasher: Hasher, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +73,7 @@ def common_grams(documents: DataFrame, size: int) -> np.ndarray:
 
     schema = "block long, counts binary"
     found = documents.select("text").mapInArrow(run, schema).repartition(16, "block").mapInArrow(total, schema).collect()
-    counts = np.ones((blocks, (1 << COMMON_BITS) // blocks))
+    counts = np.ones((blocks, (1 << COMMON_BITS) // blocks), dtype=np.float32)
     for row in found:
         counts[row["block"]] = np.maximum(unpack(row["counts"], np.int64), 1)
     return np.maximum(0, 4 * np.log2(counts.ravel() / counts.mean())).astype(np.uint8)
@@ -209,10 +209,15 @@ def near_duplicates(documents: DataFrame, size: int = SIZE, percent: int = PERCE
     mixed = places.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = places.join(mixed.select("gram"), "gram", "left_semi")
     left, right = (open_.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "component")]) for side in "ab")
+    # Documents of different groups meet in all n-grams that both look up, so the rows of a pair
+    # are counted to bound its overlap as in ``promising``.
+    looked_up = lambda n: n - F.ceil(n * percent / 100) + 1
+    rest = F.greatest(*(F.col(f"{s}_size") - looked_up(F.col(f"{s}_size")) for s in "ab"))
     more = (left.join(right, "gram").where((F.col("a_component") < F.col("b_component")) & in_size("a_size", "b_size"))
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = more.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    found = stored(similar(stored(promising(more, single, percent)), documents, size, percent))
+            .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_size", "b_size").agg(F.count("*").alias("shared"))
+            .where((100 + percent) * (F.col("shared") + rest) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+    more = stored(more.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti"))
+    found = stored(similar(more, documents, size, percent))
     if found.limit(1).count():
         labels = components(links.union(found))
     of_set = single.select("same", "doc").join(labels, F.col("doc") == F.col("node"), "left").select(
