@@ -265,7 +265,8 @@ def ride_fare_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return _run(spark, data_dir, "ride_fare_enrichment", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")], build)
 
 
-def _split_late_fares(spark: SparkSession, data_dir: str, name: str, delay_seconds: int, size: str, late) -> tuple[DataFrame, DataFrame]:
+def _split_late_fares(spark: SparkSession, data_dir: str, name: str, delay_seconds: int, size: str,
+                      late) -> tuple[DataFrame, DataFrame]:
     """Write on-time and late fares of the fare stream to sinks of their own and read both.
 
     ``late`` judges a fare by the columns of :func:`eventide.plans.lateness.with_watermark_column`
