@@ -27,9 +27,22 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: A name, an operator and what is assigned: a quoted literal, or a bare word that may be a name.
-BINDING = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|=(?!=)|:(?!//))[ \t]*+"""
-                     r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]++))""", re.A)
+NAME = r"[A-Za-z_][\w.-]*+"
+#: Brackets nested up to four deep; a single colon ends them, so that a line is read only once.
+GROUP = r"[\[<(](?:[^\n:\[\]<>()]|::)*+[\]>)]"
+for _ in range(3):
+    GROUP = rf"[\[<(](?:[^\n:\[\]<>()]|::|{GROUP})*+[\]>)]"
+TYPE = rf"(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+(?:{NAME}(?:::{NAME})*+(?:{GROUP})*+|(?:{GROUP})++)[?!*]?+"
+#: An equals sign behind a type or a name. One without space before it may belong to an unquoted value.
+EQUALS = r"""(?:[ \t]++=(?![=>])|=(?=[ \t]*+[bru]{0,2}["']))"""
+TARGET = rf"{NAME}(?:\[[^\]\n=:]*+\])*+"
+#: A name with an optional type, an operator, further names in a chain of assignments, and what is
+#: assigned: a quoted literal, or a bare word that may be a name. Go has the type behind the name.
+BINDING = re.compile(rf"""(?<![\w.$-])(?:(?:var|const)[ \t]++(?P<first>{NAME})[ \t]++)?(?P<name>{NAME})["'\]]{{0,2}}[?!]?+[ \t]*+"""
+                     rf"""(?::[ \t]*+(?P<type>{TYPE})(?:[ \t]*+[|&][ \t]*+{TYPE})*+{EQUALS}|:=|=>|=(?!=)|:(?!//))[ \t]*+"""
+                     rf"""(?P<chain>(?:{TARGET}[ \t]++=(?![=>])[ \t]*+)*(?:(?:{TARGET}=)++(?=[ \t]*+[bru]{{0,2}}["']))?)[ \t]*+"""
+                     r"""(?:[bru]{1,2}(?=["']))?+(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]++))""", re.A)
+NAMES = re.compile(NAME, re.A)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: Weights of the words that a sensitive name is made of; a literal needs 2 in all.
 SENSITIVE = {"password": 2, "passwd": 2, "passphrase": 2, "pwd": 2, "secret": 2, "token": 2, "credential": 2,
@@ -43,20 +56,34 @@ def sensitivity(name: str) -> int:
     return sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PARTS.findall(name))
 
 
+def holds_phrases(name: str) -> bool:
+    """Whether one word of the name alone says that it holds a secret, which may then have spaces."""
+    return any(SENSITIVE.get(part.lower(), 0) >= 2 for part in NAME_PARTS.findall(name))
+
+
+def is_secret(name: str, value: str) -> bool:
+    return (len(value) >= 8 and sensitivity(name) >= 2 and (" " not in value or holds_phrases(name))
+            and not HARMLESS.match(value))
+
+
 def bound_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly or through other names."""
     values: dict[str, tuple[int, int]] = {}
     found = set()
     for m in BINDING.finditer(text):
-        k = next(k for k in (2, 3, 4) if m[k] is not None)
-        span, value = m.span(k), m[k]
-        if k == 4 and value in values:
-            span = values[value]
-            value = text[slice(*span)]
-        values[m[1]] = span
-        if len(value) >= 8 and sensitivity(m[1]) >= 2 and " " not in value and not HARMLESS.match(value):
-            if k != 4 or span != m.span(4) or any(c.isdigit() for c in value):
-                found.add(span)
+        k = m.lastgroup
+        span, known = m.span(k), k != "bare"
+        if k == "bare" and m[k] in values:
+            span, known = values[m[k]], True
+        value = text[slice(*span)]
+        for name in (m["first"], m["name"], *NAMES.findall(m["chain"])):
+            if name:
+                values[name] = span
+                if is_secret(name, value) and (known or any(c.isdigit() for c in value)):
+                    found.add(span)
+        # What stands where a type may stand can also be an unquoted value.
+        if m["type"] and is_secret(m["name"], m["type"]) and any(c.isdigit() for c in m["type"]):
+            found.add(m.span("type"))
     return sorted(found)
 
 

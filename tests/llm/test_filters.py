@@ -22,6 +22,36 @@ def test_constants_reach_sensitive_names():
     assert masked(text) == text.replace("correct-horse-9", "[MASKED]")
 
 
+@pytest.mark.parametrize("text,secret", [
+    # Made-up credentials.
+    *[(text, "zq-Horse-Battery") for text in (
+        'api_key: str = "%s"',
+        "const apiKey: string = '%s';",
+        "apiKey?: string | null='%s'",
+        'api_key:str="%s"',
+        'db_pwd: Optional[dict[str, str]] = "%s"',
+        'let api_key: &\'static str = "%s";',
+        'var apiKey string = "%s"',
+        'const string apiKey = "%s";',
+        'db_pwd = backup = "%s"',
+        'db_pwd=backup=other="%s"',
+        'backup = db_pwd = "%s"',
+        'db_pwd = cfg["x"] = "%s"')],
+    ('passphrase = "%s"', "correct horse battery"),
+    ("x: str = '%s'\ndb_pwd = x", "correct horse battery"),
+    ("db_pwd: %s user = 'somebody-else'", "zqhorse12"),
+    ("db_pwd=%s", "zq1horse=battery"),
+])
+def test_literals_behind_types_and_chains(text, secret):
+    assert masked(text % secret) == text % "[MASKED]"
+
+
+def test_what_is_no_secret_stays():
+    # Made-up code.
+    for text in ("colour: str = 'turquoise-blue'\npassword: str", "api_key = 'see the manual page'", "pwd = first == 'turquoise-blue'"):
+        assert masked(text) == text
+
+
 def test_secret_scan_of_odd_rows(documents):
     docs = documents((1, None), (2, ""), (None, "secret: abcdefgh1"), (3, "plain = words here")).withColumn("spans", F.lit(1))
     assert [r["n_assign"] for r in scan(docs).orderBy("doc_id").collect()] == [1, 0, 0, 0]
