@@ -60,10 +60,11 @@ def tips_per_driver_window_stream(spark: SparkSession, data_dir: str, max_files:
 def resumable_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver and minute, tip sums from a named, checkpointed query stopped and resumed.
 
-    Files are taken one at a time, so that a stop can fall between any two of them.
+    All stored files form one batch, since part files may lie in any order and the watermark moves
+    only between batches. The stop leaves the last windows open in the checkpoint.
     """
     return _run(spark, data_dir, "resumable_stream", [("taxi_fares", "start_time")],
-                lambda fares: flatten_window(stream_tips_per_driver(fares)), max_files=1)
+                lambda fares: flatten_window(stream_tips_per_driver(fares)))
 
 
 def replay_events(spark: SparkSession, data_dir: str, duration: str = "1 day", slices: int = 8) -> DataFrame:

@@ -68,3 +68,11 @@ def dense_parts(spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("job,sql", [pytest.param(j, s, id=j.__name__) for j, s in DENSE])
 def test_no_row_is_lost_between_batches(spark, dense_parts, job, sql):
     assert_same(job(spark, dense_parts, max_files=1), dense_parts, sql)
+
+
+def test_part_files_may_lie_in_any_order(spark, data_root, tmp_path):
+    fares = spark.read.parquet(os.path.join(data_root, "sf0.001", "taxi_fares.parquet"))
+    rows = fares.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_time"))).cache()
+    for part in (3, 2, 1):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/taxi_fares.parquet")
+    assert_same(streams.resumable_stream(spark, str(tmp_path)), str(tmp_path), fare_windows.TIPS_PER_DRIVER_WINDOW_SQL)
