@@ -6,6 +6,11 @@ strings of one anchor. Consecutive strings of a document with the same anchor fo
 Segments whose anchor occurs nowhere else are done. Of the others each distinct one is taken
 once; their suffixes are sorted, and neighbours in that order with a common prefix of
 ``LENGTH`` bytes are repeats. All copies of a segment then share its result.
+
+An anchor may lie in very many different segments, as where a common passage meets other text.
+Strings of such an anchor are parted by how far they start before it, and by the bytes that all
+strings of that range have; equal strings agree in both. What is still too large after that is
+parted into single strings.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from eventide.llm.textbytes import Hasher, Piece, mix, pieces
 LENGTH = 400
 ANCHOR = 128
 PART_BYTES = 2_000_000
+#: Starts in a range when the strings of a large anchor are parted, and parted again.
+RANGES = (16, 1)
 
 
 def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -39,10 +46,12 @@ def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[size - 1:size - 1 + n])
 
 
-def segments(piece: Piece, hasher: Hasher, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Document, first start, number of starts, anchor hash, digest and whether it may repeat itself.
+def segments(piece: Piece, hasher: Hasher, length: int, anchor: int, large: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Document, first start, number of starts, key, digest and whether it may repeat itself.
 
-    A segment's text reaches from its first start to ``length`` bytes after its last one.
+    A segment's text reaches from its first start to ``length`` bytes after its last one. Its key
+    is the hash of its anchor. ``large`` holds keys to part, for each step of :data:`RANGES`; if
+    there are any, only segments that the last step made are returned.
     """
     n = piece.data.size
     if n < length:
@@ -58,21 +67,27 @@ def segments(piece: Piece, hasher: Hasher, length: int, anchor: int) -> tuple[np
     start = np.arange(doc.size) - first[doc] + piece.edges[doc]
     place = place[start]
     key = keys[place]
-    opens = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))) if doc.size else doc
+    for size, parted in zip(RANGES, large):
+        held = np.flatnonzero(np.isin(key, parted))
+        doc, start, place = doc[held], start[held], place[held]
+        shared = place - (place - start) // size * size
+        key = hasher.spans(running, shared, shared + length - size + 1)
+    new = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (len(large) == len(RANGES))
+    opens = np.flatnonzero(np.append(True, new)) if doc.size else doc
     count = np.diff(np.append(opens, doc.size))
     own = place[opens] != place[opens + count - 1]
     lo = start[opens]
     return doc[opens], lo - piece.edges[doc[opens]], count, key[opens], hasher.spans(running, lo, lo + count + length - 1), own
 
 
-def all_segments(documents: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``row, start, count, key, digest, own`` for the segments of all texts of at least ``length`` bytes."""
+def all_segments(documents: DataFrame, length: int, anchor: int, large: list[np.ndarray]) -> DataFrame:
+    """``row, start, count, key, digest, own`` for the :func:`segments` of all texts of at least ``length`` bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
             rows = batch["row"].to_numpy()
             for piece in pieces(batch["text"]):
-                doc, start, count, key, digest, own = segments(piece, hasher, length, anchor)
+                doc, start, count, key, digest, own = segments(piece, hasher, length, anchor, large)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (rows[piece.lo:piece.hi][doc], start.astype(np.int32), count.astype(np.int32),
                                            key.view(np.int64), digest.view(np.int64), own)],
@@ -101,7 +116,7 @@ def cut_texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame
 
 
 def repeated_starts(length: int):
-    """A function that finds, among segments of whole anchors, the strings that occur twice.
+    """A function that finds, among all segments of some keys, the strings that occur twice.
 
     It returns ``key, digest, ranges``: the first and last start of each repeated stretch of a segment.
     """
@@ -135,17 +150,36 @@ def repeated_starts(length: int):
     return run
 
 
+def shared_segments(found: DataFrame) -> DataFrame:
+    """Each distinct segment once, ``key, digest, copies, row, start, count``, where its key may hold repeats."""
+    distinct = found.groupBy("key", "digest").agg(
+        F.count("*").alias("copies"), F.max("own").alias("own"), F.min(F.struct("row", "start", "count")).alias("at"))
+    shared = distinct.groupBy("key").agg(F.sum("copies").alias("all"), F.max("own").alias("any")).where("all > 1 or any")
+    return distinct.join(shared, "key").select("key", "digest", "copies", "at.*")
+
+
 def repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """``row, spans``: byte ranges (start, end, end exclusive) of repeated passages per document.
 
     ``documents`` has a ``text`` and a ``row`` that only equal texts share. Documents without repeats are left out;
     spans may touch and overlap. Segments are stored in a table, so texts are hashed once.
     """
-    found = stored(all_segments(documents, length, anchor))
-    distinct = found.groupBy("key", "digest").agg(
-        F.count("*").alias("copies"), F.max("own").alias("own"), F.min(F.struct("row", "start", "count")).alias("at"))
-    shared = distinct.groupBy("key").agg(F.sum("copies").alias("all"), F.max("own").alias("any")).where("all > 1 or any")
-    wanted = stored(distinct.join(shared, "key").select("key", "digest", "copies", "at.*"))
+    found, wanted, large = None, None, []
+    while True:
+        segments_now = stored(all_segments(documents, length, anchor, large))
+        wanted_now = stored(shared_segments(segments_now))
+        keys = []
+        if len(large) < len(RANGES):
+            held = wanted_now.groupBy("key").agg(F.sum(F.col("count") + length).alias("bytes"), F.count("*").alias("n"))
+            keys = [r["key"] for r in held.where((F.col("bytes") > PART_BYTES) & (F.col("n") > 1)).select("key").collect()]
+        if keys:
+            parted = F.broadcast(documents.sparkSession.createDataFrame([(k,) for k in keys], "key long"))
+            segments_now, wanted_now = (t.join(parted, "key", "left_anti").select(t.columns) for t in (segments_now, wanted_now))
+        found = segments_now if found is None else found.unionByName(segments_now)
+        wanted = wanted_now if wanted is None else wanted.unionByName(wanted_now)
+        if not keys:
+            break
+        large = [*large, np.array(keys, np.int64).view(np.uint64)]
     size = wanted.agg(F.coalesce(F.sum(F.col("count") + length), F.lit(0))).first()[0]
     parts = 1 + size // PART_BYTES
     ranges = (cut_texts(documents, wanted, length).groupBy(F.pmod("key", F.lit(parts)).alias("part"))

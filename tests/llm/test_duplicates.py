@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import ngram_join, repeated_passages
@@ -32,7 +33,9 @@ def test_suffixes_come_in_order():
         assert sorted(order) == list(np.flatnonzero(wanted)) and found == sorted(found)
 
 
-def test_repeated_passages_equal_brute_force(documents):
+@pytest.mark.parametrize("part_bytes", [repeated_passages.PART_BYTES, 300])
+def test_repeated_passages_equal_brute_force(documents, monkeypatch, part_bytes):
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", part_bytes)
     shared, junk = prose(1, 60), "ha " * 200
     rows = [(1, prose(2, 150) + shared + prose(3, 100)), (2, shared + prose(4, 90)), (3, prose(5, 200)), (4, prose(5, 200)),
             (5, junk), (6, ""), (7, None), (8, "é" * 300), (9, prose(6, 40) + shared), (9, prose(6, 40) + shared), (None, "x" * 90)]
@@ -61,6 +64,21 @@ def test_repeated_passages_equal_brute_force(documents):
     assert sorted(got) == sorted(want)
 
 
+def test_common_passage_between_different_texts_is_parted(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 5000)
+    sizes, cut = [], repeated_passages.cut_texts
+
+    def watched(texts, wanted, length):
+        sizes.append(wanted.groupBy("key").count().agg(F.max("count")).first()[0])
+        return cut(texts, wanted, length)
+
+    monkeypatch.setattr(repeated_passages, "cut_texts", watched)
+    shared = prose(1, 60)
+    docs = documents(*((k, prose(2 * k + 10, 30) + shared + prose(2 * k + 11, 30)) for k in range(120)))
+    spans = repeated_passages.repeats(docs.withColumn("row", F.col("doc_id")), 100, anchor=40).collect()
+    assert len(spans) == 120 and sizes[0] < 50
+
+
 def test_no_documents(documents):
     assert repeated_passages.without_repeats(documents()).count() == 0
     assert ngram_join.near_duplicates(documents()).count() == 0
