@@ -9,6 +9,8 @@ The corpus is stored once as blocks of some million words coded by a dictionary
 a file each. The count tables are partitioned by hash. A block asks each part of a table for
 the n-grams it holds, each once however often it occurs, and gets their counts back. So a very
 common word or pair costs no more than one entry a block, and no table must fit in one task.
+Pairs lie with their history, but those of a common history are spread over several parts by
+their second word, and what the parts know of that history is summed.
 
 Block files lie in a folder that all executors reach, named by a URI that pyarrow can open.
 """
@@ -31,6 +33,8 @@ from eventide.session import checkpoint_root
 
 BLOCK_TOKENS = 1 << 21
 PART_TOKENS = 4_000_000
+#: A history that occurs more often than this is spread over several parts.
+SPREAD_TOKENS = 500_000
 DISCOUNTED = 5
 END = np.uint64(0)
 
@@ -95,10 +99,14 @@ def token_learn(block: dict) -> np.ndarray:
     return np.repeat(block["learn"] > 0, np.diff(block["edges"]))
 
 
+def part_cuts_at(parts: int) -> np.ndarray:
+    """The least hash of each table part but the first."""
+    return (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
+
+
 def part_cuts(words: np.ndarray, parts: int) -> np.ndarray:
     """Borders of the table parts among sorted hashes."""
-    borders = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
-    return np.concatenate([[0], np.searchsorted(words, borders), [words.size]]).astype(np.int64)
+    return np.concatenate([[0], np.searchsorted(words, part_cuts_at(parts)), [words.size]]).astype(np.int64)
 
 
 def spectrum(counts: np.ndarray) -> np.ndarray:
@@ -106,8 +114,8 @@ def spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[(counts > 0) & (counts <= DISCOUNTED + 1)].astype(np.int64), minlength=DISCOUNTED + 2)[1:]
 
 
-WORD_ASKS = "part long, block long, words binary, counts binary"
-WORD_ANSWERS = "part long, block long, counts binary, spectrum binary, types long"
+WORD_ASKS = "part long, block long, words binary, counts binary, uses binary"
+WORD_ANSWERS = "part long, block long, counts binary, spreads binary, spectrum binary, types long"
 
 
 def word_asks(blocks: DataFrame, folder: str, parts: int) -> DataFrame:
@@ -116,24 +124,30 @@ def word_asks(blocks: DataFrame, folder: str, parts: int) -> DataFrame:
             for row in batch.to_pylist():
                 block = load(folder, row["block"])
                 counts = np.bincount(block["codes"][token_learn(block)], minlength=block["words"].size).astype(np.uint32)
+                uses = np.bincount(block["codes"], minlength=block["words"].size).astype(np.uint32)
                 cuts = part_cuts(block["words"], parts)
                 yield from table(WORD_ASKS, [
-                    (part, row["block"], pack(block["words"][lo:hi]), pack(counts[lo:hi]))
+                    (part, row["block"], pack(block["words"][lo:hi]), pack(counts[lo:hi]), pack(uses[lo:hi]))
                     for part, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]).to_batches()
 
     return blocks.mapInArrow(run, WORD_ASKS)
 
 
-def word_answers(asks: pa.Table) -> pa.Table:
-    """The counts of one part of the word table, for each block in the order in which it asked."""
+def word_answers(asks: pa.Table, spread_tokens: int) -> pa.Table:
+    """The counts of one part of the word table, for each block in the order in which it asked.
+
+    ``spreads`` says over how many places the pairs of a word as history are spread.
+    """
     rows = asks.to_pylist()
     asked = [unpack(r["words"], np.uint64) for r in rows]
     words, own = np.concatenate(asked), np.concatenate([unpack(r["counts"], np.uint32) for r in rows])
     _, at = np.unique(words, return_inverse=True)
     counts = np.bincount(at, own)
+    uses = np.bincount(at, np.concatenate([unpack(r["uses"], np.uint32) for r in rows]))
+    spreads = (1 + uses // spread_tokens)[at].astype(np.uint32)
     seen, answers = counts[at].astype(np.uint32), np.cumsum([0, *map(len, asked)])
     extra = [(spectrum(counts).tobytes(), int((counts > 0).sum()))] + [(None, 0)] * (len(rows) - 1)
-    return table(WORD_ANSWERS, [(r["part"], r["block"], pack(seen[lo:hi]), *x)
+    return table(WORD_ANSWERS, [(r["part"], r["block"], pack(seen[lo:hi]), pack(spreads[lo:hi]), *x)
                                 for r, lo, hi, x in zip(rows, answers, answers[1:], extra)])
 
 
@@ -172,8 +186,8 @@ class WordModel:
         return np.log10((counts + 1.0) / (self.total + self.types + 1))
 
 
-PAIR_ASKS = "part long, block long, firsts binary, runs binary, seconds binary, shares binary, counts binary"
-PAIR_ANSWERS = "part long, block long, counts binary, histories binary, spectrum binary"
+PAIR_ASKS = "part long, block long, firsts binary, spreads binary, runs binary, seconds binary, shares binary, counts binary"
+PAIR_ANSWERS = "part long, block long, counts binary, histories binary, spectrum binary, spread binary, spread_facts binary"
 
 
 def pairs_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -187,6 +201,19 @@ def pairs_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(before.astype(np.uint64) << np.uint64(32) | block["codes"], return_inverse=True)
 
 
+def placed(block: dict, pairs: np.ndarray, spreads: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """The order of pairs by part and history, the parts' borders in it, and where a history begins there."""
+    first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    keys, wide = block["words"][first], np.flatnonzero(spreads[first] > 1)
+    rank = mix(block["words"][second[wide]]) % spreads[first[wide]].astype(np.uint64)
+    keys[wide] = mix(keys[wide] + rank * np.uint64(0x9E3779B97F4A7C15))
+    part = np.searchsorted(part_cuts_at(parts), keys, "right")
+    order = np.argsort(part, kind="stable")
+    part, first = part[order], first[order]
+    begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (first[1:] != first[:-1])))
+    return order, np.searchsorted(part, np.arange(parts + 1)), begins
+
+
 def answers_of(row: dict, field: str, name: str, kind: type) -> np.ndarray:
     return np.concatenate([unpack(a[name], kind) for a in sorted(row[field], key=lambda a: a["part"])])
 
@@ -199,12 +226,15 @@ def pair_asks(blocks: DataFrame, folder: str, words: WordModel, parts: int) -> D
                 share = words(answers_of(row, "of_words", "counts", np.uint32)).astype(np.float32)
                 pairs, at = pairs_of(block)
                 counts = np.bincount(at[token_learn(block)], minlength=pairs.size).astype(np.uint32)
-                first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                for part, (lo, hi) in enumerate(zip(*(lambda c: (c, c[1:]))(part_cuts(block["words"][first], parts)))):
+                spreads = answers_of(row, "of_words", "spreads", np.uint32)
+                order, cuts, _ = placed(block, pairs, spreads, parts)
+                first, second = (pairs[order] >> np.uint64(32)).astype(np.int64), (pairs[order] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                counts = counts[order]
+                for part, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
                     if hi > lo:
                         used, runs = np.unique(first[lo:hi], return_counts=True)
                         yield from table(PAIR_ASKS, [(part, row["block"], *map(pack, (
-                            block["words"][used], runs.astype(np.uint32), block["words"][second[lo:hi]],
+                            block["words"][used], spreads[used], runs.astype(np.uint32), block["words"][second[lo:hi]],
                             share[second[lo:hi]], counts[lo:hi])))]).to_batches()
 
     return blocks.mapInArrow(run, PAIR_ASKS)
@@ -214,7 +244,8 @@ def pair_answers(asks: pa.Table) -> pa.Table:
     """Pair counts of one part, and for each history what its backoff weight follows from.
 
     These are, per history, the pairs seen once to :data:`DISCOUNTED` times, the sum of larger
-    counts, and the summed single-word probability of all words seen after it.
+    counts, and the summed single-word probability of all words seen after it. Those of spread
+    histories hold for this part alone and are given once more by themselves, to be summed.
     """
     rows = asks.to_pylist()
     get = lambda name, kind: [unpack(r[name], kind) for r in rows]
@@ -232,9 +263,11 @@ def pair_answers(asks: pa.Table) -> pa.Table:
               np.bincount(history[seen], share[seen], histories.size)]
     facts = np.stack(facts, axis=1).astype(np.float32)
     back = counts[at].astype(np.uint32)
+    wide = np.unique(of[np.concatenate(get("spreads", np.uint32)) > 1])
+    extra = spectrum(counts).tobytes(), histories[wide].tobytes(), facts[wide].tobytes()
     return table(PAIR_ANSWERS, [
         (r["part"], r["block"], pack(back[asked[k]:asked[k + 1]]), pack(facts[of[used[k]:used[k + 1]]].ravel()),
-         spectrum(counts).tobytes() if k == 0 else None) for k, r in enumerate(rows)])
+         *(extra if k == 0 else (None, None, None))) for k, r in enumerate(rows)])
 
 
 def log_probabilities(counts: np.ndarray, facts: np.ndarray, alone: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -266,17 +299,23 @@ def scores(documents: DataFrame) -> DataFrame:
     blocks = stored(encoded(documents, files), "manifest")
     n, tokens, total = blocks.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "learnt"))).first()
     parts = 1 + tokens // PART_TOKENS
+    spread_tokens = SPREAD_TOKENS
+
+    def answer_words(asks: pa.Table) -> pa.Table:
+        return word_answers(asks, spread_tokens)
+
     asks = word_asks(blocks.repartition(max(1, min(n, 10_000))), files, parts)
-    of_words = stored(asks.groupBy("part").applyInArrow(word_answers, WORD_ANSWERS), "words")
+    of_words = stored(asks.groupBy("part").applyInArrow(answer_words, WORD_ANSWERS), "words")
     types = of_words.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
     words = WordModel(total, types, sum_spectra(of_words))
 
     gathered = lambda answers, name, *fields: answers.groupBy("block").agg(
         F.collect_list(F.struct("part", *fields)).alias(name))
-    with_words = gathered(of_words, "of_words", "counts")
+    with_words = gathered(of_words, "of_words", "counts", "spreads")
     asks = pair_asks(with_words.repartition(max(1, min(n, 10_000))), files, words, parts)
     of_pairs = stored(asks.groupBy("part").applyInArrow(pair_answers, PAIR_ANSWERS), "pairs")
     factors = discounts(sum_spectra(of_pairs))
+    spread, spread_facts = sum_facts(of_pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,10 +323,16 @@ def scores(documents: DataFrame) -> DataFrame:
                 block = load(files, row["block"])
                 counts = answers_of(row, "of_words", "counts", np.uint32)
                 pairs, at = pairs_of(block)
-                _, history = np.unique(pairs >> np.uint64(32), return_inverse=True)
-                facts = answers_of(row, "of_pairs", "histories", np.float32).reshape(-1, DISCOUNTED + 2)
+                first = (pairs >> np.uint64(32)).astype(np.int64)
+                order, _, begins = placed(block, pairs, answers_of(row, "of_words", "spreads", np.uint32), parts)
+                facts = np.zeros((block["words"].size, DISCOUNTED + 2), np.float32)
+                facts[first[order][begins]] = answers_of(row, "of_pairs", "histories", np.float32).reshape(-1, DISCOUNTED + 2)
+                _, here, there = np.intersect1d(block["words"], spread, assume_unique=True, return_indices=True)
+                facts[here] = spread_facts[there]
+                seen = np.empty(pairs.size, np.uint32)
+                seen[order] = answers_of(row, "of_pairs", "counts", np.uint32)
                 second = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                each = log_probabilities(answers_of(row, "of_pairs", "counts", np.uint32), facts[history],
+                each = log_probabilities(seen, facts[first],
                                          words(counts[second]), factors)
                 add = lambda x: np.add.reduceat(x, block["edges"][:-1])
                 n = np.diff(block["edges"])
@@ -306,6 +351,17 @@ def sum_spectra(answers: DataFrame) -> np.ndarray:
     return sum((np.frombuffer(r["spectrum"], np.int64) for r in rows), np.zeros(DISCOUNTED + 1, np.int64))
 
 
+def sum_facts(answers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Spread histories and their facts over all parts; a few entries a part reach the driver."""
+    rows = answers.where("spread is not null").select("spread", "spread_facts").collect()
+    words = np.frombuffer(b"".join(r["spread"] for r in rows), np.uint64)
+    facts = np.frombuffer(b"".join(r["spread_facts"] for r in rows), np.float32).reshape(-1, DISCOUNTED + 2)
+    words, at = np.unique(words, return_inverse=True)
+    total = np.zeros((words.size, DISCOUNTED + 2))
+    np.add.at(total, at, facts)
+    return words, total.astype(np.float32)
+
+
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bigram scores of every document, one fold of seven held out of the counts."""
     held_out = in_fold("doc_id", 7, 2)

@@ -91,6 +91,22 @@ def test_backoff_probabilities_sum_to_one(documents):
     assert math.isclose((10 ** each).sum(), 1)
 
 
+def test_followers_of_a_common_word_are_spread(documents, monkeypatch):
+    docs = documents(*((k, " ".join(f"the w{k * j % 977}" for j in range(1, 60))) for k in range(80))).withColumn(
+        "learn", F.col("doc_id") % 5 != 0)
+    whole = {r["doc_id"]: r["score"] for r in katz.scores(docs).collect()}
+    tables, add = [], katz.sum_spectra
+    monkeypatch.setattr(katz, "sum_spectra", lambda answers: tables.append(answers) or add(answers))
+    monkeypatch.setattr(katz, "PART_TOKENS", 1000)
+    monkeypatch.setattr(katz, "SPREAD_TOKENS", 100, raising=False)
+    parted = {r["doc_id"]: r["score"] for r in katz.scores(docs).collect()}
+    assert parted == pytest.approx(whole, rel=1e-5)
+    sizes = {}
+    for r in tables[1].collect():
+        sizes[r["part"]] = sizes.get(r["part"], 0) + katz.unpack(r["counts"], np.uint32).size
+    assert max(sizes.values()) < 0.4 * sum(sizes.values())
+
+
 def test_no_texts_to_score(documents):
     assert katz.scores(documents().withColumn("learn", F.lit(True))).count() == 0
 
