@@ -1,14 +1,14 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-gram sets.
 
-The join is a product of the sparse document by n-gram matrix with itself, taken in blocks and
-cut down by bounds that follow from set sizes. Two sets of similarity t share one of the first
-``n - ceil(t * n) + 1`` n-grams of each in any common order, so only these columns are looked
-at for pairs; the order puts n-grams that many documents share last. Sizes that lie too far
-apart rule a pair out. For the pairs that stay, overlaps are counted over all n-grams.
+Two sets of similarity t share one of the first ``n - ceil(t * n) + 1`` n-grams of each in any
+common order, so only these are looked up to find pairs; the order puts n-grams that many
+documents share last. Sizes that lie too far apart rule a pair out.
 
 Only connected groups are asked for, not all pairs. Documents with equal sets become one row.
-Those that meet in a column are first compared with one of them; after that only documents
-which still lie in different groups are compared with each other.
+Those that meet in an n-gram are first compared with one of them, and with their neighbour in
+size. After that only documents which still lie in different groups are paired; counting the
+n-grams in which they meet bounds their overlap. Pairs that can still be similar are decided by
+intersecting their whole sets.
 """
 
 from __future__ import annotations
