@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# State of streams lies on disk, not in the JVM heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 # Settings every job assumes: UTC wall clock and adaptive execution, which coalesces small
 # shuffle partitions, splits skewed join partitions and turns a sort-merge join into a
 # broadcast join only once the runtime size of the small side is known.
@@ -16,6 +23,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    **STATE_STORE,
 }
 
 
@@ -59,3 +67,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     Spark creates it with the first table written there.
     """
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship(code) -> None:
+    """Let a caller's function or object reach the workers although they have no copy of its module."""
+    module = sys.modules.get(getattr(code, "__module__", ""))
+    if module is not None and module.__name__ != "__main__":
+        cloudpickle.register_pickle_by_value(module)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import STATE_STORE
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming.files import run_available, stream_table
 
@@ -52,6 +53,8 @@ def run_feeds(feeds: list[Feed], build, sink_writer, checkpoint: str, name: str)
 
     ``build`` maps the feeds' streams to the result; ``sink_writer`` configures the writer.
     """
+    for setting, value in STATE_STORE.items():
+        feeds[0].spark.conf.set(setting, value)
     for last in (False, True):
         if last:
             for feed in feeds:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.streaming.ordered import in_event_order, utc
+from eventide.streaming.process import KeyedProcess, run_process
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,34 +67,37 @@ def stream_dedup_first(rides: DataFrame) -> DataFrame:
 KEYED_PROCESS_SCHEMA = "kind string, driver_id long, ride_id long, at timestamp, gap_seconds long"
 
 
-def stream_keyed_process(starts: DataFrame, idle_hours: int = 2) -> DataFrame:
-    """Per driver: each START's gap since the previous one, and an idle mark from a timer.
+class GapsAndIdleMarks(KeyedProcess):
+    """Per driver: each START's gap since the previous one, and a mark when none comes for some hours.
 
-    The timer is set to the last START plus ``idle_hours``; when it fires the idle mark is
-    emitted and only the last START stays in state (it is needed for the next gap).
-    ``starts`` has a watermark on ``event_time``.
+    Each START moves two timers. The first gives the idle mark; the second ends the state of a driver
+    who has stopped driving, whose next START then counts as a first one.
     """
-    idle = idle_hours * 3600 * US
 
-    def due(driver, carry, now):
-        last, ride, marked = carry
-        if marked:
-            return carry, [], None
-        if last + idle < now:
-            return (last, ride, True), [("idle", driver, ride, utc(last + idle), None)], None
-        return carry, [], last + idle
+    states = {"last": "at long, ride long"}
+
+    def __init__(self, idle_hours: int, forget_days: int):
+        self.idle, self.forget = idle_hours * 3600 * US, forget_days * 86_400 * US
+
+    def on_row(self, driver, row, values, timers):
+        last = values.get("last")
+        if row == last:  # a redelivered copy
+            return []
+        at, ride = values["last"] = row
+        timers["idle"], timers["forget"] = at + self.idle, at + self.forget
+        return [("start", driver, ride, utc(at), None if last is None else (at - last[0]) // US)]
+
+    def on_timer(self, driver, name, at, values, timers):
+        if name == "idle":
+            return [("idle", driver, values["last"][1], utc(at), None)]
+        values.clear()
+        return []
 
-    def step(driver, carry, row):
-        t, ride = row
-        if carry is None:
-            return (t, ride, False), [("start", driver, ride, utc(t), None)]
-        if carry[:2] == (t, ride):  # a redelivered copy
-            return carry, []
-        carry, marks, _ = due(driver, carry, t)
-        return (t, ride, False), [*marks, ("start", driver, ride, utc(t), (t - carry[0]) // US)]
 
-    return in_event_order(starts, "driver_id", "event_time", {"ride_id": "long"}, "last long, ride long, marked boolean",
-                          KEYED_PROCESS_SCHEMA, step, due)
+def stream_keyed_process(starts: DataFrame, idle_hours: int = 2, forget_days: int = 400) -> DataFrame:
+    """:class:`GapsAndIdleMarks` over a stream of STARTs with a watermark on ``event_time``."""
+    return run_process(starts, "driver_id", "event_time", {"ride_id": "long"}, GapsAndIdleMarks(idle_hours, forget_days),
+                       KEYED_PROCESS_SCHEMA)
 
 
 INACTIVITY_SCHEMA = "account_id long, count long, last_modified timestamp, emit_time timestamp"
