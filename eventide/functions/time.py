@@ -46,3 +46,24 @@ def month_start(ts) -> Column:
 
 def plus(ts, interval: str) -> Column:
     return col(ts) + F.expr(f"INTERVAL {interval}")
+
+
+def span(start: Column, end: Column) -> Column:
+    """One window, for :func:`with_windows`."""
+    return F.struct(start.alias("window_start"), end.alias("window_end"))
+
+
+def calendar_window(ts, unit: str) -> Column:
+    """The calendar ``week``, ``month``, ``quarter`` or ``year`` that holds a time."""
+    start = F.date_trunc(unit, col(ts))
+    length = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}[unit]
+    return span(start, start + F.expr(f"INTERVAL {length}"))
+
+
+def with_windows(df: DataFrame, *windows: Column) -> DataFrame:
+    """One row for each window that a row is assigned to.
+
+    ``windows`` are :func:`span` expressions over the row's columns. They may differ in length and
+    overlap; one that is null does not hold the row, and a row in no window is dropped.
+    """
+    return df.withColumn("_w", F.explode(F.array_compact(F.array(*windows)))).select(*df.columns, "_w.*")

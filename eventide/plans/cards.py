@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import micros, plus, with_window
 from eventide.functions.values import money_sum
+from eventide.operators.groups import Accumulator, accumulate, running_fold
 from eventide.operators.scan import Agg, running, sessionize, time_chunk
 from eventide.sources.tables import drop_copies, read_table
 
@@ -48,6 +49,34 @@ def window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("total") / F.col("n").cast("double")).alias("avg_amount"))
 
 
+#: Counts amounts and sums them in cents; the result is their number and mean.
+MEAN = Accumulator(create=lambda: (0, 0), add=lambda state, row: (state[0] + 1, state[1] + round(100 * row[0])),
+                   merge=lambda a, b: (a[0] + b[0], a[1] + b[1]), result=lambda state: (state[0], state[1] / 100 / state[0]))
+
+
+def window_user_aggregate(spark: SparkSession, data_dir: str, by: Accumulator = MEAN,
+                          result: str = "n long, avg_amount double") -> DataFrame:
+    """Per account and UTC day, the amounts put through an accumulator that the caller supplies."""
+    t = with_window(transactions(spark, data_dir, True), "ts", "1 day")
+    return accumulate(t, ["account_id", "window_start", "window_end"], ["amount"], by, result)
+
+
+def added(total: tuple, new: tuple) -> tuple:
+    """Two running records of one account as one: counts and amounts added, the rest from the later."""
+    return total[0] + new[0], total[1] + new[1], *new[2:]
+
+
+def rolling_user_reduce(spark: SparkSession, data_dir: str, fold=added) -> DataFrame:
+    """Per transaction, the account's records so far folded by a function that the caller supplies.
+
+    A record is ``n, amount_total, ts, txn_id``.
+    """
+    t = transactions(spark, data_dir, True).select("account_id", F.lit(1).cast("long").alias("n"),
+                                                   F.col("amount").cast("decimal(18,2)").alias("amount_total"), "ts", "txn_id")
+    r = running_fold(t, ["account_id"], ["ts", "txn_id"], time_chunk("ts", HOURLY), ["n", "amount_total", "ts", "txn_id"], fold)
+    return r.select("txn_id", "account_id", "n", F.col("amount_total").cast("double").alias("amount_total"), "ts")
+
+
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fold per account: amounts added, time and id taken from the latest row."""
     t = transactions(spark, data_dir, True).withColumn("dec", F.col("amount").cast("decimal(18,2)"))
@@ -170,14 +199,14 @@ FROM (SELECT *, {_HOUR} AS window_start FROM {_TXNS_AMOUNT})
 GROUP BY account_id, window_start
 """
 
-WINDOW_AGGREGATE_SQL = f"""
+WINDOW_AGGREGATE_SQL = WINDOW_USER_AGGREGATE_SQL = f"""
 SELECT account_id, window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS n,
        {_DEC_SUM} / CAST(count(*) AS DOUBLE) AS avg_amount
 FROM (SELECT *, to_timestamp((epoch_us(ts) // 86400000000) * 86400) AS window_start FROM {_TXNS_AMOUNT})
 GROUP BY account_id, window_start
 """
 
-ROLLING_REDUCE_SQL = f"""
+ROLLING_REDUCE_SQL = ROLLING_USER_REDUCE_SQL = f"""
 SELECT txn_id, account_id, row_number() OVER w AS n,
        CAST(sum(CAST(amount AS DECIMAL(18,2))) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
          AS amount_total, ts

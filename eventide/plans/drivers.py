@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.time import calendar_window, with_windows
 from eventide.operators import distribution
 from eventide.sources.tables import SCHEMAS, read_table
 
 
-def custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status changes per driver in calendar-month buckets, a window of uneven length."""
-    c = read_table(spark, data_dir, "driver_status_changes")
-    start = F.date_trunc("month", F.col("changed_at"))
-    c = c.withColumns({"window_start": start,
-                       "window_end": F.date_trunc("month", start + F.expr("INTERVAL 32 DAYS"))})
-    return c.groupBy("driver_id", "window_start", "window_end").agg(
+def changes_per_window(changes: DataFrame, *windows: Column) -> DataFrame:
+    """Status changes of each driver, and those to off duty, in windows of the caller's choice."""
+    return with_windows(changes, *windows).groupBy("driver_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(F.when(F.upper(F.trim("status")) == "OFF_DUTY", F.lit(1))).alias("off_duty"))
 
 
+def custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes per driver in calendar-month buckets, a window of uneven length."""
+    return changes_per_window(read_table(spark, data_dir, "driver_status_changes"), calendar_window("changed_at", "month"))
+
+
 def replicate_rows(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """Each driver row copied to each of four partitions."""
     return distribution.replicate(read_table(spark, data_dir, "drivers"), partitions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import with_window
-from eventide.functions.values import tip_sum
+from eventide.functions.values import money_sum, tip_sum
 from eventide.operators.joins import broadcast_if_small
 from eventide.plans import lateness, rides, words
 from eventide.session import scratch_dir
@@ -22,7 +22,8 @@ from eventide.streaming import buffered
 from eventide.streaming.feeds import Feed, run_feeds
 from eventide.streaming.files import run_available, stream_table
 from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_dedup_first, stream_inactivity_count,
-                                      stream_keyed_process, stream_long_ride_alerts, stream_ride_facts)
+                                      stream_keyed_process, stream_ride_facts)
+from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
 from eventide.streaming.stateful import stream_fraud_alerts
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
@@ -116,6 +117,26 @@ def inactivity_count_stream(spark: SparkSession, data_dir: str, max_files: int |
                 max_files=max_files)
 
 
+def interval_join_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """START events and same-driver fares from two minutes before to one minute after, paired as both feeds arrive."""
+    def build(r, f):
+        starts = r.where("is_start").dropDuplicatesWithinWatermark(["ride_id"]).select("driver_id", "ride_id", "event_time")
+        paid = f.dropDuplicatesWithinWatermark(["ride_id"]).select("driver_id", F.col("ride_id").alias("fare_ride_id"), "start_time")
+        pairs = stream_interval_join(starts, paid, ["driver_id"], "event_time", "start_time", -120, 60)
+        return pairs.select("driver_id", "ride_id", "fare_ride_id", F.greatest("event_time", "start_time").alias("pair_time"))
+
+    return _run(spark, data_dir, "interval_join", [("taxi_rides", "event_time"), ("taxi_fares", "start_time")], build,
+                max_files=max_files)
+
+
+def session_window_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Bursts of card activity per account, 30 minutes apart, from the transaction stream."""
+    return _run(spark, data_dir, "session_window", [("card_transactions", "ts")], lambda t: stream_sessions(
+        t.dropDuplicatesWithinWatermark(["txn_id"]), "account_id", "ts", 1800, F.count(F.lit(1)).alias("n"),
+        money_sum(zero_when_empty=True).alias("amount_sum")), max_files=max_files).select(
+        "account_id", "session_start", "session_end", "n", "amount_sum")
+
+
 def completed_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed-ride facts upserted from the ride and fare streams.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
 from eventide.functions.time import plus, seconds_between, window_time, with_window
 from eventide.functions.values import tip_sum
+from eventide.operators.groups import cogroup
 from eventide.operators.joins import asof_join, broadcast_if_small, interval_join
 from eventide.operators.scan import Agg, running, sessionize, time_chunk
 from eventide.plans.fare_windows import fares
@@ -84,6 +87,23 @@ def window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare_total"))
 
 
+def totals_of_both(key: tuple, rides: list[tuple], fares: list[tuple]) -> list[tuple]:
+    """One row for a driver and hour: how many rides and fares, and what the fares add up to."""
+    return [(*key, len(rides), len(fares), math.fsum(total for total, in fares))]
+
+
+def window_user_cogroup(spark: SparkSession, data_dir: str, function=totals_of_both,
+                        result: str = "rides long, fares long, fare_total double") -> DataFrame:
+    """Per driver and hour, the STARTs and the fares handed to one function that the caller supplies.
+
+    The function gets ride ids and fare totals; either side may be empty.
+    """
+    keys = ["window_start", "window_end", "driver_id"]
+    r = with_window(distinct_starts(spark, data_dir), "event_time", "1 hour").select(*keys, "ride_id")
+    f = with_window(fares(spark, data_dir), "start_time", "1 hour").select(*keys, F.col("total_fare").cast("double"))
+    return cogroup(r, f, keys, function, f"window_start timestamp, window_end timestamp, driver_id long, {result}")
+
+
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "driver_status_changes")
 
@@ -322,7 +342,7 @@ FROM {_STARTS} a JOIN {_FARES} b
   ON a.driver_id = b.driver_id AND b.ft >= a.t - INTERVAL 2 MINUTE AND b.ft <= a.t + INTERVAL 1 MINUTE
 """
 
-WINDOW_COGROUP_SQL = f"""
+WINDOW_COGROUP_SQL = WINDOW_USER_COGROUP_SQL = f"""
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, driver_id,
        sum(is_ride) AS rides, sum(1 - is_ride) AS fares, coalesce(sum(fare), 0) AS fare_total
 FROM (SELECT driver_id, to_timestamp((epoch_us(t) // 3600000000) * 3600) AS window_start, 1 AS is_ride,

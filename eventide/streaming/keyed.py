@@ -192,41 +192,6 @@ def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return r.unionByName(f)
 
 
-LONG_RIDE_SCHEMA = "ride_id long, driver_id long, start_time timestamp, alert_time timestamp, raised_by string"
-
-
-def stream_long_ride_alerts(rides: DataFrame, max_minutes: int = 30, timeout_minutes: int = 120) -> DataFrame:
-    """Long-ride alerts: at an END that comes too late, or from a timer at START + timeout.
-
-    ``raised_by`` is ``end`` or ``timer``. State per ride is cleared once the ride is decided. An
-    END after the timer, or without a START, gives a row ``ended``, which is no alert; by it
-    :func:`settled_alerts` tells rides that ended at last. ``rides`` has a watermark on
-    ``event_time``.
-    """
-    longest, timeout = max_minutes * 60 * US, timeout_minutes * 60 * US
-
-    def due(ride, carry, now):
-        start, driver = carry
-        if start + timeout < now:
-            return None, [(ride, driver, utc(start), utc(start + timeout), "timer")], None
-        return carry, [], start + timeout
-
-    def step(ride, carry, row):
-        t, end, driver = row
-        if not end:
-            return carry or (t, driver), []
-        if carry is None:
-            return None, [(ride, None, None, None, "ended")]
-        start, driver = carry
-        if t - start > timeout:
-            return None, [(ride, driver, utc(start), utc(start + timeout), "timer"), (ride, None, None, None, "ended")]
-        return None, [(ride, driver, utc(start), utc(t), "end")] if t - start > longest else []
-
-    tagged = rides.withColumn("end", ~F.col("is_start"))
-    return in_event_order(tagged, "ride_id", "event_time", {"end": "boolean", "driver_id": "long"},
-                          "start long, driver long", LONG_RIDE_SCHEMA, step, due)
-
-
 def settled_alerts(alerts: DataFrame) -> DataFrame:
     """One row per alerting ride: ``too_long`` if its END came at all, else ``no_end``."""
     ended = F.bool_or(F.col("raised_by") != "timer")

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from eventide.streaming.files import run_available
 from eventide.streaming.firing import FIRE, FIRE_AND_PURGE, PURGE, FiringWindows, fire_windows
+from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.process import KeyedProcess, run_process
 
 SECOND = 1_000_000
@@ -22,11 +25,11 @@ class Landing:
         made = [(k, START + dt.timedelta(seconds=t), n) for k, t, n in rows]
         self.spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(f"{self.folder}/in")
         stream = self.spark.readStream.schema(schema).parquet(f"{self.folder}/in").withWatermark("at", self.delay)
-        run_available(self.build(stream).writeStream.format("parquet").option("path", f"{self.folder}/out")
+        self.query = run_available(self.build(stream).writeStream.format("parquet").option("path", f"{self.folder}/out")
                       .option("checkpointLocation", f"{self.folder}/checkpoint"))
         found = {tuple(r) for r in self.spark.read.parquet(f"{self.folder}/out").collect()}
         new, self.seen = found - self.seen, found
-        return sorted(new)
+        return sorted(new, key=lambda row: [(v is not None, v) for v in row])
 
 
 class Quiet(KeyedProcess):
@@ -118,3 +121,45 @@ class Shifts(Sums):
 def test_uneven_windows(spark, tmp_path):
     land = Landing(spark, tmp_path, "0 seconds", lambda s: fire_windows(s, "key", "at", ["n"], Shifts(), FIRED, ["n"]))
     assert land(("a", 1, 1), ("a", 6, 2), ("a", 15, 4), ("a", 25, 8)) == [("a", 0, 1, "on time", 2, 3, None, 1), ("a", 5, 1, "on time", 2, 6, None, 2)]
+
+
+def test_interval_join_frees_its_state(spark, tmp_path):
+    def pairs(s):
+        other = s.where("n < 0").select("key", F.col("at").alias("other_at"), F.col("n").alias("other"))
+        met = stream_interval_join(s.where("n > 0"), other, ["key"], "at", "other_at", -5, 3)
+        return met.select("key", "n", "other")
+
+    land = Landing(spark, tmp_path, "10 seconds", pairs)
+    assert land(("a", 10, 1), ("a", 5, -1), ("a", 4, -2), ("b", 10, -3)) == [("a", 1, -1)]
+    assert land(("a", 13, -4), ("a", 14, -5), ("b", 7, 2), ("b", 15, 3)) == [("a", 1, -4), ("b", 2, -3), ("b", 3, -3)]
+    held = land.query.lastProgress.stateOperators[0].numRowsTotal
+    assert land(("c", 900, 1), ("c", 900, -1)) == [("c", 1, -1)]
+    assert land.query.lastProgress.stateOperators[0].numRowsTotal < held
+
+
+def test_a_late_row_joins_two_open_sessions(spark, tmp_path):
+    land = Landing(spark, tmp_path, "60 seconds", lambda s: stream_sessions(
+        s, "key", "at", 10, F.sum("n").alias("total")).select(
+        "key", F.unix_seconds("session_start") - ORIGIN // SECOND, F.unix_seconds("session_end") - ORIGIN // SECOND, "total").toDF(
+        "key", "first", "last", "total"))
+    assert land(("a", 0, 1), ("a", 20, 2), ("b", 0, 1), ("b", 21, 2)) == []
+    assert land(("a", 10, 4), ("b", 10, 4)) == []
+    assert land(("c", 500, 1)) == [("a", 0, 30, 7), ("b", 0, 20, 5), ("b", 21, 31, 2)]
+
+
+def test_long_rides_whose_end_comes_first(spark, tmp_path):
+    def alerts(s):
+        rides = s.select(F.col("n").alias("ride_id"), (F.col("key") == "start").alias("is_start"), F.col("at").alias("event_time"),
+                         F.lit(1).alias("driver_id"))
+        return stream_long_ride_alerts(rides).select(
+            "ride_id", F.unix_seconds("alert_time") - ORIGIN // SECOND, "raised_by").toDF("ride", "minute", "by").withColumn(
+            "minute", F.col("minute") / 60)
+
+    land = Landing(spark, tmp_path, "10 minutes", alerts)
+    minutes = lambda *rows: [(side, 60 * at, ride) for side, at, ride in rows]
+    # Ride 1 is short, 2 long, 3 ends before it starts, 4 ends after the timer, 5 never.
+    assert land(*minutes(("start", 0, 1), ("end", 30, 1), ("start", 0, 2), ("end", 31, 2), ("end", 5, 3))) == [(2, 31, "end")]
+    assert land(*minutes(("start", 22, 3), ("start", 25, 4), ("start", 25, 5), ("start", 25, 5))) == []
+    land(*minutes(("start", 4000, 9), ("end", 200, 4), ("end", 4000, 9)))
+    land(*minutes(("start", 9000, 8), ("end", 9000, 8)))
+    assert {r for r in land.seen if r[0] < 6} == {(2, 31, "end"), (4, 145, "timer"), (4, None, "ended"), (5, 145, "timer")}

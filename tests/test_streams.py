@@ -19,6 +19,8 @@ CASES = [
     (streams.write_alerts, cards.FRAUD_DETECTION_SQL),
     (streams.keyed_process_stream, two_streams.KEYED_PROCESS_SQL),
     (streams.inactivity_count_stream, cards.INACTIVITY_COUNT_SQL),
+    (streams.interval_join_stream, two_streams.INTERVAL_PAIRS_SQL),
+    (streams.session_window_stream, cards.SESSION_WINDOW_SQL),
     (streams.completed_rides_stream, two_streams.COMPLETED_RIDES_SQL),
     (streams.dedup_first_stream, rides.DEDUP_FIRST_SQL),
     (streams.running_word_count_stream, words.RUNNING_WORD_COUNT_SQL),
@@ -44,6 +46,7 @@ DENSE = [
     (streams.keyed_process_stream, two_streams.KEYED_PROCESS_SQL),
     (streams.inactivity_count_stream, cards.INACTIVITY_COUNT_SQL),
     (streams.long_ride_alerts_stream, rides.LONG_RIDE_ALERTS_SQL),
+    (streams.interval_join_stream, two_streams.INTERVAL_PAIRS_SQL),
 ]
 
 
