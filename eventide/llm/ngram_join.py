@@ -1,14 +1,18 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-gram sets.
 
-Two sets of similarity t share one of the first ``n - ceil(t * n) + 1`` n-grams of each in any
-common order, so only these are looked up to find pairs; the order puts n-grams that many
-documents share last. Sizes that lie too far apart rule a pair out.
-
-Only connected groups are asked for, not all pairs. Documents with equal sets become one row.
-Those that meet in an n-gram are first compared with one of them, and with their neighbour in
-size. After that only documents which still lie in different groups are paired; counting the
-n-grams in which they meet bounds their overlap. Pairs that can still be similar are decided by
-intersecting their whole sets.
+Documents and n-grams form a sparse incidence matrix, and its product with its own transpose holds
+the overlap of each pair of documents. Only a few parts of the product are needed:
+
+1. The incidences are dealt out by n-gram, which gives the exact number of documents of each.
+   An n-gram of one document is in no overlap, and a document with many of those has no partner.
+2. Two sets of similarity t share one of the first ``n - ceil(t * n) + 1`` n-grams of each in any common
+   order. With rare n-grams first, few of these lie in several documents. Documents that meet in them
+   form clusters, and pairs of different clusters are not similar.
+3. Within a cluster, blocks of documents are multiplied, a stretch of n-grams at a time. Pairs whose
+   sizes lie too far apart are left out. A large cluster is first compared with one of its documents;
+   those that are similar to it need no comparison with each other.
+
+A block hands on only the groups that it finds, so copies are never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -17,15 +21,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
 from eventide.llm.tables import stored
 from eventide.llm.textbytes import Hasher, Piece, gram_starts, grams, mix, pack, pieces, unpack
+from eventide.operators.groups import changes, whole_groups
 
 SIZE, PERCENT = 4, 85
-COMMON_BITS = 24
+#: Bytes of text for each share of the n-grams, and of an n-gram's hash beside the number of its share.
+SHARE_BYTES, KEY_BYTES = 12 << 20, 5
+#: n-grams sent on together, with their documents numbered from 0.
+SENT, MOST_DOCUMENTS = 3_000_000, 1 << 16
+#: Documents and n-grams multiplied at a time.
+BLOCK, COLUMNS = 512, 4096
 
 
 def gram_sets(piece: Piece, hasher: Hasher, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,143 +58,258 @@ def gram_sets(piece: Piece, hasher: Hasher, size: int) -> tuple[np.ndarray, np.n
     return keys[fresh], np.searchsorted(doc[fresh], np.arange(piece.rows + 1))
 
 
-def common_grams(documents: DataFrame, size: int) -> np.ndarray:
-    """How far above the mean each of ``2 ** COMMON_BITS`` bins of n-grams is filled.
+def digests(keys: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """Sixteen bytes that stand for the set of each document."""
+    sums = np.cumsum([mix(keys), mix(keys ^ np.uint64(0x5851F42D4C957F2D))], axis=1)
+    sums = np.concatenate([np.zeros((2, 1), np.uint64), sums], axis=1)
+    return [d.tobytes() for d in (sums[:, edges[1:]] - sums[:, edges[:-1]]).T]
 
-    The scale has four steps to a doubling. Every document counts. The table has a fixed size,
-    so it can go to all tasks.
-    """
-    blocks = 64
 
+PARCEL = "share long, origin long, about boolean, documents binary, keys binary, same binary"
+PARCEL_COLUMNS = ["share", "origin", "about", "documents", "keys", "same"]
+
+
+def incidences(documents: DataFrame, size: int, bits: int) -> DataFrame:
+    """The n-grams of all documents in parcels, by origin (some documents of a task) and share of the hashes.
+
+    A parcel holds the number of the document within the origin, and the n-gram, for each incidence.
+    One more parcel for each origin has ids, set sizes and digests of its documents.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = Hasher(), np.zeros(1 << COMMON_BITS, dtype=np.int32)
+        hasher, number = Hasher(), TaskContext.get().partitionId() << 32
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def parcels() -> pa.RecordBatch:
+            ids, n, same, keys = (np.concatenate(x) for x in zip(*held))
+            document = np.repeat(np.arange(n.size, dtype=np.uint16), n)
+            share = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(keys.size, np.int64)
+            order = np.argsort(share, kind="stable")
+            shares, starts = np.unique(share[order], return_index=True)
+            short = (keys[order] << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            cuts = [slice(a, b) for a, b in zip(starts, [*starts[1:], keys.size])]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number % (1 << max(bits, 1)), *shares], pa.int64()), pa.array([number] * (len(cuts) + 1), pa.int64()),
+                 pa.array([True, *[False] * len(cuts)]),
+                 pa.array([pack(ids), *(pack(document[order[c]]) for c in cuts)], pa.binary()),
+                 pa.array([pack(n), *(short[c].tobytes() for c in cuts)], pa.binary()),
+                 pa.array([b"".join(same), *[None] * len(cuts)], pa.binary())],
+                PARCEL_COLUMNS)
+
         for batch in batches:
+            ids = batch["doc_id"].to_numpy()
             for piece in pieces(batch["text"], lower=True):
-                keys, _ = gram_sets(piece, hasher, size)
-                np.add.at(counts, (keys >> np.uint64(64 - COMMON_BITS)).astype(np.int64), 1)
-        if counts.any():
-            yield pa.RecordBatch.from_pydict({"block": list(range(blocks)), "counts": [*map(pack, counts.reshape(blocks, -1))]})
+                if held and sum(h[3].size for h in held) > SENT or sum(h[0].size for h in held) + piece.rows > MOST_DOCUMENTS:
+                    yield parcels()
+                    held, number = [], number + 1
+                keys, edges = gram_sets(piece, hasher, size)
+                held.append((ids[piece.lo:piece.hi], np.diff(edges), np.array(digests(keys, edges), dtype=object), keys))
+        if held:
+            yield parcels()
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                sums[block] = sums.get(block, 0) + unpack(counts, np.int32).astype(np.int64)
-        if sums:
-            yield pa.RecordBatch.from_pydict({"block": list(sums), "counts": [*map(pack, sums.values())]})
+    return documents.mapInArrow(run, PARCEL)
 
-    schema = "block long, counts binary"
-    found = documents.select("text").mapInArrow(run, schema).repartition(16, "block").mapInArrow(total, schema).collect()
-    counts = np.ones((blocks, (1 << COMMON_BITS) // blocks), dtype=np.float32)
-    for row in found:
-        counts[row["block"]] = np.maximum(unpack(row["counts"], np.int64), 1)
-    return np.maximum(0, 4 * np.log2(counts.ravel() / counts.mean())).astype(np.uint8)
 
+def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Each group of sorted batches as a table of its own."""
+    for table in whole_groups(batches, keys):
+        starts = [0, *changes([table[k].combine_chunks() for k in keys]), table.num_rows]
+        for a, b in zip(starts, starts[1:]):
+            yield table.slice(int(a), int(b - a))
 
-def indexed(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, same, first``: set size, a digest of the set, and the n-grams to look up."""
-    common = common_grams(documents, size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            sizes, same, firsts = [], [], []
-            for piece in pieces(batch["text"], lower=True):
-                keys, edges = gram_sets(piece, hasher, size)
-                n = np.diff(edges)
-                sums = np.concatenate([np.zeros((2, 1), np.uint64),
-                                       np.cumsum([mix(keys), mix(keys ^ np.uint64(0x5851F42D4C957F2D))], axis=1)], axis=1)
-                digests = (sums[:, edges[1:]] - sums[:, edges[:-1]]).T
-                doc = np.repeat(np.arange(piece.rows), n)
-                order = np.lexsort((keys, common[(keys >> np.uint64(64 - COMMON_BITS)).astype(np.int64)], doc))
-                most = n - -(-n * percent // 100) + 1
-                chosen = order[np.arange(keys.size) - edges[:-1][doc] < most[doc]]
-                cuts = np.concatenate([[0], np.cumsum(np.where(n > 0, most, 0))])
-                firsts.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(keys[chosen].view(np.int64))))
-                sizes.append(n)
-                same += [d.tobytes() for d in digests]
-            if sizes:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.concatenate(sizes)), pa.array(same, pa.binary()),
-                     pa.concat_arrays(firsts)], ["doc_id", "n_shingles", "same", "first"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, same binary, first array<long>")
-
-
-def meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """``gram, a, a_size, b, b_size`` from ``gram, doc, size``: each document with one that it meets.
-
-    Within an n-gram documents come by size, and each is put beside the first of about its
-    size, or the one before it. Rows stream through, so a column may have any length.
-    """
-    step = -np.log(percent / 100)
+def shared_only(parcels: DataFrame) -> DataFrame:
+    """The parcels with only those n-grams that several documents have, each with a level of how many.
 
+    The level has four steps to a doubling and comes in ``same``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 4), np.int64)  # the last row and the first of its size class
-        for batch in batches:
-            if not batch.num_rows:
+        for table in groups_of(batches, ["share"]):
+            yield from table.filter(table["about"]).to_batches()
+            table = table.filter(pc.invert(table["about"]))
+            if not table.num_rows:
                 continue
-            gram, size, doc = (batch[c].to_numpy() for c in ("gram", "size", "doc"))
-            tier = np.floor(np.log(size) / step).astype(np.int64)
-            gram, size, doc, tier = (np.concatenate(x) for x in zip(held.T, (gram, size, doc, tier)))
-            opens = np.ones(gram.size, dtype=bool)
-            opens[1:] = (gram[1:] != gram[:-1]) | (tier[1:] != tier[:-1])
-            at = np.arange(gram.size)
-            lead = np.maximum.accumulate(np.where(opens, at, 0))
-            other = np.where(opens, np.maximum(at - 1, 0), lead)
-            pick = np.flatnonzero((gram == gram[other]) & (at >= len(held)))
-            pick = pick[pick != other[pick]]
-            last = [lead[-1], at[-1]] if lead[-1] != at[-1] else [at[-1]]
-            held = np.stack([x[last] for x in (gram, size, doc, tier)], axis=1)
-            other = other[pick]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram[pick], doc[pick], size[pick], doc[other], size[other])],
-                                             ["gram", "a", "a_size", "b", "b_size"])
-
-    return (rows.select("gram", "size", "doc").repartition("gram").sortWithinPartitions("gram", "size", "doc")
-            .mapInArrow(run, "gram long, a long, a_size long, b long, b_size long"))
-
-
-def promising(pairs: DataFrame, single: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` that can still be similar, judged by the n-grams looked up.
-
-    All that two sets share beyond those is at most the rest of the larger remainder.
+            short = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
+            sizes = [len(k) for k in short]
+            wide = np.zeros((sum(sizes), 8), np.uint8)
+            wide[:, :KEY_BYTES] = np.concatenate(short)
+            _, which, counts = np.unique(wide.view(">u8").ravel().astype(np.uint64), return_inverse=True, return_counts=True)
+            level = np.minimum(4 * np.log2(counts), 255).astype(np.uint8)[which]
+            shared, at = (counts > 1)[which], np.cumsum([0, *sizes])
+            columns = [[], [], []]
+            for row, (a, b) in enumerate(zip(at, at[1:])):
+                keep = shared[a:b]
+                for column, value in zip(columns, (pack(unpack(table["documents"][row].as_py(), np.uint16)[keep]),
+                                                   short[row][keep].tobytes(), level[a:b][keep].tobytes())):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([*(table[c].combine_chunks() for c in PARCEL_COLUMNS[:3]),
+                                              *(pa.array(c, pa.binary()) for c in columns)], PARCEL_COLUMNS)
+
+    return parcels.repartition("share").sortWithinPartitions("share").mapInArrow(run, PARCEL)
+
+
+def indexed(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, same, first, grams`` for every document.
+
+    ``same`` is a digest of the set. A document that may have a partner also has the n-grams to look up
+    (``first``) and all that others have too (``grams``, eight bytes each).
     """
-    side = lambda name: single.select(F.col("doc").alias(name), F.col("size").alias(f"{name}_size"),
-                                      F.col("first").alias(f"{name}_first"))
-    rest = F.greatest(*(F.col(f"{s}_size") - F.size(f"{s}_first") for s in "ab"))
-    most = F.size(F.array_intersect("a_first", "b_first")) + rest
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
-
-
-def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose whole n-gram sets reach the similarity."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            packed = []
-            for piece in pieces(batch["text"], lower=True):
-                keys, edges = gram_sets(piece, hasher, size)
-                packed += [keys[lo:hi].tobytes() for lo, hi in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc", "grams"])
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = int(total // SHARE_BYTES).bit_length()
 
-    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups_of(batches, ["origin"]):
+            about, table = table.filter(table["about"]), table.filter(pc.invert(table["about"]))
+            ids, n = unpack(about["documents"][0].as_py(), np.int64), unpack(about["keys"][0].as_py(), np.int64)
+            digest = about["same"][0].as_py()
+            document, key, level = [np.empty(0, np.uint16)], [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
+            for share, d, k, l in zip(*(table[c] for c in ("share", "documents", "keys", "same"))):
+                wide = np.zeros((len(l.as_buffer()), 8), np.uint8)
+                wide[:, :KEY_BYTES] = np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
+                top = np.uint64(share.as_py() << (64 - bits) if bits else 0)
+                key.append((wide.view(">u8").ravel().astype(np.uint64) >> np.uint64(bits)) | top)
+                document.append(unpack(d.as_py(), np.uint16))
+                level.append(np.frombuffer(l.as_buffer(), np.uint8))
+            document, key, level = map(np.concatenate, (document, key, level))
+            order = np.lexsort((key, level, document))
+            document, key = document[order], key[order]
+            edges = np.searchsorted(document, np.arange(ids.size + 1))
+            # Those that only this document has come first in the order, and find nothing.
+            most = np.where(n > 0, n - -(-n * percent // 100) + 1 - (n - np.diff(edges)), 0)
+            firsts = [key[a:a + m].view(np.int64) if m > 0 else None for a, m in zip(edges, most)]
+            wholes = [np.sort(key[a:b]).tobytes() if m > 0 else None for a, b, m in zip(edges, edges[1:], most)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(n), pa.array([digest[k:k + 16] for k in range(0, len(digest), 16)], pa.binary()),
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(wholes, pa.binary())],
+                ["doc_id", "n_shingles", "same", "first", "grams"])
+
+    parcels = shared_only(incidences(documents, size, bits))
+    return (parcels.repartition("origin").sortWithinPartitions("origin")
+            .mapInArrow(run, "doc_id long, n_shingles long, same binary, first array<long>, grams binary"))
+
+
+def clusters(single: DataFrame) -> DataFrame:
+    """``doc, cluster``: documents that meet in the n-grams they look up, directly or through others."""
+    places = single.select("doc", F.explode("first").alias("gram"))
+    several = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    places = stored(places.join(several, "gram"))
+    labels = places.select("doc", F.col("doc").alias("cluster")).distinct()
+    while True:
+        lowest = places.join(labels, "doc").groupBy("gram").agg(F.min("cluster").alias("low"))
+        near = places.join(lowest, "gram").groupBy("doc").agg(F.min("low").alias("low"))
+        beyond = near.select(F.col("doc").alias("low"), F.col("low").alias("beyond"))
+        after = stored(labels.join(near.join(beyond, "low"), "doc").select("doc", "cluster", "beyond"))
+        labels = after.select("doc", F.col("beyond").alias("cluster"))
+        if not after.where("cluster <> beyond").limit(1).count():
+            return labels
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each of ``left`` shares with each of ``right``, both sorted sets."""
+    found = np.zeros((len(left), len(right)), np.float32)
+    sides = [(np.concatenate(side), np.repeat(np.arange(len(side)), [s.size for s in side])) for side in (left, right)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    if not common.size:
+        return found
+    entries = []
+    for keys, row in sides:
+        at = np.minimum(np.searchsorted(common, keys), common.size - 1)
+        real = common[at] == keys
+        order = np.argsort(at[real], kind="stable")
+        entries.append((at[real][order], row[real][order]))
+    for start in range(0, common.size, COLUMNS):
+        width = min(COLUMNS, common.size - start)
+        parts = []
+        for (at, row), side in zip(entries, (left, right)):
+            a, b = np.searchsorted(at, [start, start + width])
+            part = np.zeros((len(side), width), np.float32)
+            part[row[a:b], at[a:b] - start] = 1
+            parts.append(part)
+        found += parts[0] @ parts[1].T
+    return found
+
+
+def linked(sizes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
+    """The lowest document that each one reaches by links between side 0 and side 1, or within a single side."""
+    label, crossing = np.arange(sizes.size), side.any() and not side.all()
+    order = np.argsort(sizes, kind="stable")
+    left = order[side[order] == side.min()]
+    right = order[side[order] == side.max()]
+    pairs = [np.empty((2, 0), np.int64)]
+    for start in range(0, left.size, 64):
+        some = left[start:start + 64]
+        low, high = sizes[some[0]] * percent / 100, sizes[some[-1]] * 100 / percent
+        a, b = np.searchsorted(sizes[right], [np.floor(low), np.ceil(high) + 1])
+        a = a if crossing else max(a, start)
+        if a < b:
+            others = right[a:b]
+            both = overlaps([sets[k] for k in some], [sets[k] for k in others]).astype(np.int64)
+            i, j = np.nonzero((100 + percent) * both >= percent * (sizes[some][:, None] + sizes[others]))
+            pairs.append(np.stack([some[i], others[j]]))
+    a, b = np.concatenate(pairs, axis=1)
+    while True:
+        after = label.copy()
+        np.minimum.at(after, a, label[b])
+        np.minimum.at(after, b, label[a])
+        after = after[after]
+        if (after == label).all():
+            return label
+        label = after
+
+
+def products(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the similar documents of each ``cluster`` and pair of blocks ``x, y``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["cluster", "x", "y"]):
+            starts = [0, *changes([table[k].combine_chunks() for k in ("cluster", "x", "y")]), table.num_rows]
+            doc, size, side = (table[c].to_numpy() for c in ("doc", "size", "side"))
+            sets = [np.frombuffer(g.as_buffer(), np.uint64) for g in table["grams"]]
+            found = np.concatenate([a + linked(size[a:b], sets[a:b], side[a:b], percent) for a, b in zip(starts, starts[1:])])
+            moved = np.flatnonzero(found != np.arange(doc.size))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[moved]), pa.array(doc[found[moved]])], ["a", "b"])
+
+    keys = ["cluster", "x", "y"]
+    return (members.select(*keys, "side", "doc", "size", "grams").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(run, "a long, b long"))
+
+
+def links(single: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all similar documents, directly or through others."""
+    of_cluster = stored(clusters(single))
+    sizes = of_cluster.groupBy("cluster").agg(F.count("*").alias("n"), F.min_by("doc", F.xxhash64("doc")).alias("lead"))
+    members = single.select("doc", "size", "grams").join(of_cluster, "doc").join(sizes.where("n > 1"), "cluster")
+
+    # Those of a large cluster that are similar to its lead are settled: they need no look at each other.
+    large = members.where(F.col("n") > BLOCK)
+    lead = large.where("doc = lead").select("cluster", F.struct("doc", "size", "grams").alias("first"))
+    beside = large.where("doc <> lead").join(lead, "cluster")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch["a_grams"], batch["b_grams"]):
-                x, y = (np.frombuffer(g.as_buffer(), np.uint64) for g in (left, right))
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (x.size + y.size - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    packed = (documents.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-              .mapInArrow(sets, "doc long, grams binary"))
-    return (pairs.select("a", "b").join(packed.toDF("a", "a_grams"), "a").join(packed.toDF("b", "b_grams"), "b")
-            .select("a", "b", "a_grams", "b_grams").mapInArrow(overlaps, "a long, b long"))
+            for size, grams_, first in zip(batch["size"].to_pylist(), batch["grams"], batch["first"]):
+                x, y = (np.frombuffer(g.as_buffer(), np.uint64) for g in (grams_, first["grams"]))
+                both = np.intersect1d(x, y, assume_unique=True).size
+                keep.append((100 + percent) * both >= percent * (size + first["size"].as_py()))
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["lead"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    settled = stored(beside.select("doc", "lead", "size", "grams", "first").mapInArrow(compare, "a long, b long"))
+    done = settled.select(F.col("a").alias("doc"), F.lit(1).alias("settled")).union(
+        settled.select("b", F.lit(1)).distinct())
+    rows = members.join(done, "doc", "left").withColumn("settled", F.coalesce("settled", F.lit(0)))
+    counts = (of_cluster.join(done, "doc", "left").groupBy("cluster")
+              .agg(F.count("settled").alias("n_settled"), F.count("*").alias("all")))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    counts = counts.select("cluster", blocks("n_settled").alias("closed"), F.ceil((F.col("all") - F.col("n_settled")) / BLOCK).alias("open"))
+    rows = rows.join(counts, "cluster").withColumn(
+        "own", F.pmod(F.xxhash64("doc"), F.when(F.col("settled") == 1, F.col("closed")).otherwise(F.col("open")))
+        + F.when(F.col("settled") == 1, F.col("open")).otherwise(0))
+    # An open block meets all blocks, a settled one only the open ones.
+    other = F.explode(F.expr("CASE WHEN settled = 0 THEN sequence(0L, open + closed - 1) "
+                             "WHEN open > 0 THEN sequence(0L, open - 1) ELSE array() END"))
+    met = rows.withColumn("other", other).withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+    met = met.withColumn("side", (F.col("own") > F.col("x")).cast("long"))
+    return settled.union(products(met, percent))
 
 
 def near_duplicates(documents: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
@@ -190,37 +317,15 @@ def near_duplicates(documents: DataFrame, size: int = SIZE, percent: int = PERCE
 
     Two documents link when the Jaccard similarity of their sets is at least ``percent`` / 100;
     a component is named by its smallest id. Null and empty texts link with nothing. Ids are
-    integers, each of one text.
+    integers, each of one text; a repeated row gives a repeated result.
     """
-    documents = documents.where(F.col("doc_id").isNotNull())
-    index = stored(indexed(documents, size, percent))
+    index = stored(indexed(documents.where(F.col("doc_id").isNotNull()), size, percent))
     worded = index.where("n_shingles > 0")
-    single = stored(worded.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"),
-                                               F.first("first").alias("first")))
-    met = stored(meetings(single.select("doc", "size", F.explode("first").alias("gram")), percent))
-    in_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    tried = stored(met.where(in_size("a_size", "b_size")).select("a", "b").distinct())
-    links = stored(similar(stored(promising(tried, single, percent)), documents, size, percent))
-    labels = components(links)
-
-    places = (met.select("gram", F.col("a").alias("node"), F.col("a_size").alias("size"))
-              .union(met.select("gram", "b", "b_size")).distinct()
-              .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = places.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = places.join(mixed.select("gram"), "gram", "left_semi")
-    left, right = (open_.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "component")]) for side in "ab")
-    # Documents of different groups meet in all n-grams that both look up, so the rows of a pair
-    # are counted to bound its overlap as in ``promising``.
-    looked_up = lambda n: n - F.ceil(n * percent / 100) + 1
-    rest = F.greatest(*(F.col(f"{s}_size") - looked_up(F.col(f"{s}_size")) for s in "ab"))
-    more = (left.join(right, "gram").where((F.col("a_component") < F.col("b_component")) & in_size("a_size", "b_size"))
-            .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_size", "b_size").agg(F.count("*").alias("shared"))
-            .where((100 + percent) * (F.col("shared") + rest) >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
-    more = stored(more.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti"))
-    found = stored(similar(more, documents, size, percent))
-    if found.limit(1).count():
-        labels = components(links.union(found))
-    of_set = single.select("same", "doc").join(labels, F.col("doc") == F.col("node"), "left").select(
+    single = stored(worded.where("first IS NOT NULL").groupBy("same").agg(
+        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"), F.first("first").alias("first"), F.first("grams").alias("grams")))
+    labels = components(stored(links(single, percent)))
+    sets = worded.groupBy("same").agg(F.min("doc_id").alias("doc"))
+    of_set = sets.join(labels, F.col("doc") == F.col("node"), "left").select(
         "same", F.coalesce("component", "doc").alias("component_id"))
     return (worded.select("doc_id", "n_shingles", "same").join(of_set, "same").drop("same")
             .union(index.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))

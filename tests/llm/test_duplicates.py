@@ -89,11 +89,14 @@ def shingles(text):
     return {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(documents):
+@pytest.mark.parametrize("limits", [{}, {"SHARE_BYTES": 2000, "SENT": 500, "BLOCK": 5, "COLUMNS": 7}])
+def test_near_duplicates_equal_brute_force(documents, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(ngram_join, name, value)
     rng, rows = random.Random(5), []
     for group in range(6):
         base = prose(group, 120).split()
-        for _ in range(7):
+        for _ in range(7 + 20 * (group == 0)):
             text = list(base)
             for _ in range(rng.randrange(5)):
                 text[rng.randrange(len(text))] = rng.choice(WORDS)
