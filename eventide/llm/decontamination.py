@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import unused
+
 WINDOW = 10
 BROADCAST_WINDOWS = 100_000
+MARKERS = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -56,9 +59,12 @@ def hits(documents: DataFrame, benchmark: DataFrame, keys: list[str], size: int
         return F.when(F.size("w") >= n, F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.slice("w", i, n).alias("gram")))).otherwise(F.array())
 
-    marker = F.array(F.struct(F.lit(None).cast("int").alias("start"), F.array().cast("array<string>").alias("gram")))
-    known = grams.select("gram", "item_ids").unionByName(grams.sparkSession.range(1).select(
-        F.array().cast("array<string>").alias("gram"), F.lit(None).cast("array<string>").alias("item_ids")))
+    # The further rows join with markers, which no words can equal. There are many, so that no task gets all documents.
+    mark = lambda number: F.array(F.concat(F.lit(" "), number.cast("string")))
+    of_text = F.pmod(F.xxhash64(*keys, F.size("w")), F.lit(MARKERS))
+    marker = F.array(F.struct(F.lit(None).cast("int").alias("start"), mark(of_text).alias("gram")))
+    known = grams.select("gram", "item_ids").unionByName(grams.sparkSession.range(MARKERS).select(
+        mark(F.col("id")).alias("gram"), F.lit(None).cast("array<string>").alias("item_ids")))
     # Each text goes through an explode of one element: else the optimiser would put the
     # splitting of the whole text in place of every use of its words.
     return (documents.select(*keys, F.explode_outer(F.array(words(F.col("text")))).alias("w"))
@@ -96,9 +102,10 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size:
     with a null id are judged by their text.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.coalesce("text", F.lit("")), 256)))
-    bad = (hits(documents.select(key.alias("found"), "text"), benchmark, ["found"], size)
-           .where(F.col("start").isNotNull()).select("found").distinct())
-    return documents.join(bad, key == F.col("found"), "left_anti")
+    found = unused("found", documents)
+    bad = (hits(documents.select(key.alias(found), "text"), benchmark, [found], size)
+           .where(F.col("start").isNotNull()).select(found).distinct())
+    return documents.join(bad, key == F.col(found), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

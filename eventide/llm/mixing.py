@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import stored, unused
 
 RANGES = 4096
 SPACES = "\t\n\x0b\x0c\r"
@@ -97,15 +97,16 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1)
                     most: int = 2) -> DataFrame:
     """The mix itself: the documents taken, repeats included, sorted by virtual ``finish`` time.
 
-    Documents are matched by id and hash of the text, so rows that repeat both count once each.
+    Documents are matched by id and hash of the text, so rows that repeat both count once each. If
+    the documents have a column ``finish``, it stays and the time is called ``finish_``.
     """
+    key, order, finish = (unused(name, documents) for name in ("_id", "_shuffle", "finish"))
     plan = (mix(documents, weights, share, most).where("times > 0").groupBy("doc_id", "shuffle")
             .agg(F.min_by("finish", "times").alias("finish"), F.min("times").alias("times"))
-            .select(F.col("doc_id").alias("_id"), F.col("shuffle").alias("_shuffle"),
-                    F.explode(F.slice("finish", F.lit(1), F.col("times"))).alias("finish")))
-    return (documents.drop("finish").join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))
-                           & (F.xxhash64("doc_id", "text") == F.col("_shuffle")))
-            .drop("_id", "_shuffle").orderBy("finish", "doc_id"))
+            .select(F.col("doc_id").alias(key), F.col("shuffle").alias(order),
+                    F.explode(F.slice("finish", F.lit(1), F.col("times"))).alias(finish)))
+    return (documents.join(plan, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("doc_id", "text") == F.col(order)))
+            .drop(key, order).orderBy(finish, "doc_id"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,17 @@ TYPE = rf"(?:&(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+)?+(?:{NAME}(?:::{NAME})*+(?:{GR
 #: An equals sign behind a type or a name. One without space before it may belong to an unquoted value.
 EQUALS = r"""(?:[ \t]++=(?![=>])|=(?=[ \t]*+[bru]{0,2}["']))"""
 TARGET = rf"{NAME}(?:\[[^\]\n=:]*+\])*+"
+#: Quoted three times, over any lines, or once; a backslash takes the next character's meaning.
+LITERAL = (r'''(?:"""(?P<block>(?:[^"\\]|\\.|"(?!""))*+)"""|''' r"""'''(?P<lines>(?:[^'\\]|\\.|'(?!''))*+)'''|"""
+           r'''"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')''')
 #: A name with an optional type, an operator, further names in a chain of assignments, and what is
 #: assigned: a quoted literal, or a bare word that may be a name. Go has the type behind the name.
 BINDING = re.compile(rf"""(?<![\w.$-])(?:(?:var|const)[ \t]++(?P<first>{NAME})[ \t]++)?(?P<name>{NAME})["'\]]{{0,2}}[?!]?+[ \t]*+"""
                      rf"""(?::[ \t]*+(?P<type>{TYPE})(?:[ \t]*+[|&][ \t]*+{TYPE})*+{EQUALS}|:=|=>|=(?!=)|:(?!//))[ \t]*+"""
                      rf"""(?P<chain>(?:{TARGET}[ \t]++=(?![=>])[ \t]*+)*(?:(?:{TARGET}=)++(?=[ \t]*+[bru]{{0,2}}["']))?)[ \t]*+"""
-                     r"""(?:[bru]{1,2}(?=["']))?+(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]++))""", re.A)
+                     r"""(?:[bru]{1,2}(?=["']))?+(?:%s|(?P<bare>[^\s"',;(){}\[\]]++))""" % LITERAL, re.A)
+#: One more literal that continues the one before, next to it or behind an operator, on this line or the next.
+MORE = re.compile(r"""[ \t]*+(?:\+|\.\.?|&)?+[ \t]*+(?:\\?\n[ \t]*+)?+(?:\+[ \t]*+)?+[bru]{0,2}%s""" % LITERAL)
 NAMES = re.compile(NAME, re.A)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: Weights of the words that a sensitive name is made of; a literal needs 2 in all.
@@ -66,21 +71,32 @@ def is_secret(name: str, value: str) -> bool:
             and not HARMLESS.match(value))
 
 
+def literal_parts(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """The spans of a literal and of all that are joined to it."""
+    spans, at = [first.span(first.lastgroup)], first.end()
+    while more := MORE.match(text, at):
+        spans.append(more.span(more.lastgroup))
+        at = more.end()
+    return spans
+
+
 def bound_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly or through other names."""
-    values: dict[str, tuple[int, int]] = {}
+    values: dict[str, list[tuple[int, int]]] = {}
     found = set()
     for m in BINDING.finditer(text):
-        k = m.lastgroup
-        span, known = m.span(k), k != "bare"
-        if k == "bare" and m[k] in values:
-            span, known = values[m[k]], True
-        value = text[slice(*span)]
+        if known := m.lastgroup != "bare":
+            spans = literal_parts(text, m)
+        elif known := m["bare"] in values:
+            spans = values[m["bare"]]
+        else:
+            spans = [m.span("bare")]
+        value = "".join(text[slice(*span)] for span in spans)
         for name in (m["first"], m["name"], *NAMES.findall(m["chain"])):
             if name:
-                values[name] = span
+                values[name] = spans
                 if is_secret(name, value) and (known or any(c.isdigit() for c in value)):
-                    found.add(span)
+                    found.update(span for span in spans if span[0] < span[1])
         # What stands where a type may stand can also be an unquoted value.
         if m["type"] and is_secret(m["name"], m["type"]) and any(c.isdigit() for c in m["type"]):
             found.add(m.span("type"))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder."""
+"""Intermediate tables in the shared folder, and names for their columns."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(rows.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def unused(name: str, documents: DataFrame) -> str:
+    """A column name that ``documents`` does not have, whatever the case of its letters."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

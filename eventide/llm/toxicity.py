@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventide.llm.folds import in_fold, labelled_texts
+from eventide.llm.tables import unused
 from eventide.llm.textbytes import Hasher, Piece, pieces
 
 SAMPLE = 3_000
@@ -26,6 +27,9 @@ WIDTH, HIDDEN = 8, 8
 EDGE_BINS = 1 << 13
 VOCABULARY = 30_000
 REJECT_FROM = 0.3
+#: The learned vectors, and how far each step draws them back to where they began. Without that, a few
+#: hundred texts are learned by heart: of 14 toxic texts held out, 1 is found instead of 9.
+TABLES, HOLD = ("words", "first", "last"), 0.01
 
 #: Every ASCII character but letters parts words here, so that punctuation sticks to none.
 NO_LETTERS = np.zeros(256, dtype=bool)
@@ -61,8 +65,8 @@ class RecurrentNetwork:
     def __init__(self, vocabulary: np.ndarray, rng: np.random.Generator):
         self.vocabulary = vocabulary
         draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        self.p = {"words": draw(vocabulary.size + 1, WIDTH), "first": draw(EDGE_BINS, WIDTH) * np.float32(0.3),
-                  "last": draw(EDGE_BINS, WIDTH) * np.float32(0.3),
+        self.p = {**{name: draw(rows, WIDTH) * np.float32(0.1) for name, rows in zip(
+                      TABLES, (vocabulary.size + 1, EDGE_BINS, EDGE_BINS))},
                   "attend": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "bias": np.full(1, -1, np.float32)}
         for way in ("ahead", "back"):
             self.p |= {f"{way}_in": draw(WIDTH, 3 * HIDDEN), f"{way}_state": draw(HIDDEN, 3 * HIDDEN),
@@ -140,7 +144,7 @@ class RecurrentNetwork:
             out[f"{way}_state"], out[f"{way}_bias"] = d_turn, flat.sum(0)
             out[f"{way}_in"] = x[at[live]].T @ flat
             np.add.at(d_x, at[live], flat @ self.p[f"{way}_in"].T)
-        for k, name in enumerate(("words", "first", "last")):
+        for k, name in enumerate(TABLES):
             out[name] = np.zeros_like(self.p[name])
             np.add.at(out[name], rows[:, k], d_x)
         return out
@@ -188,6 +192,7 @@ def fit(keys: np.ndarray, bounds: np.ndarray, y: np.ndarray, rounds: int = 4, st
     telling = np.concatenate([[0], np.cumsum(np.maximum(odds[known], 0))]) if len(keys) else np.zeros(1)
     logits = telling[np.maximum(starts + lengths, 0)] - telling[np.minimum(starts, len(keys))]
     rows, ones, zeros = model.rows(keys), np.flatnonzero(y == 1), np.flatnonzero(y == 0)
+    begun = {k: model.p[k].copy() for k in TABLES}
     moment = {k: np.zeros_like(v) for k, v in model.p.items()}
     spread = {k: np.zeros_like(v) for k, v in model.p.items()}
     done = 0
@@ -211,6 +216,8 @@ def fit(keys: np.ndarray, bounds: np.ndarray, y: np.ndarray, rounds: int = 4, st
                 spread[k] += 0.01 * (g * g - spread[k])
                 step = moment[k] / (1 - 0.9 ** done) / (np.sqrt(spread[k] / (1 - 0.99 ** done)) + 1e-6)
                 model.p[k] -= (rate * step).astype(np.float32)
+                if k in begun:
+                    model.p[k] -= np.float32(HOLD) * (model.p[k] - begun[k])
     return model
 
 
@@ -234,12 +241,12 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample:
     return fit(keys, edges, y)
 
 
-def score(documents: DataFrame, model: RecurrentNetwork) -> DataFrame:
-    """``documents`` with a column ``toxicity`` for every whole text; a null one counts as empty.
+def score(documents: DataFrame, model: RecurrentNetwork, name: str = "toxicity") -> DataFrame:
+    """``documents`` with a column ``name`` for every whole text; a null one counts as empty.
 
     A column of that name in ``documents`` is replaced.
     """
-    documents = documents.drop("toxicity")
+    documents = documents.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -247,9 +254,15 @@ def score(documents: DataFrame, model: RecurrentNetwork) -> DataFrame:
             found = [score_piece(model, p, hasher) for p in pieces(batch["text"], lower=True, gaps=NO_LETTERS)]
             if found:
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(np.concatenate(found).astype(np.float64))], [*batch.schema.names, "toxicity"])
+                    [*batch.columns, pa.array(np.concatenate(found).astype(np.float64))], [*batch.schema.names, name])
 
-    return documents.mapInArrow(run, StructType([*documents.schema, StructField("toxicity", DoubleType())]))
+    return documents.mapInArrow(run, StructType([*documents.schema, StructField(name, DoubleType())]))
+
+
+def without_toxic(documents: DataFrame, model: RecurrentNetwork) -> DataFrame:
+    """The documents that are not toxic, with their columns as they are."""
+    name = unused("toxicity", documents)
+    return score(documents, model, name).where(F.col(name) < REJECT_FROM).drop(name)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

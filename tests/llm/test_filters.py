@@ -46,6 +46,18 @@ def test_literals_behind_types_and_chains(text, secret):
     assert masked(text % secret) == text % "[MASKED]"
 
 
+@pytest.mark.parametrize("text,left", [  # made-up credentials
+    ('db_pwd = "ab\\"cdefgh12345"', 'db_pwd = "[MASKED]"'),
+    ('db_pwd = """zq-horse-battery9"""', 'db_pwd = """[MASKED]"""'),
+    ("db_pwd = '''zq-horse\nbattery9'''", "db_pwd = '''[MASKED]'''"),
+    ('db_pwd = "zq-horse" + "-battery9"', 'db_pwd = "[MASKED]" + "[MASKED]"'),
+    ('db_pwd = "zq-" "horse-battery9"', 'db_pwd = "[MASKED]" "[MASKED]"'),
+    ('x = "zq-" \\\n  "horse-battery9"\ndb_pwd = x', 'x = "[MASKED]" \\\n  "[MASKED]"\ndb_pwd = x'),
+    ('title = "zq-" "horse-battery9"', 'title = "zq-" "horse-battery9"')])
+def test_string_syntax(text, left):
+    assert masked(text) == left
+
+
 def test_what_is_no_secret_stays():
     # Made-up code.
     for text in ("colour: str = 'turquoise-blue'\npassword: str", "api_key = 'see the manual page'", "pwd = first == 'turquoise-blue'"):
@@ -118,7 +130,13 @@ def test_pipeline_stages(spark, data_dir):
     import corpus_pipeline
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    # Columns that stages might want for themselves, rows without an id, and repeated rows.
+    names = ("toxicity", "found", "finish", "_shuffle", "_id", "row", "doc", "cluster")
+    odd = docs.union(docs.limit(5)).union(docs.limit(5).withColumn("doc_id", F.lit(None).cast("long")))
+    odd = odd.withColumns({name: F.lit(f"own {name}") for name in names})
     for name, stage in corpus_pipeline.STAGES:
-        out = stage(spark, docs, data_dir)
-        assert out.columns[:len(docs.columns)] == docs.columns
+        out = stage(spark, odd, data_dir)
+        assert out.columns[:len(odd.columns)] == odd.columns
+        row = out.first()
+        assert all(row[n] == f"own {n}" for n in names)
     assert 0 < corpus_pipeline.run(spark, data_dir).count() <= 2 * docs.count()

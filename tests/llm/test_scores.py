@@ -27,9 +27,12 @@ def test_quality_of_held_out_texts(spark, larger):
     assert accuracy(spark, larger, scored.where("held_out"), "quality", "predicted") > 0.95
 
 
-def test_toxicity_of_training_texts(spark, larger):
-    scored = toxicity.toxicity_scores(spark, larger)
-    assert accuracy(spark, larger, scored.where("NOT held_out"), "toxic", "predicted") > 0.95
+@pytest.mark.parametrize("folder,least", [("sf0.01", 0.5), ("sf0.1", 0.85)])
+def test_toxicity_of_held_out_texts(spark, data_dir, folder, least):
+    folder = data_dir.replace("sf0.001", folder)
+    scored = toxicity.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    shares = {r["toxic"]: r["p"] for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("p")).collect()}
+    assert shares[1] >= least and shares[0] < 0.05
 
 
 def test_rule_counts(spark, documents):
