@@ -18,7 +18,7 @@ from eventide.session import checkpoint_root
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the network finds toxic; it learns from all labelled ones."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where(f"toxicity < {toxicity.REJECT_FROM}").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
