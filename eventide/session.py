@@ -48,11 +48,13 @@ def ensure_session_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to durable shared storage. Only when it is unset (local
-    runs and tests) a fresh folder is created and registered for the session.
+    On a cluster this must be set to durable shared storage, else an error is raised. Local
+    runs and tests get a fresh folder, registered for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
