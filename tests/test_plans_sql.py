@@ -7,7 +7,8 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ["fare_windows", "cards", "rides", "two_streams", "words", "lateness", "triggers", "drivers", "ingest"]
+MODULES = ["fare_windows", "cards", "rides", "two_streams", "words", "lateness", "triggers", "drivers", "ingest",
+           "dispatch"]
 FUNCTION_FOR = {"INTERVAL_PAIRS_SQL": "interval_pairs"}
 
 
