@@ -50,3 +50,20 @@ SELECT d.*, CAST(p AS INTEGER) AS partition_id FROM drivers d, range(0, 4) r(p)
 """
 
 GATHER_ROWS_SQL = "SELECT *, 0 AS partition_id FROM word_controls"
+
+_VERSIONS = """(SELECT * FROM driver_status_changes
+  QUALIFY row_number() OVER (PARTITION BY driver_id, changed_at ORDER BY change_id DESC) = 1)"""
+
+DRIVER_STATUS_HISTORY_SQL = f"""
+SELECT driver_id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY driver_id ORDER BY changed_at) AS valid_to,
+       change_id, status, vehicle_class FROM {_VERSIONS}
+"""
+
+DUTY_LIMIT_ALERTS_SQL = f"""
+WITH v AS (SELECT *, coalesce(upper(trim(status)) = 'ON_DUTY', false) AS is_on FROM {_VERSIONS}),
+b AS (SELECT *, lag(is_on, 1, false) OVER (PARTITION BY driver_id ORDER BY changed_at) AS was_on FROM v),
+s AS (SELECT *, (SELECT min(changed_at) FROM v WHERE v.driver_id = b.driver_id AND v.changed_at > b.changed_at AND NOT is_on) AS off
+      FROM b WHERE is_on AND NOT was_on)
+SELECT driver_id, changed_at AS on_duty_since, change_id, changed_at + INTERVAL 10 HOUR AS alert_time
+FROM s WHERE off IS NULL OR off > changed_at + INTERVAL 10 HOUR
+"""

@@ -7,7 +7,7 @@ counts rides rather than deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
@@ -184,11 +184,34 @@ def grid_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
                           "center_lat": geo.cell_center_lat("cell")}))
 
 
+def lines_per_cell(lines: DataFrame) -> DataFrame:
+    """How many of the straight lines from start to end touch each grid cell, each counted once.
+
+    A line is cut at the borders of grid columns; within a column it touches all rows between where
+    it enters and where it leaves. It counts one up at the first of these rows and one down behind
+    the last, so that what is shuffled are sums by cell and never the cells of each line.
+    Coordinates must be valid.
+    """
+    a, b = geo.grid_place("start_lon", "start_lat"), geo.grid_place("end_lon", "end_lat")
+    s = lines.select(F.least(a, b).alias("west"), F.greatest(a, b).alias("east"))
+    first, last = F.floor("west.x"), F.floor("east.x")
+    s = s.select("west", "east", F.explode(F.sequence(first, last)).alias("x"))
+    x, slope = F.col("x"), (F.col("east.y") - F.col("west.y")) / F.nullif(F.col("east.x") - F.col("west.x"), F.lit(0.0))
+    s = s.select("x", F.when(x == first, F.col("west.y")).otherwise(F.col("west.y") + (x - F.col("west.x")) * slope).alias("enters"),
+                 F.when(x == last, F.col("east.y")).otherwise(F.col("west.y") + (x + 1 - F.col("west.x")) * slope).alias("leaves"))
+    steps = F.array(F.struct(F.floor(F.least("enters", "leaves")).alias("y"), F.lit(1).alias("step")),
+                    F.struct((F.floor(F.greatest("enters", "leaves")) + 1).alias("y"), F.lit(-1).alias("step")))
+    by_row = s.select("x", F.inline(steps)).groupBy("x", "y").agg(F.sum("step").alias("step"))
+    down = Window.partitionBy("x").orderBy("y")  # at most one row per cell of a column
+    runs = by_row.select("x", "y", F.sum("step").over(down).alias("lines"), F.lead("y").over(down).alias("next"))
+    cells = runs.where(F.col("lines") > 0).select("x", "lines", F.explode(F.sequence(F.col("y"), F.col("next") - 1)).alias("y"))
+    return cells.groupBy((F.col("x") + F.lit(geo.GRID_COLS) * F.col("y")).cast("int").alias("cell")).agg(
+        F.sum("lines").alias("lines"))
+
+
 def route_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides whose straight start-to-end path crosses each grid cell (in-box STARTs)."""
-    s = cleanse(distinct_starts(spark, data_dir))
-    crossed = s.select(F.explode(geo.route_cells("start_lon", "start_lat", "end_lon", "end_lat")).alias("cell"))
-    return crossed.groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
+    return lines_per_cell(cleanse(distinct_starts(spark, data_dir))).withColumnRenamed("lines", "rides")
 
 
 def rides_near_point(spark: SparkSession, data_dir: str, lon: float = -73.875, lat: float = 40.75,

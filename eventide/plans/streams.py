@@ -19,6 +19,7 @@ from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming import buffered
+from eventide.streaming.duty import current_history, history_writer, stream_duty_alerts
 from eventide.streaming.feeds import Feed, run_feeds
 from eventide.streaming.files import run_available, stream_table
 from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_dedup_first, stream_inactivity_count,
@@ -240,6 +241,19 @@ def keyed_co_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         *_versions_and_facts(r, c), buffered.off_duty_decide, buffered.OFF_DUTY_SCHEMA))
 
 
+def duty_limit_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Drivers on duty for more than ten hours without a break, by alarms that other statuses call off."""
+    return _run(spark, data_dir, "duty_limit_alerts", [("driver_status_changes", "changed_at")], stream_duty_alerts,
+                max_files=max_files)
+
+
+def driver_status_history_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Driver status versions with the spans in which they hold, kept up to date by a stream of changes."""
+    log = _run(spark, data_dir, "driver_status_history", [("driver_status_changes", "changed_at")], lambda changes: changes,
+               history_writer, max_files)
+    return current_history(log).select("driver_id", "valid_from", "valid_to", "change_id", "status", "vehicle_class")
+
+
 def control_stream_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word tokens kept after the control stream's blocks, from both inputs as streams."""
     def build(lines, controls):

@@ -122,9 +122,9 @@ def test_route_cells_touched_by_a_line(spark, start, end, cells):
         return -(geo.GRID_ORIGIN_LON - x * geo.CELL_DLON), geo.GRID_ORIGIN_LAT - y * geo.CELL_DLAT
 
     for a, b in ((start, end), (end, start)):
-        row = spark.createDataFrame([(*degrees(*a), *degrees(*b))], "a double, b double, c double, d double")
-        got = row.select(geo.route_cells("a", "b", "c", "d")).first()[0]
-        assert sorted(got) == sorted(x + geo.GRID_COLS * y for x, y in cells)
+        row = spark.createDataFrame([(*degrees(*a), *degrees(*b))], "start_lon double, start_lat double, end_lon double, end_lat double")
+        got = rides.lines_per_cell(row).collect()
+        assert sorted(map(tuple, got)) == sorted((x + geo.GRID_COLS * y, 1) for x, y in cells)
 
 
 def test_tokens_lose_trailing_spaces_only(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eventide.streaming.duty import stream_duty_alerts
 from eventide.streaming.files import run_available
 from eventide.streaming.firing import FIRE, FIRE_AND_PURGE, PURGE, FiringWindows, fire_windows
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
@@ -163,3 +164,20 @@ def test_long_rides_whose_end_comes_first(spark, tmp_path):
     land(*minutes(("start", 4000, 9), ("end", 200, 4), ("end", 4000, 9)))
     land(*minutes(("start", 9000, 8), ("end", 9000, 8)))
     assert {r for r in land.seen if r[0] < 6} == {(2, 31, "end"), (4, 145, "timer"), (4, None, "ended"), (5, 145, "timer")}
+
+
+def test_duty_alarm_is_called_off(spark, tmp_path):
+    """Keys are statuses here and ``n`` is ten times the driver plus a change number."""
+    def alerts(s):
+        changes = s.select((F.col("n") / 10).cast("long").alias("driver_id"), F.col("n").alias("change_id"),
+                           F.col("key").alias("status"), F.col("at").alias("changed_at"))
+        return stream_duty_alerts(changes).select("driver_id", "change_id", F.hour("alert_time"))
+
+    land = Landing(spark, tmp_path, "1 hour", alerts)
+    hours = lambda *rows: [(status, 3600 * at, n) for status, at, n in rows]
+    # 1 leaves after ten hours, 2 stays on and repeats it, 3 has a break, 4 is off by a later change of one instant.
+    assert land(*hours(("ON_DUTY", 1, 10), ("on_duty ", 1, 20), ("ON_DUTY", 1, 30), ("ON_DUTY", 1, 40), ("BREAK", 1, 41))) == []
+    assert land(*hours(("OFF_DUTY", 11, 11), ("ON_DUTY", 11, 21), ("BREAK", 5, 31), ("ON_DUTY", 6, 32))) == []
+    # A break of 2 that a later change of the same instant takes back changes nothing.
+    assert land(*hours(("BREAK", 12, 22), ("ON_DUTY", 12, 23), ("OFF_DUTY", 40, 59))) == [(2, 20, 11), (3, 32, 16)]
+    assert land(*hours(("OFF_DUTY", 90, 59))) == []

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from eventide.plans import cards, fare_windows, lateness, rides, streams, two_streams, words
+from eventide.plans import cards, drivers, fare_windows, lateness, rides, streams, two_streams, words
 
 CASES = [
     (streams.top_driver_per_window, fare_windows.TOP_DRIVER_PER_WINDOW_SQL),
@@ -31,6 +31,8 @@ CASES = [
     (streams.keyed_co_process_stream, two_streams.KEYED_CO_PROCESS_SQL),
     (streams.control_stream_filter_stream, words.CONTROL_STREAM_FILTER_SQL),
     (streams.broadcast_enrichment_stream, two_streams.BROADCAST_ENRICHMENT_SQL),
+    (streams.duty_limit_alerts_stream, drivers.DUTY_LIMIT_ALERTS_SQL),
+    (streams.driver_status_history_stream, drivers.DRIVER_STATUS_HISTORY_SQL),
     (streams.ride_fare_enrichment_stream, two_streams.RIDE_FARE_ENRICHMENT_SQL),
 ]
 
@@ -79,3 +81,13 @@ def test_part_files_may_lie_in_any_order(spark, data_root, tmp_path):
     for part in (3, 2, 1):
         rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/taxi_fares.parquet")
     assert_same(streams.resumable_stream(spark, str(tmp_path)), str(tmp_path), fare_windows.TIPS_PER_DRIVER_WINDOW_SQL)
+
+
+def test_status_history_takes_changes_of_any_age(spark, data_root, tmp_path):
+    changes = spark.read.parquet(os.path.join(data_root, "sf0.001", "driver_status_changes.parquet"))
+    rows = changes.withColumn("part", F.pmod(F.hash("change_id"), F.lit(3))).cache()
+    for part in (0, 1, 2):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/driver_status_changes.parquet")
+    assert_same(streams.driver_status_history_stream(spark, str(tmp_path), max_files=1), str(tmp_path),
+                drivers.DRIVER_STATUS_HISTORY_SQL)
