@@ -46,7 +46,7 @@ def table(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table({name: pa.array(list(c), kinds[kind]) for (name, kind), c in zip(fields, columns)})
 
 
-BLOCK_ARRAYS = {"ids": np.int64, "edges": np.int64, "learn": np.uint8, "codes": np.uint32, "words": np.uint64}
+BLOCK_ARRAYS = {"ids": np.int64, "nameless": np.uint8, "edges": np.int64, "learn": np.uint8, "codes": np.uint32, "words": np.uint64}
 
 
 def load(folder: str, block: int) -> dict[str, np.ndarray]:
@@ -67,9 +67,9 @@ def encoded(documents: DataFrame, folder: str) -> DataFrame:
         system.create_dir(top, recursive=True)
 
         def block() -> pa.RecordBatch:
-            ids, learn, n, tokens = (np.concatenate(c) for c in zip(*held))
+            ids, nameless, learn, n, tokens = (np.concatenate(c) for c in zip(*held))
             words, codes = np.unique(tokens, return_inverse=True)
-            arrays = {"ids": ids, "edges": np.concatenate([[0], np.cumsum(n)]), "learn": learn,
+            arrays = {"ids": ids, "nameless": nameless, "edges": np.concatenate([[0], np.cumsum(n)]), "learn": learn,
                       "codes": codes.astype(np.uint32), "words": words}
             name = uuid.uuid4().int >> 65
             pq.write_table(pa.table({k: [pack(x)] for k, x in arrays.items()}), f"{top}/{name}.parquet",
@@ -78,12 +78,13 @@ def encoded(documents: DataFrame, folder: str) -> DataFrame:
                                                "learnt": [int(n[learn > 0].sum())]})
 
         for batch in batches:
-            ids, learn = batch["doc_id"].to_numpy(zero_copy_only=False), batch["learn"].to_numpy(zero_copy_only=False)
+            ids, nameless = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            learn = batch["learn"].to_numpy(zero_copy_only=False)
             for piece in pieces(batch["text"], lower=True):
                 words = hasher.spans(hasher.running(piece.data), piece.starts, piece.ends)
                 tokens = np.insert(np.maximum(words, np.uint64(1)), piece.bounds[1:], END)
-                held.append((ids[piece.lo:piece.hi].astype(np.int64), learn[piece.lo:piece.hi].astype(np.uint8),
-                             piece.n_words + 1, tokens))
+                held.append((ids[piece.lo:piece.hi], nameless[piece.lo:piece.hi].astype(np.uint8),
+                             learn[piece.lo:piece.hi].astype(np.uint8), piece.n_words + 1, tokens))
                 size += tokens.size
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -187,7 +188,7 @@ class WordModel:
 
 
 PAIR_ASKS = "part long, block long, firsts binary, spreads binary, runs binary, seconds binary, shares binary, counts binary"
-PAIR_ANSWERS = "part long, block long, counts binary, histories binary, spectrum binary, spread binary, spread_facts binary"
+PAIR_ANSWERS = "part long, block long, counts binary, histories binary, asked binary, spectrum binary, spread binary, spread_facts binary"
 
 
 def pairs_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -245,11 +246,14 @@ def pair_answers(asks: pa.Table) -> pa.Table:
 
     These are, per history, the pairs seen once to :data:`DISCOUNTED` times, the sum of larger
     counts, and the summed single-word probability of all words seen after it. Those of spread
-    histories hold for this part alone and are given once more by themselves, to be summed.
+    histories hold for this part alone and are given once more by themselves, to be summed; ``asked``
+    has those that a block needs.
     """
     rows = asks.to_pylist()
     get = lambda name, kind: [unpack(r[name], kind) for r in rows]
     firsts, seconds = get("firsts", np.uint64), get("seconds", np.uint64)
+    spreads = get("spreads", np.uint32)
+    needed = [words[spread > 1].tobytes() for words, spread in zip(firsts, spreads)]
     asked, used = (np.cumsum([0, *map(len, x)]) for x in (seconds, firsts))
     firsts, runs = np.concatenate(firsts), np.concatenate(get("runs", np.uint32))
     histories, of = np.unique(firsts, return_inverse=True)
@@ -263,10 +267,10 @@ def pair_answers(asks: pa.Table) -> pa.Table:
               np.bincount(history[seen], share[seen], histories.size)]
     facts = np.stack(facts, axis=1).astype(np.float32)
     back = counts[at].astype(np.uint32)
-    wide = np.unique(of[np.concatenate(get("spreads", np.uint32)) > 1])
+    wide = np.unique(of[np.concatenate(spreads) > 1])
     extra = spectrum(counts).tobytes(), histories[wide].tobytes(), facts[wide].tobytes()
     return table(PAIR_ANSWERS, [
-        (r["part"], r["block"], pack(back[asked[k]:asked[k + 1]]), pack(facts[of[used[k]:used[k + 1]]].ravel()),
+        (r["part"], r["block"], pack(back[asked[k]:asked[k + 1]]), pack(facts[of[used[k]:used[k + 1]]].ravel()), needed[k],
          *(extra if k == 0 else (None, None, None))) for k, r in enumerate(rows)])
 
 
@@ -286,7 +290,8 @@ def scores(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. Both scores are
     log10 probabilities of the whole text: of single words with one added to each count, and of
-    the backoff model. A null or empty text is one end token.
+    the backoff model. A null or empty text is one end token. Each row is scored by itself, so repeated
+    rows and equal or null ids stay as they are; repeated texts count as often as they occur.
     """
     spark = documents.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/ngrams-{uuid.uuid4().hex}"
@@ -315,7 +320,6 @@ def scores(documents: DataFrame) -> DataFrame:
     asks = pair_asks(with_words.repartition(max(1, min(n, 10_000))), files, words, parts)
     of_pairs = stored(asks.groupBy("part").applyInArrow(pair_answers, PAIR_ANSWERS), "pairs")
     factors = discounts(sum_spectra(of_pairs))
-    spread, spread_facts = sum_facts(of_pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,8 +331,8 @@ def scores(documents: DataFrame) -> DataFrame:
                 order, _, begins = placed(block, pairs, answers_of(row, "of_words", "spreads", np.uint32), parts)
                 facts = np.zeros((block["words"].size, DISCOUNTED + 2), np.float32)
                 facts[first[order][begins]] = answers_of(row, "of_pairs", "histories", np.float32).reshape(-1, DISCOUNTED + 2)
-                _, here, there = np.intersect1d(block["words"], spread, assume_unique=True, return_indices=True)
-                facts[here] = spread_facts[there]
+                for history in row["of_spread"] or []:
+                    facts[np.searchsorted(block["words"], np.int64(history["word"]).view(np.uint64))] = history["facts"]
                 seen = np.empty(pairs.size, np.uint32)
                 seen[order] = answers_of(row, "of_pairs", "counts", np.uint32)
                 second = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -337,11 +341,12 @@ def scores(documents: DataFrame) -> DataFrame:
                 add = lambda x: np.add.reduceat(x, block["edges"][:-1])
                 n = np.diff(block["edges"])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": block["ids"], "n_tokens": n, "n_known": add((counts > 0)[block["codes"]].astype(np.int64)),
+                    "doc_id": pa.array(block["ids"], mask=block["nameless"] > 0), "n_tokens": n, "n_known": add((counts > 0)[block["codes"]].astype(np.int64)),
                     "train_tokens": np.full(n.size, total), "base_score": add(words.base(counts)[block["codes"]]),
                     "score": add(each[at])})
 
-    return with_words.join(gathered(of_pairs, "of_pairs", "counts", "histories"), "block").mapInArrow(
+    answered = with_words.join(gathered(of_pairs, "of_pairs", "counts", "histories"), "block")
+    return answered.join(spread_histories(of_pairs), "block", "left").mapInArrow(
         run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -351,15 +356,27 @@ def sum_spectra(answers: DataFrame) -> np.ndarray:
     return sum((np.frombuffer(r["spectrum"], np.int64) for r in rows), np.zeros(DISCOUNTED + 1, np.int64))
 
 
-def sum_facts(answers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Spread histories and their facts over all parts; a few entries a part reach the driver."""
-    rows = answers.where("spread is not null").select("spread", "spread_facts").collect()
-    words = np.frombuffer(b"".join(r["spread"] for r in rows), np.uint64)
-    facts = np.frombuffer(b"".join(r["spread_facts"] for r in rows), np.float32).reshape(-1, DISCOUNTED + 2)
-    words, at = np.unique(words, return_inverse=True)
-    total = np.zeros((words.size, DISCOUNTED + 2))
-    np.add.at(total, at, facts)
-    return words, total.astype(np.float32)
+def spread_histories(answers: DataFrame) -> DataFrame:
+    """For each block, the spread histories it needs with their facts summed over all parts: ``block, of_spread``."""
+    names = [f"f{k}" for k in range(DISCOUNTED + 2)]
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.frombuffer(x.as_buffer(), np.int64) for x in batch["asked"]]
+            blocks = np.repeat(batch["block"].to_numpy(), [w.size for w in words])
+            yield pa.RecordBatch.from_pydict({"block": blocks, "word": np.concatenate([np.empty(0, np.int64), *words])})
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, facts in zip(batch["spread"], batch["spread_facts"]):
+                each = np.frombuffer(facts.as_buffer(), np.float32).reshape(-1, len(names)).astype(float)
+                yield pa.RecordBatch.from_pydict({"word": np.frombuffer(words.as_buffer(), np.int64), **dict(zip(names, each.T.copy()))})
+
+    facts = (answers.where("spread is not null").select("spread", "spread_facts")
+             .mapInArrow(parts, ", ".join(["word long", *(f"{n} double" for n in names)]))
+             .groupBy("word").agg(F.array(*(F.sum(n) for n in names)).alias("facts")))
+    needed = answers.select("block", "asked").mapInArrow(needs, "block long, word long").distinct()
+    return needed.join(facts, "word").groupBy("block").agg(F.collect_list(F.struct("word", "facts")).alias("of_spread"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,14 @@ def test_followers_of_a_common_word_are_spread(documents, monkeypatch):
     assert max(sizes.values()) < 0.4 * sum(sizes.values())
 
 
+def test_ids_come_back_as_they_are(documents):
+    ids = [None, 2 ** 60 + 1, 2 ** 60 + 1, 5, None]
+    docs = documents(*((i, "a b a") for i in ids)).withColumn("learn", F.lit(True))
+    got = katz.scores(docs).collect()
+    assert sorted(r["doc_id"] or 0 for r in got) == [0, 0, 5, 2 ** 60 + 1, 2 ** 60 + 1]
+    assert [r["doc_id"] for r in got].count(None) == 2 and len({r["score"] for r in got}) == 1
+
+
 def test_no_texts_to_score(documents):
     assert katz.scores(documents().withColumn("learn", F.lit(True))).count() == 0
 
