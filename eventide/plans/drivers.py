@@ -67,3 +67,12 @@ s AS (SELECT *, (SELECT min(changed_at) FROM v WHERE v.driver_id = b.driver_id A
 SELECT driver_id, changed_at AS on_duty_since, change_id, changed_at + INTERVAL 10 HOUR AS alert_time
 FROM s WHERE off IS NULL OR off > changed_at + INTERVAL 10 HOUR
 """
+
+FIRST_RIDE_WAIT_SQL = f"""
+WITH v AS (SELECT *, coalesce(upper(trim(status)) = 'ON_DUTY', false) AS is_on FROM {_VERSIONS}),
+c AS (SELECT * FROM v QUALIFY is_on AND NOT lag(is_on, 1, false) OVER (PARTITION BY driver_id ORDER BY changed_at)),
+r AS (SELECT c.change_id, min((event_time, ride_id)) AS first FROM c JOIN taxi_rides r ON r.driver_id = c.driver_id AND is_start
+        AND event_time BETWEEN changed_at AND changed_at + INTERVAL 4 HOUR GROUP BY c.change_id)
+SELECT change_id, driver_id, changed_at, first[2] AS ride_id, (epoch_us(first[1]) - epoch_us(changed_at)) / 6e7 AS wait_minutes
+FROM c LEFT JOIN r USING (change_id)
+"""

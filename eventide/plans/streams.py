@@ -19,7 +19,7 @@ from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming import buffered
-from eventide.streaming.duty import current_history, history_writer, stream_duty_alerts
+from eventide.streaming.duty import current_history, history_writer, stream_duty_alerts, stream_first_rides
 from eventide.streaming.feeds import Feed, run_feeds
 from eventide.streaming.files import run_available, stream_table
 from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_dedup_first, stream_inactivity_count,
@@ -27,6 +27,7 @@ from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_de
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
 from eventide.streaming.stateful import stream_fraud_alerts
+from eventide.streaming.summaries import percentiles_by_period, summary_writer
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
 
@@ -247,6 +248,27 @@ def duty_limit_alerts_stream(spark: SparkSession, data_dir: str, max_files: int
                 max_files=max_files)
 
 
+def first_ride_wait_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """For each time a driver comes on duty, the first ride within four hours and the wait until then."""
+    return _run(spark, data_dir, "first_ride_wait", STATUS_INPUTS, stream_first_rides, max_files=max_files)
+
+
+def fare_percentiles_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Percentiles of fare amounts by hour, day and month, from hourly summaries that a stream adds to.
+
+    The watermark lies on the time of arrival: a fare counts however late it comes, and copies, which
+    share that time, are told without keeping all fares in state.
+    """
+    def amounts(fares):
+        return (fares.dropDuplicatesWithinWatermark(["ride_id"]).where(~F.isnan("total_fare"))
+                .select("start_time", F.col("total_fare").cast("double").alias("amount")))
+
+    summaries = _run(spark, data_dir, "fare_percentiles", [("taxi_fares", "ingest_time")], amounts,
+                     lambda path: summary_writer(path, "start_time", "amount"), max_files)
+    return percentiles_by_period(summaries, ["hour", "day", "month"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}).withColumnRenamed(
+        "n", "fares")
+
+
 def driver_status_history_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Driver status versions with the spans in which they hold, kept up to date by a stream of changes."""
     log = _run(spark, data_dir, "driver_status_history", [("driver_status_changes", "changed_at")], lambda changes: changes,

@@ -1,11 +1,11 @@
-"""Driver duty from a stream of status changes: alarms for long stints, and a history table."""
+"""Driver duty from a stream of status changes: alarms for long stints, waits for a first ride, and a history table."""
 
 from __future__ import annotations
 
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Agg, running, time_chunk
@@ -50,13 +50,64 @@ class DutyLimit(KeyedProcess):
         return [(driver, utc(since), change, utc(at))]
 
 
+def _on_duty() -> Column:
+    return F.coalesce(F.upper(F.trim("status")) == "ON_DUTY", F.lit(False))
+
+
 def stream_duty_alerts(changes: DataFrame, hours: int = 10) -> DataFrame:
     """Stints on duty of more than ``hours``; ``changes`` has a watermark on ``changed_at``."""
-    on_duty = F.coalesce(F.upper(F.trim("status")) == "ON_DUTY", F.lit(False))
-    return run_process(changes.withColumn("on_duty", on_duty), "driver_id", "changed_at",
+    return run_process(changes.withColumn("on_duty", _on_duty()), "driver_id", "changed_at",
                        {"change_id": "long", "on_duty": "boolean"}, DutyLimit(hours), DUTY_ALERT_SCHEMA)
 
 
+FIRST_RIDE_SCHEMA = "change_id long, driver_id long, changed_at timestamp, ride_id long, wait_minutes double"
+
+
+class FirstRide(KeyedProcess):
+    """Waits of a driver who came on duty: each is a timer, named by the change, that the next ride ends.
+
+    At one instant changes come before rides, and the last of several changes counts.
+    """
+
+    states = {"status": "at long, on_duty boolean, before boolean"}
+
+    def __init__(self, hours: int):
+        self.limit = hours * HOUR
+
+    def on_row(self, driver, row, values, timers):
+        at, is_ride, number, on_duty = row
+        if is_ride:
+            waits = sorted(timers.items())
+            timers.clear()
+            return [(int(change), driver, utc(end - self.limit), number, (at - end + self.limit) / (HOUR / 60))
+                    for change, end in waits]
+        last, was_on, before = values.get("status", (None, False, False))
+        if last != at:
+            before = was_on
+        for change in [c for c, end in timers.items() if end == at + self.limit]:
+            del timers[change]
+        if on_duty and not before:
+            timers[str(number)] = at + self.limit
+        values["status"] = (at, on_duty, before)
+        return []
+
+    def on_timer(self, driver, name, at, values, timers):
+        return [(int(name), driver, utc(at - self.limit), None, None)]
+
+
+def stream_first_rides(rides: DataFrame, changes: DataFrame, hours: int = 4) -> DataFrame:
+    """The first START within ``hours`` of each time that a driver comes on duty, or nulls once they are over.
+
+    Both streams have watermarks on their event times. Copies of a ride change nothing.
+    """
+    came = changes.select("driver_id", F.col("changed_at").alias("at"), F.lit(False).alias("is_ride"),
+                          F.col("change_id").alias("number"), _on_duty().alias("on_duty"))
+    starts = rides.where("is_start").select("driver_id", F.col("event_time").alias("at"), F.lit(True).alias("is_ride"),
+                                            F.col("ride_id").alias("number"), F.lit(True).alias("on_duty"))
+    return run_process(came.unionByName(starts), "driver_id", "at",
+                       {"is_ride": "boolean", "number": "long", "on_duty": "boolean"}, FirstRide(hours), FIRST_RIDE_SCHEMA)
+
+
 VERSION = ["change_id", "status", "vehicle_class"]
 HISTORY_SCHEMA = ("driver_id long, valid_from timestamp, change_id long, status string, vehicle_class string, "
                   "valid_to timestamp")

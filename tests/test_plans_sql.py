@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same
 
 MODULES = ["fare_windows", "cards", "rides", "two_streams", "words", "lateness", "triggers", "drivers", "ingest",
-           "dispatch"]
+           "dispatch", "demand", "card_risk"]
 FUNCTION_FOR = {"INTERVAL_PAIRS_SQL": "interval_pairs"}
 
 

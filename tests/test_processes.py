@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventide.streaming.duty import stream_duty_alerts
+from eventide.streaming.duty import stream_duty_alerts, stream_first_rides
 from eventide.streaming.files import run_available
 from eventide.streaming.firing import FIRE, FIRE_AND_PURGE, PURGE, FiringWindows, fire_windows
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
@@ -181,3 +181,22 @@ def test_duty_alarm_is_called_off(spark, tmp_path):
     # A break of 2 that a later change of the same instant takes back changes nothing.
     assert land(*hours(("BREAK", 12, 22), ("ON_DUTY", 12, 23), ("OFF_DUTY", 40, 59))) == [(2, 20, 11), (3, 32, 16)]
     assert land(*hours(("OFF_DUTY", 90, 59))) == []
+
+
+def test_first_ride_ends_all_waits_of_a_driver(spark, tmp_path):
+    """Keys are statuses, or "ride", here and ``n`` is ten times the driver plus a number of the row."""
+    def waits(s):
+        driver = (F.col("n") / 10).cast("long").alias("driver_id")
+        changes = s.where("key <> 'ride'").select(driver, F.col("n").alias("change_id"), F.col("key").alias("status"),
+                                                  F.col("at").alias("changed_at"))
+        rides = s.where("key = 'ride'").select(driver, F.col("n").alias("ride_id"), F.lit(True).alias("is_start"),
+                                               F.col("at").alias("event_time"))
+        return stream_first_rides(rides, changes).select("change_id", "ride_id", "wait_minutes")
+
+    land = Landing(spark, tmp_path, "1 hour", waits)
+    hours = lambda *rows: [(status, int(3600 * at), n) for status, at, n in rows]
+    # 1 comes on duty twice before a ride, 2 gets one exactly after four hours, 3 too late, 4 stays off by a later change.
+    assert land(*hours(("ON_DUTY", 1, 10), ("on_duty ", 1, 20), ("ON_DUTY", 1, 30), ("ON_DUTY", 1, 40), ("BREAK", 1, 41))) == []
+    assert land(*hours(("ride", 5, 25), ("ride", 5, 26), ("ride", 5.5, 35), ("ride", 2, 45), ("BREAK", 2, 11), ("ON_DUTY", 3, 12),
+                       ("ride", 4, 15), ("ride", 4, 15))) == [(10, 15, 180.0), (12, 15, 60.0)]
+    assert land(*hours(("OFF_DUTY", 40, 99))) == [(20, 25, 240.0), (30, None, None)]

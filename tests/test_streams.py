@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ CASES = [
     (streams.broadcast_enrichment_stream, two_streams.BROADCAST_ENRICHMENT_SQL),
     (streams.duty_limit_alerts_stream, drivers.DUTY_LIMIT_ALERTS_SQL),
     (streams.driver_status_history_stream, drivers.DRIVER_STATUS_HISTORY_SQL),
+    (streams.first_ride_wait_stream, drivers.FIRST_RIDE_WAIT_SQL),
     (streams.ride_fare_enrichment_stream, two_streams.RIDE_FARE_ENRICHMENT_SQL),
 ]
 
@@ -83,6 +85,21 @@ def test_part_files_may_lie_in_any_order(spark, data_root, tmp_path):
     assert_same(streams.resumable_stream(spark, str(tmp_path)), str(tmp_path), fare_windows.TIPS_PER_DRIVER_WINDOW_SQL)
 
 
+def test_percentiles_of_hours_merge_into_days_and_months(spark, dense_parts):
+    """Every percentile is within one percent of rank of the fares themselves, and counts add up."""
+    got = streams.fare_percentiles_stream(spark, dense_parts, max_files=1).toPandas()
+    fares = spark.read.parquet(f"{dense_parts}/taxi_fares.parquet").dropDuplicates(["ride_id"]).toPandas()
+    fares = fares[fares.total_fare.notna()]
+    assert set(got.groupby("level").fares.sum()) == {len(fares)} and set(got.level) == {"hour", "day", "month"}
+    for row in got.itertuples():
+        start = row.window_start
+        end = start + {"hour": pd.DateOffset(hours=1), "day": pd.DateOffset(days=1), "month": pd.DateOffset(months=1)}[row.level]
+        amounts = fares[(fares.start_time >= start) & (fares.start_time < end)].total_fare
+        assert len(amounts) == row.fares and row.p50 <= row.p90 <= row.p99
+        for value, q in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
+            assert (amounts < value).mean() <= q + 0.01 and (amounts <= value).mean() >= q - 0.01
+
+
 def test_status_history_takes_changes_of_any_age(spark, data_root, tmp_path):
     changes = spark.read.parquet(os.path.join(data_root, "sf0.001", "driver_status_changes.parquet"))
     rows = changes.withColumn("part", F.pmod(F.hash("change_id"), F.lit(3))).cache()
