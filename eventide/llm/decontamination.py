@@ -3,9 +3,9 @@
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. Every
 benchmark text gives its windows of ten consecutive words, or a single shorter one. The
 windows of all documents are looked up among them by hash, and hits are verified on the words
-themselves. Up to :data:`BROADCAST_WINDOWS` windows, each task holds their hashes and drops
-all other places of a document at once; beyond that, all places are joined with the windows
-by a shuffle.
+themselves. Up to :data:`BROADCAST_WINDOWS` windows, each task holds their hashes; beyond that,
+it holds a table of bits, of at most :data:`FILTER_BITS`, with one set for each hash. Either way
+nearly all places of a document that match nothing are dropped before the join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from eventide.llm.tables import unused
 
 WINDOW = 10
 BROADCAST_WINDOWS = 100_000
+FILTER_BITS = 1 << 28
+BITS_PER_WINDOW = 32
 MARKERS = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,6 +42,30 @@ def windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
             .withColumn("length", F.size("gram")))
 
 
+def bit_filter(grams: DataFrame, count: int):
+    """A test of a gram that holds for all of ``grams`` and, while they fit, for few others.
+
+    Spark sets the bits in pieces of 4 KB; what comes to the driver is bounded by ``FILTER_BITS``.
+    """
+    piece = 32_768
+    size = min(max(piece, 1 << (count * BITS_PER_WINDOW).bit_length()), FILTER_BITS)
+    place = lambda gram: F.pmod(F.xxhash64(gram), F.lit(size))
+    bit = place("gram") + 1
+    pieces = grams.groupBy(F.bitmap_bucket_number(bit).alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = bytearray(size // 8)
+    for r in pieces.toLocalIterator():
+        table[(r["piece"] - 1) * piece // 8:r["piece"] * piece // 8] = r["bits"]
+    held = F.lit(bytes(table))
+
+    def maybe(gram: Column) -> Column:
+        byte = F.substring(held, F.shiftright(place(gram), 3).cast("int") + 1, F.lit(1))
+        return F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(
+            F.element_at(F.lit([1, 2, 4, 8, 16, 32, 64, 128]), F.pmod(place(gram), F.lit(8)).cast("int") + 1)) != 0
+
+    return maybe
+
+
 def hits(documents: DataFrame, benchmark: DataFrame, keys: list[str], size: int = WINDOW) -> DataFrame:
     """Every place of a document where a benchmark window occurs, and one row besides.
 
@@ -48,14 +74,15 @@ def hits(documents: DataFrame, benchmark: DataFrame, keys: list[str], size: int
     """
     grams = windows(benchmark, size)
     by_length = {r["length"]: r["count"] for r in grams.groupBy("length").count().collect()}  # at most ``size`` rows
-    held = None
-    if sum(by_length.values()) <= BROADCAST_WINDOWS:
+    count = sum(by_length.values())
+    if count <= BROADCAST_WINDOWS:
         held = [r["hash"] for r in grams.select(F.xxhash64("gram").alias("hash")).distinct().collect()]
+        maybe = lambda gram: F.xxhash64(gram).isin(held)
+    else:
+        maybe = bit_filter(grams, count)
 
     def places(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size("w") - n + 1)
-        if held is not None:
-            starts = F.filter(starts, lambda i: F.xxhash64(F.slice("w", i, n)).isin(held))
+        starts = F.filter(F.sequence(F.lit(1), F.size("w") - n + 1), lambda i: maybe(F.slice("w", i, n)))
         return F.when(F.size("w") >= n, F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.slice("w", i, n).alias("gram")))).otherwise(F.array())
 

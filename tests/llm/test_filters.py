@@ -83,11 +83,20 @@ def test_contamination(spark, documents):
     assert [r["doc_id"] for r in decontamination.without_benchmark_passages(docs, bench).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
-def test_many_windows_are_joined_by_shuffle(spark, documents, monkeypatch):
+def test_many_windows_are_filtered_by_bits(spark, documents, monkeypatch):
+    """Beyond the limit the results stay the same, even if the bits are too few and nearly all set."""
+    spell = lambda k: " ".join(f"w{k * j % 997}" for j in range(1, 60))
+    bench = spark.createDataFrame([(7, ITEM), *[(k, spell(k)) for k in range(100, 900)]], "item_id long, text string")
+    docs = documents((1, ITEM), (2, "one two"), (3, f"x {spell(250)} y"), (4, spell(1001)[:-9]), (5, None), (6, "z " * 3000))
+    rows = lambda: sorted(map(tuple, decontamination.contamination(docs, bench).collect()))
+    want = rows()
+    assert [r[2] for r in want] == [11, 0, 59, 0, 0, 0] and ["250"] == want[2][3]
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
-    bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
-    got = decontamination.contamination(documents((1, ITEM), (2, "one two")), bench).orderBy("doc_id").collect()
-    assert [r["n_hit"] for r in got] == [11, 0]
+    assert rows() == want
+    maybe = decontamination.bit_filter(decontamination.windows(bench), 40_000)
+    assert decontamination.windows(docs.withColumnRenamed("doc_id", "item_id")).where(maybe(F.col("gram"))).count() < 150
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 32_768)
+    assert rows() == want
 
 
 def test_targets_fill_by_weight(spark):
