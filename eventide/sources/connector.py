@@ -1,7 +1,8 @@
 """A pluggable parallel stream source over a partitioned, append-only log.
 
 The log is a folder with one sub-folder per reader partition (``partition=<n>``), each
-holding Parquet segments whose names sort in append order. The reader's offset is, per
+holding Parquet segments whose names sort in append order. A segment is a file, or a
+folder of files as Spark writes it. The reader's offset is, per
 partition, the number of segments already served, so a restarted query resumes each
 partition exactly where it stopped. Every micro-batch reads each partition's new
 segments in its own task with Arrow, as a message-queue connector reads its partitions.
@@ -58,12 +59,14 @@ class PartitionedLogReader(DataSourceStreamReader):
         return out
 
     def read(self, partition: SegmentRange):
-        import pyarrow.parquet as pq
+        import pyarrow.dataset as ds
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-        names = [f.name for f in self.schema.fields]
+        declared = to_arrow_schema(self.schema)
         for seg in partition.segments:
-            table = pq.read_table(os.path.join(partition.folder, seg), columns=names)
-            yield from table.to_batches()
+            # Timestamps may be stored in other units than Spark takes.
+            for batch in ds.dataset(os.path.join(partition.folder, seg)).to_batches(columns=declared.names):
+                yield batch.cast(declared)
 
     def commit(self, end: dict) -> None:
         return None
