@@ -48,6 +48,10 @@ def _batches(path: str):
     return lambda writer: writer.foreachBatch(batch_writer(path))
 
 
+def _updates(path: str):
+    return lambda writer: writer.outputMode("update").foreachBatch(batch_writer(path))
+
+
 def top_driver_per_window(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """For each one-minute window, the driver with the largest tip sum, from a fare stream."""
     return _run(spark, data_dir, "top_driver_per_window", [("taxi_fares", "start_time")],
@@ -139,16 +143,16 @@ def session_window_stream(spark: SparkSession, data_dir: str, max_files: int | N
         "account_id", "session_start", "session_end", "n", "amount_sum")
 
 
-def completed_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_rides_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Completed-ride facts upserted from the ride and fare streams.
 
-    Versions are appended to the sink exactly once per batch; the fact table is the latest
-    version per ride.
+    Each batch writes the rows that it changed under its own number; the fact table is the latest
+    row per ride.
     """
-    versions = _run(spark, data_dir, "completed_rides", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")],
-                    lambda r, f: stream_ride_facts(ride_fact_parts(r, f)))
-    latest = versions.groupBy("ride_id").agg(F.max("version").alias("version"))
-    return versions.join(latest, ["ride_id", "version"]).drop("version")
+    rows = _run(spark, data_dir, "completed_rides", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")],
+                lambda r, f: stream_ride_facts(ride_fact_parts(r, f)), _updates, max_files)
+    latest = rows.groupBy("ride_id").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["ride_id", "batch"]).drop("batch")
 
 
 def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

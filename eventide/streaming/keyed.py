@@ -10,7 +10,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -132,49 +132,24 @@ def stream_inactivity_count(txns: DataFrame, timeout_seconds: int = 60) -> DataF
                           INACTIVITY_SCHEMA, step, due)
 
 
-FACT_SCHEMA = ("ride_id long, driver_id long, start_time timestamp, end_time timestamp, duration_minutes long, "
-               "passenger_cnt smallint, in_box boolean, tip float, total_fare float, version long")
-FACT_STATE = ("driver_id long, start_us long, end_us long, passengers int, in_box boolean, "
-              "tip double, total double, has_fare boolean, version long")
-
-
-def _fact_fn(key, batches, state):
-    cols = ["ride_id", "driver_id", "start_time", "end_time", "duration_minutes", "passenger_cnt", "in_box",
-            "tip", "total_fare", "version"]
-    ride = int(key[0])
-    st = list(state.get) if state.exists else [None, None, None, None, None, None, None, False, 0]
-    before = tuple(st)
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            if r["side"] == "start":
-                p = r["passengers"]
-                st[0], st[1] = int(r["driver_id"]), int(r["t_us"])
-                st[3], st[4] = (None if p is None or pd.isna(p) else int(p)), bool(r["in_box"])
-            elif r["side"] == "end":
-                st[2] = int(r["t_us"])
-            else:
-                tip = r["tip"]
-                st[5] = None if tip is None or pd.isna(tip) else float(tip)
-                st[6], st[7] = float(r["total"]), True
-    out = []
-    if tuple(st) != before and st[1] is not None and st[2] is not None:
-        st[8] += 1
-        out.append((ride, st[0], _ts(st[1]), _ts(st[2]), (st[2] - st[1]) // (60 * US),
-                    None if st[3] is None or pd.isna(st[3]) else int(st[3]), bool(st[4]),
-                    st[5] if st[7] else None, st[6] if st[7] else None, st[8]))
-    state.update(tuple(None if (isinstance(v, float) and pd.isna(v)) else v for v in st))
-    yield pd.DataFrame(out, columns=cols)
-
-
 def stream_ride_facts(parts: DataFrame) -> DataFrame:
-    """Versions of the fact row of each completed ride, upserted as START, END and fare arrive.
+    """The fact row of each completed ride, upserted as START, END and fare arrive in any order.
 
-    ``parts`` is the tagged union of ride events and fares (:func:`ride_fact_parts`). A new
-    version is emitted whenever a completed ride's row changes; the latest version per
-    ride is the fact table. Copies change nothing and emit nothing.
+    ``parts`` is the tagged union of ride events and fares (:func:`ride_fact_parts`). Copies of a part
+    are equal, so the maximum of each field is its value. In output mode ``update`` a batch gives the
+    rows of the rides that it touched; the latest row of each ride is the fact table.
     """
-    return parts.groupBy("ride_id").applyInPandasWithState(
-        _fact_fn, FACT_SCHEMA, FACT_STATE, "append", GroupStateTimeout.NoTimeout)
+    def of(side: str, column: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(column)))
+
+    facts = parts.groupBy("ride_id").agg(
+        of("start", "driver_id").alias("driver_id"), of("start", "at").alias("start_time"), of("end", "at").alias("end_time"),
+        of("start", "passenger_cnt").alias("passenger_cnt"), of("start", "in_box").alias("in_box"),
+        of("fare", "tip").alias("tip"), of("fare", "total_fare").alias("total_fare"))
+    minutes = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60 * US))
+    return facts.where("start_time IS NOT NULL AND end_time IS NOT NULL").select(
+        "ride_id", "driver_id", "start_time", "end_time", minutes.alias("duration_minutes"), "passenger_cnt", "in_box",
+        "tip", "total_fare")
 
 
 def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
@@ -182,14 +157,9 @@ def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:
     from eventide.functions import geo
 
     r = rides.select("ride_id", F.when(F.col("is_start"), F.lit("start")).otherwise(F.lit("end")).alias("side"),
-                     "driver_id", F.unix_micros("event_time").alias("t_us"),
-                     F.col("passenger_cnt").cast("int").alias("passengers"), geo.ride_in_box().alias("in_box"),
-                     F.lit(None).cast("double").alias("tip"), F.lit(None).cast("double").alias("total"))
-    f = fares.select("ride_id", F.lit("fare").alias("side"), F.lit(None).cast("long").alias("driver_id"),
-                     F.lit(None).cast("long").alias("t_us"), F.lit(None).cast("int").alias("passengers"),
-                     F.lit(None).cast("boolean").alias("in_box"), F.col("tip").cast("double").alias("tip"),
-                     F.col("total_fare").cast("double").alias("total"))
-    return r.unionByName(f)
+                     "driver_id", F.col("event_time").alias("at"), "passenger_cnt", geo.ride_in_box().alias("in_box"))
+    f = fares.select("ride_id", F.lit("fare").alias("side"), "tip", "total_fare")
+    return r.unionByName(f, allowMissingColumns=True)
 
 
 def settled_alerts(alerts: DataFrame) -> DataFrame:
