@@ -77,6 +77,44 @@ def test_no_row_is_lost_between_batches(spark, dense_parts, job, sql):
     assert_same(job(spark, dense_parts, max_files=1), dense_parts, sql)
 
 
+@pytest.fixture(scope="module")
+def parts(spark, data_root, tmp_path_factory):
+    """Feeds as folders of three part files in arrival order."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name, came in (("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time"), ("driver_status_changes", "ingest_time"),
+                       ("text_lines", "ingest_time"), ("word_controls", "ts")):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
+        rows = table.withColumn("part", F.ntile(3).over(Window.orderBy(came)))
+        for part in (1, 2, 3):
+            rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+PARTED = [
+    (streams.completed_rides_stream, two_streams.COMPLETED_RIDES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", [pytest.param(j, s, id=j.__name__) for j, s in PARTED])
+def test_later_batches_go_on_from_earlier_ones(spark, parts, job, sql):
+    assert_same(job(spark, parts, max_files=1), parts, sql)
+
+
+@pytest.mark.parametrize("job", [j for j, _ in PARTED[:5]], ids=lambda j: j.__name__)
+def test_state_of_frequent_keys_stays_out_of_python(spark, data_root, monkeypatch, job):
+    """A word, driver or account may have a tenth of all rows, so no process takes a key's rows whole."""
+    plans = []
+
+    def note(feeds, build, *_):
+        plans.append(build(*(feed.stream() for feed in feeds))._jdf.queryExecution().toString())
+        raise StopIteration
+
+    monkeypatch.setattr(streams, "run_feeds", note)
+    with pytest.raises(StopIteration):
+        job(spark, os.path.join(data_root, "sf0.001"))
+    assert "Aggregate" in plans[0] and "InPandas" not in plans[0]
+
+
 def test_part_files_may_lie_in_any_order(spark, data_root, tmp_path):
     fares = spark.read.parquet(os.path.join(data_root, "sf0.001", "taxi_fares.parquet"))
     rows = fares.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_time"))).cache()
