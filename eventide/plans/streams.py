@@ -106,9 +106,10 @@ def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", "txn_id", "ts", "amount", "small_txn_id")
 
 
-def dedup_first_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_first_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """First-arriving event per ride from the ride stream."""
-    return _run(spark, data_dir, "dedup_first", [("taxi_rides", "ingest_time")], stream_dedup_first)
+    return _run(spark, data_dir, "dedup_first", [("taxi_rides", "ingest_time")], stream_dedup_first, _updates,
+                max_files).drop("batch")
 
 
 def keyed_process_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

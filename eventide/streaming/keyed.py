@@ -1,18 +1,16 @@
-"""Keyed streaming detectors with state and event-time timers (``applyInPandasWithState``).
+"""Keyed streaming detectors with state and event-time timers.
 
 Detectors that depend on event order hold a key's rows until the watermark has passed them;
-the others take rows as they arrive.
+the others take rows as they arrive, in aggregates that the state store keeps.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.streaming.ordered import in_event_order, utc
 from eventide.streaming.process import KeyedProcess, run_process
@@ -22,46 +20,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 US = 1_000_000
 
 
-def _us(series: pd.Series):
-    return pd.to_datetime(series, utc=True).astype("int64") // 1000
-
-
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us * 1000, tz="UTC")
-
-
-RIDE_COLS = ["ride_id", "is_start", "event_time", "start_lon", "start_lat", "end_lon", "end_lat",
-             "passenger_cnt", "taxi_id", "driver_id", "ingest_time"]
-RIDE_SCHEMA = ("ride_id long, is_start boolean, event_time timestamp, start_lon float, start_lat float, "
-               "end_lon float, end_lat float, passenger_cnt smallint, taxi_id long, driver_id long, "
-               "ingest_time timestamp")
-
-
-JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _first_arrival(key, batches, state):
-    if state.exists:
-        yield pd.DataFrame(columns=["row"])
-        return
-    rows = pd.concat(list(batches))
-    rows = rows.assign(_end=~rows["is_start"]).sort_values(["ingest_time", "_end"], kind="stable")
-    state.update((True,))
-    yield rows.head(1)[["row"]]
-
-
 def stream_dedup_first(rides: DataFrame) -> DataFrame:
     """The first-arriving event of each ride; every later event of the ride is dropped.
 
-    The seen flag is kept per ride for as long as the query runs (the key space grows with
-    the feed); within a batch the earliest arrival wins, START before END on ties. Rows
-    pass the keyed step as JSON text, which keeps NaN and null apart.
+    Within a batch the earliest arrival wins, START before END on ties. The first event is kept per
+    ride for as long as the query runs, with the time of the batch that brought it: only that batch
+    hands it on. The result is for output mode ``update``.
     """
-    packed = rides.select("ride_id", "is_start", "ingest_time",
-                          F.to_json(F.struct(*RIDE_COLS), JSON_TIME).alias("row"))
-    firsts = packed.groupBy("ride_id").applyInPandasWithState(
-        _first_arrival, "row string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return firsts.select(F.from_json("row", RIDE_SCHEMA, JSON_TIME).alias("r")).select("r.*")
+    others = [c for c in rides.columns if c not in ("ride_id", "ingest_time")]
+    arrival = F.struct("ingest_time", (~F.col("is_start")).alias("is_end"), *others)
+    firsts = (rides.withColumn("batch_time", F.current_timestamp()).groupBy("ride_id")
+              .agg(F.min(arrival).alias("r"), F.min("batch_time").alias("batch_time")))
+    return firsts.where(F.col("batch_time") == F.current_timestamp()).select(
+        *[F.col("ride_id") if c == "ride_id" else F.col(f"r.{c}") for c in rides.columns])
 
 
 KEYED_PROCESS_SCHEMA = "kind string, driver_id long, ride_id long, at timestamp, gap_seconds long"
