@@ -7,7 +7,9 @@ so Spark combines partial results before the shuffle; the hot driver is split by
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+from statistics import median
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,11 +93,14 @@ def window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares and their median tip per driver and hour, from a function over each window's rows."""
-    def median_tip(driver, start, end, rows):
-        return pd.DataFrame({"driver_id": [driver], "window_start": [start], "window_end": [end], "fares": [len(rows)],
-                             "median_tip": [rows["tip"].astype("float64").median()]})
+    rows = fares(spark, data_dir)
+    tip = rows.columns.index("tip")
+
+    def median_tip(driver, start, end, window):
+        tips = [row[tip] for row in window if row[tip] is not None and not math.isnan(row[tip])]
+        return [(driver, start, end, len(window), median(tips) if tips else None)]
 
-    return apply_to_windows(fares(spark, data_dir), "driver_id", "start_time", "1 hour", median_tip,
+    return apply_to_windows(rows, "driver_id", "start_time", "1 hour", median_tip,
                             "driver_id long, window_start timestamp, window_end timestamp, fares long, median_tip double")
 
 

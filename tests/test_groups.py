@@ -1,5 +1,6 @@
 """Functions of a caller over keyed rows, against plain loops. All rows are made up for the tests."""
 
+import datetime as dt
 import random
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import calendar_window, span, with_windows
 from eventide.operators.groups import Accumulator, accumulate, cogroup, running_fold
+from eventide.operators.windows import apply_to_windows
 
 
 def made_up(n=3000):
@@ -52,3 +54,17 @@ def test_windows_may_overlap_and_differ_in_length(spark):
         (0, "02-01", "03-01"), (0, "02-17", "02-24"), (1, "02-01", "03-01"), (1, "02-24", "03-02"),
         (2, "02-24", "03-02"), (2, "03-01", "03-04"), (2, "03-01", "04-01"),
         (3, "03-01", "03-04"), (3, "03-01", "04-01"), (3, "03-02", "03-09")]
+
+
+def test_a_window_function_gets_key_bounds_and_all_rows(spark):
+    at = [dt.datetime(2020, 1, 1, h, m, tzinfo=dt.timezone.utc) for h, m in ((0, 0), (0, 59), (1, 0), (0, 30))]
+    rows = spark.createDataFrame(list(zip("aaab", at, [3, None, 5, 7])), "key string, at timestamp, n int")
+
+    def told(key, start, end, window):
+        hours = (end - start).total_seconds() / 3600
+        return [(key, start.astimezone(dt.timezone.utc).hour, hours, n) for _, _, n in window] + [(key, None, None, len(window))]
+
+    found = apply_to_windows(rows, "key", "at", "1 hour", told, "key string, hour int, hours double, n int")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("a", 0, 1.0, 3), ("a", 0, 1.0, None), ("a", None, None, 2), ("a", 1, 1.0, 5), ("a", None, None, 1),
+        ("b", 0, 1.0, 7), ("b", None, None, 1)], key=repr)
