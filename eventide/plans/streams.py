@@ -26,7 +26,7 @@ from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_de
                                       stream_keyed_process, stream_ride_facts)
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
-from eventide.streaming.stateful import stream_fraud_alerts
+from eventide.streaming.stateful import settled_lines_and_controls, stream_fraud_alerts, unblocked_writer
 from eventide.streaming.summaries import percentiles_by_period, summary_writer
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
@@ -281,14 +281,10 @@ def driver_status_history_stream(spark: SparkSession, data_dir: str, max_files:
     return current_history(log).select("driver_id", "valid_from", "valid_to", "change_id", "status", "vehicle_class")
 
 
-def control_stream_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_stream_filter_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Word tokens kept after the control stream's blocks, from both inputs as streams."""
-    def build(lines, controls):
-        facts = buffered.tagged(words.tokenize_lines(lines), "word", "ingest_time", 1, 0, ["line_id", "pos", "word"])
-        versions = buffered.tagged(controls, "word", "ts", 0, "control_id", ["control_id"])
-        return buffered.hold_until_watermark(versions, facts, buffered.keep_unblocked, buffered.KEPT_TOKEN_SCHEMA)
-
-    return _run(spark, data_dir, "control_stream_filter", [("text_lines", "ingest_time"), ("word_controls", "ts")], build)
+    return _run(spark, data_dir, "control_stream_filter", [("text_lines", "ingest_time"), ("word_controls", "ts")],
+                settled_lines_and_controls, unblocked_writer, max_files).drop("batch")
 
 
 def broadcast_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,38 @@
-"""Fraud alerts from a stream of card transactions."""
+"""Fraud alerts, ride statuses and blocked words from settled rows and what earlier batches left behind."""
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventide.operators.joins import asof_join
+from eventide.operators.scan import Agg, running, time_chunk
+from eventide.plans import cards, words
 from eventide.streaming.ordered import in_event_order, utc
+from eventide.streaming.settled import carrying_writer, settled
+
+
+def settled_lines_and_controls(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """Lines that the watermark of both streams has passed, and all control words as they come."""
+    return settled(lines.select("ingest_time", "line_id", "line")).unionByName(
+        controls.select("word", "ts"), allowMissingColumns=True)
+
+
+def unblocked_writer(folder: str):
+    """Writes the words of :func:`settled_lines_and_controls` that no control word had blocked.
+
+    State is the time since which each word is blocked.
+    """
+    def step(rows: DataFrame, blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        controls = blocked.unionByName(rows.where("word IS NOT NULL").select("word", "ts"))
+        kept = words.drop_blocked(words.tokenize_lines(rows.where("line IS NOT NULL")), controls)
+        return (kept.select("line_id", "pos", "word"),
+                words.blocked_since(controls).withColumnRenamed("blocked_at", "ts"))
+
+    return carrying_writer(folder, step, "word string, ts timestamp")
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = "account_id long, txn_id long, ts timestamp, amount double, small_txn_id long"
 
