@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from eventide.functions.time import with_window
 from eventide.functions.values import money_sum, tip_sum
 from eventide.operators.joins import broadcast_if_small
-from eventide.plans import lateness, rides, words
+from eventide.plans import lateness, rides, two_streams, words
 from eventide.session import scratch_dir
 from eventide.sources.sinks import batch_writer
 from eventide.sources.tables import SCHEMAS, read_table
@@ -26,7 +26,8 @@ from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_de
                                       stream_keyed_process, stream_ride_facts)
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
-from eventide.streaming.stateful import settled_lines_and_controls, stream_fraud_alerts, unblocked_writer
+from eventide.streaming.stateful import (ride_status_writer, settled_lines_and_controls, settled_rides_and_changes,
+                                         stream_fraud_alerts, unblocked_writer)
 from eventide.streaming.summaries import percentiles_by_period, summary_writer
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
@@ -241,10 +242,10 @@ def asof_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         *_versions_and_facts(r, c), buffered.asof_decide, buffered.ASOF_SCHEMA))
 
 
-def keyed_co_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_co_process_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Rides started while not on duty, from the ride and status-change streams sharing state."""
-    return _run(spark, data_dir, "keyed_co_process", STATUS_INPUTS, lambda r, c: buffered.hold_until_watermark(
-        *_versions_and_facts(r, c), buffered.off_duty_decide, buffered.OFF_DUTY_SCHEMA))
+    return _run(spark, data_dir, "keyed_co_process", STATUS_INPUTS, settled_rides_and_changes,
+                lambda path: ride_status_writer(path, two_streams.off_duty), max_files).drop("batch")
 
 
 def duty_limit_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -121,13 +121,18 @@ def asof_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                                                "status", "vehicle_class")
 
 
-def keyed_co_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides started while the driver's status in force was not ON_DUTY."""
-    s = ride_status(spark, data_dir).withColumn("status", F.upper(F.trim("status")))
+def off_duty(ride_statuses: DataFrame) -> DataFrame:
+    """Of rides with the status in force (:func:`ride_status`), those whose status is not ON_DUTY."""
+    s = ride_statuses.withColumn("status", F.upper(F.trim("status")))
     return (s.where(F.col("change_id").isNotNull() & (F.col("status") != "ON_DUTY"))
             .select("ride_id", "driver_id", "event_time", "status", "change_id"))
 
 
+def keyed_co_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides started while the driver's status in force was not ON_DUTY."""
+    return off_duty(ride_status(spark, data_dir))
+
+
 def drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drivers")
 

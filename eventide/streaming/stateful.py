@@ -14,6 +14,36 @@ from eventide.streaming.ordered import in_event_order, utc
 from eventide.streaming.settled import carrying_writer, settled
 
 
+CHANGE_SCHEMA = "driver_id long, changed_at timestamp, change_id long, status string, vehicle_class string"
+CHANGE = ["driver_id", "changed_at", "change_id", "status", "vehicle_class"]
+
+
+def settled_rides_and_changes(rides: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct STARTs that the watermark of both streams has passed, and all changes as they come."""
+    starts = settled(rides.where("is_start").select("event_time", "ride_id", "driver_id"), distinct=True)
+    return starts.unionByName(changes.select(*CHANGE), allowMissingColumns=True)
+
+
+def ride_status_writer(folder: str, result: Callable[[DataFrame], DataFrame] = lambda rides: rides):
+    """Writes ``result`` of the rides of :func:`settled_rides_and_changes` with their driver's status in force.
+
+    State per driver is the status in force at the last settled ride, and changes after it.
+    """
+    def step(rows: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rides = rows.where("ride_id IS NOT NULL").select("ride_id", "driver_id", "event_time")
+        versions = known.unionByName(rows.where("change_id IS NOT NULL").select(*CHANGE))
+        until = rides.agg(F.max("event_time")).first()[0]
+        kept = versions
+        if until is not None:
+            after = running(versions, ["driver_id"], [F.col("changed_at"), F.col("change_id")], time_chunk("changed_at", 86_400),
+                            [Agg("next", "prev", F.col("changed_at"))], reverse=True)
+            kept = after.where(F.col("next").isNull() | (F.col("next") > F.lit(until))).select(*CHANGE)
+        return result(asof_join(rides, versions, ["driver_id"], "event_time", "changed_at", ["status", "vehicle_class"],
+                                "change_id")), kept
+
+    return carrying_writer(folder, step, CHANGE_SCHEMA)
+
+
 def settled_lines_and_controls(lines: DataFrame, controls: DataFrame) -> DataFrame:
     """Lines that the watermark of both streams has passed, and all control words as they come."""
     return settled(lines.select("ingest_time", "line_id", "line")).unionByName(
