@@ -26,8 +26,8 @@ from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_de
                                       stream_keyed_process, stream_ride_facts)
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
-from eventide.streaming.stateful import (ride_status_writer, settled_lines_and_controls, settled_rides_and_changes,
-                                         stream_fraud_alerts, unblocked_writer)
+from eventide.streaming.stateful import (fraud_alert_writer, ride_status_writer, settled_lines_and_controls,
+                                         settled_rides_and_changes, settled_transactions, unblocked_writer)
 from eventide.streaming.summaries import percentiles_by_period, summary_writer
 from eventide.streaming.windows import flatten_window, stream_tips_per_driver, stream_top_driver
 
@@ -97,14 +97,14 @@ def print_sink(spark: SparkSession, data_dir: str, prefix: str = "rides") -> Dat
     return spark.read.parquet(f"{root}/delivered").select(*SCHEMAS["taxi_rides"].fieldNames())
 
 
-def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Fraud alerts from a transaction stream, delivered once per batch to an alert sink.
 
     Each batch's alerts are written under the batch id, so a retried batch replaces its own
     delivery.
     """
-    return _run(spark, data_dir, "write_alerts", [("card_transactions", "ts")], stream_fraud_alerts, _batches).select(
-        "account_id", "txn_id", "ts", "amount", "small_txn_id")
+    return _run(spark, data_dir, "write_alerts", [("card_transactions", "ts")], settled_transactions, fraud_alert_writer,
+                max_files).select("account_id", "txn_id", "ts", "amount", "small_txn_id")
 
 
 def dedup_first_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

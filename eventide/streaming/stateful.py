@@ -10,10 +10,31 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import asof_join
 from eventide.operators.scan import Agg, running, time_chunk
 from eventide.plans import cards, words
-from eventide.streaming.ordered import in_event_order, utc
 from eventide.streaming.settled import carrying_writer, settled
 
 
+def settled_transactions(txns: DataFrame) -> DataFrame:
+    """Distinct transactions with an amount, once the watermark on ``ts`` has passed them."""
+    return settled(txns.where("amount IS NOT NULL").select("account_id", "ts", "txn_id", "amount"), distinct=True)
+
+
+def fraud_alert_writer(folder: str, within_seconds: int = 60):
+    """Writes the alerts of :func:`eventide.plans.cards.fraud_alerts` on :func:`settled_transactions`.
+
+    State per account is the last transaction; it expires ``within_seconds`` later, since no
+    transaction to come could pair with it.
+    """
+    def step(txns: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+        known = last.unionByName(txns)
+        newest = F.max(F.struct("ts", "txn_id", "amount")).alias("t")
+        until = txns.agg(F.max("ts")).first()[0]
+        kept = known if until is None else known.where(F.col("ts") > F.lit(until) - F.expr(f"INTERVAL {within_seconds} SECONDS"))
+        return (cards.fraud_alerts(known, within_seconds=within_seconds),
+                kept.groupBy("account_id").agg(newest).select("account_id", "t.*"))
+
+    return carrying_writer(folder, step, "account_id long, ts timestamp, txn_id long, amount double")
+
+
 CHANGE_SCHEMA = "driver_id long, changed_at timestamp, change_id long, status string, vehicle_class string"
 CHANGE = ["driver_id", "changed_at", "change_id", "status", "vehicle_class"]
 
@@ -62,29 +83,3 @@ def unblocked_writer(folder: str):
                 words.blocked_since(controls).withColumnRenamed("blocked_at", "ts"))
 
     return carrying_writer(folder, step, "word string, ts timestamp")
-
-
-ALERT_SCHEMA = "account_id long, txn_id long, ts timestamp, amount double, small_txn_id long"
-
-
-def stream_fraud_alerts(txns: DataFrame, small: float = 1.00, large: float = 500.00,
-                        within_seconds: int = 60) -> DataFrame:
-    """Alerts of :func:`eventide.plans.cards.fraud_alerts` on a stream of transactions.
-
-    State per account is the last transaction; it is freed ``within_seconds`` after that
-    transaction, since no later one could pair with it. Copies are dropped within the
-    watermark, which ``txns`` has on ``ts``, and null amounts ignored.
-    """
-    within = within_seconds * 1_000_000
-
-    def step(account, carry, row):
-        t, txn, amount = row
-        alert = carry is not None and carry[2] < small and amount > large and t - carry[0] < within
-        return row, [(account, txn, utc(t), amount, carry[1])] if alert else []
-
-    def due(account, carry, now):
-        return (None, [], None) if carry[0] + within < now else (carry, [], carry[0] + within)
-
-    once = txns.where("amount IS NOT NULL").dropDuplicatesWithinWatermark(["txn_id"])
-    return in_event_order(once, "account_id", "ts", {"txn_id": "long", "amount": "double"},
-                          "last long, txn long, amount double", ALERT_SCHEMA, step, due)

@@ -103,7 +103,7 @@ def test_later_batches_go_on_from_earlier_ones(spark, parts, job, sql):
     assert_same(job(spark, parts, max_files=1), parts, sql)
 
 
-@pytest.mark.parametrize("job", [j for j, _ in PARTED[:5]], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [j for j, _ in PARTED[:5]] + [streams.write_alerts], ids=lambda j: j.__name__)
 def test_state_of_frequent_keys_stays_out_of_python(spark, data_root, monkeypatch, job):
     """A word, driver or account may have a tenth of all rows, so no process takes a key's rows whole."""
     plans = []
