@@ -227,19 +227,13 @@ def split_outputs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_INPUTS = [("taxi_rides", "event_time"), ("driver_status_changes", "changed_at")]
 
 
-def _versions_and_facts(r, c):
-    starts = r.where("is_start").dropDuplicatesWithinWatermark(["ride_id"])
-    return (buffered.tagged(c, "driver_id", "changed_at", 0, "change_id", ["change_id", "status", "vehicle_class"]),
-            buffered.tagged(starts, "driver_id", "event_time", 1, 0, ["ride_id", "driver_id", "event_time"]))
-
-
-def asof_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_enrichment_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """START events enriched with the status version in force, from two streams.
 
-    Rides wait in the driver's state until the watermark of both streams passes them.
+    Rides wait in the state store until the watermark of both streams passes them.
     """
-    return _run(spark, data_dir, "asof_enrichment", STATUS_INPUTS, lambda r, c: buffered.hold_until_watermark(
-        *_versions_and_facts(r, c), buffered.asof_decide, buffered.ASOF_SCHEMA))
+    return _run(spark, data_dir, "asof_enrichment", STATUS_INPUTS, settled_rides_and_changes, ride_status_writer,
+                max_files).drop("batch")
 
 
 def keyed_co_process_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

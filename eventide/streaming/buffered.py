@@ -1,10 +1,8 @@
-"""Two-input keyed state that holds rows until the watermark has passed them.
+"""Rides and fares paired in keyed state that holds rows until the watermark has passed them.
 
-Facts (rides, word tokens) and versions (status changes, control words) arrive as one
-tagged stream keyed by the join key. Each row waits in the key's state until the
-watermark, the minimum over both inputs, is at or past its time; then the waiting rows
-are taken in time order (versions before facts at one instant), so every fact meets
-exactly the versions in force at its time however the two inputs interleave.
+Both arrive as one tagged stream keyed by ride. Each row waits in the ride's state until the
+watermark, the minimum over both inputs, is past its time; then the waiting rows are taken in
+order, so the pairing does not depend on how the two inputs interleave.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PENDING = "pending array<struct<t:long, side:int, tie:long, payload:string>>"
-PENDING_STATE = f"current string, {PENDING}"
 
 
 def _released(pending: list, batches, state) -> tuple[list, list, int]:
@@ -35,32 +32,8 @@ def _released(pending: list, batches, state) -> tuple[list, list, int]:
     return pending[:ready], pending[ready:], now
 
 
-def _run(decide, out_cols):
-    def fn(key, batches, state):
-        text, pending = state.get if state.exists else (None, [])
-        current = None if text is None else json.loads(text)
-        ready, rest, now = _released(pending, batches, state)
-        out = []
-        for t, side, _tie, payload in ready:
-            row = json.loads(payload)
-            if side == 0:
-                current = row
-            else:
-                res = decide(row, current)
-                if res is not None:
-                    out.append(res)
-        if current is None and not rest:
-            state.remove()
-        else:
-            state.update((None if current is None else json.dumps(current), rest))
-            if rest:
-                state.setTimeoutTimestamp(max(rest[0][0], now) // 1000 + 1)
-        yield pd.DataFrame(out, columns=out_cols)
-    return fn
-
-
 def tagged(df: DataFrame, key: str, time_col: str, side: int, tie, payload_cols: list[str]) -> DataFrame:
-    """One input prepared for :func:`hold_until_watermark` (side 0: versions, 1: facts).
+    """One input prepared for :func:`pair_rides_with_fares` (side 0: rides, 1: fares).
 
     Each input has a watermark on ``time_col``; the state below sees the minimum of both.
     """
@@ -70,52 +43,6 @@ def tagged(df: DataFrame, key: str, time_col: str, side: int, tie, payload_cols:
                                {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("payload"))
 
 
-def hold_until_watermark(versions: DataFrame, facts: DataFrame, decide, out_schema: str) -> DataFrame:
-    """Apply ``decide(fact, version_in_force)`` to each fact once the watermark passes it.
-
-    Both inputs come from :func:`tagged`. ``decide`` returns an output tuple or None.
-    """
-    u = versions.unionByName(facts)
-    cols = [f.split()[0] for f in out_schema.split(",")]
-    return u.groupBy("k").applyInPandasWithState(_run(decide, cols), out_schema, PENDING_STATE, "append",
-                                                 GroupStateTimeout.EventTimeTimeout)
-
-
-def _parse_ts(text):
-    return pd.Timestamp(text).tz_convert("UTC") if text is not None else None
-
-
-def asof_decide(fact: dict, current: dict | None):
-    c = current or {}
-    return (fact["ride_id"], fact["driver_id"], _parse_ts(fact["event_time"]), c.get("change_id"),
-            c.get("status"), c.get("vehicle_class"))
-
-
-ASOF_SCHEMA = ("ride_id long, driver_id long, event_time timestamp, change_id long, status string, "
-               "vehicle_class string")
-
-
-def off_duty_decide(fact: dict, current: dict | None):
-    if current is None:
-        return None
-    status = (current.get("status") or "").strip().upper()
-    if status == "ON_DUTY":
-        return None
-    return (fact["ride_id"], fact["driver_id"], _parse_ts(fact["event_time"]), status, current.get("change_id"))
-
-
-OFF_DUTY_SCHEMA = "ride_id long, driver_id long, event_time timestamp, status string, change_id long"
-
-
-def keep_unblocked(fact: dict, current: dict | None):
-    if current is not None:
-        return None
-    return (fact["line_id"], fact["pos"], fact["word"])
-
-
-KEPT_TOKEN_SCHEMA = "line_id long, pos int, word string"
-
-
 PAIR_STATE = f"side int, waiting string, {PENDING}"
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
