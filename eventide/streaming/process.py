@@ -12,15 +12,22 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
+from eventide.operators.groups import BATCH_ROWS, arrow, tuples
 from eventide.session import ship
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Waiting rows in one entry of a key's state.
+STORED_ROWS = 100_000
+
 
 class KeyedProcess:
     """What a caller supplies. Times are microseconds since 1970.
@@ -45,25 +52,33 @@ class InEventOrder(StatefulProcessor):
     """Runs a :class:`KeyedProcess` behind the watermark."""
 
     def __init__(self, process: KeyedProcess, columns: dict[str, str], result: list[str]):
-        self.process, self.columns, self.result = process, columns, result
+        self.process, self.result = process, result
+        self.schema = arrow(StructType.fromDDL(", ".join(f"{n} {t}" for n, t in {"t": "long", **columns}.items())))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", ", ".join(f"{n} {t}" for n, t in {"t": "long", **self.columns}.items()))
+        self.waiting = handle.getListState("waiting", "rows binary")
         self.timers = handle.getMapState("timers", "name string", "at long")
         self.values = {name: handle.getValueState(name, fields) for name, fields in self.process.states.items()}
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = [tuple(None if pd.isna(v) else v for v in row) for frame in rows
-               for row in zip(*(frame[c].tolist() for c in ("t", *self.columns)))]
+        new = [pa.RecordBatch.from_arrays([pa.array(frame[f.name], f.type, from_pandas=True) for f in self.schema],
+                                          schema=self.schema) for frame in rows]
         yield from self.advance(key[0], new, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self.advance(key[0], [], timerValues.getCurrentWatermarkInMs() * 1000)
 
-    def advance(self, key, new: list[tuple], now: int) -> Iterator[pd.DataFrame]:
-        """Take all rows and timers before ``now`` in order, and keep the rest."""
-        rows = sorted([*map(tuple, self.waiting.get()), *new], key=lambda r: tuple((v is not None, v) for v in r))
+    def advance(self, key, new: list[pa.RecordBatch], now: int) -> Iterator[pd.DataFrame]:
+        """Take all rows and timers before ``now`` in order, and keep the rest.
+
+        Rows stay in columns but for a few thousand at a time, as one key may have many millions.
+        """
+        waited = [pa.ipc.read_record_batch(pa.py_buffer(state[0]), self.schema) for state in self.waiting.get()]
+        rows = pa.Table.from_batches([*waited, *new], self.schema)
+        order = [(name, "ascending") for name in rows.column_names]
+        rows = rows.take(pc.sort_indices(rows, sort_keys=order, null_placement="at_start"))
+        ready = pc.sum(pc.less(rows["t"], now)).as_py() or 0
         values = {name: tuple(held) for name, state in self.values.items() if (held := state.get()) is not None}
         timers = {name[0]: at[0] for name, at in self.timers.iterator()}
         values_before, timers_before = dict(values), dict(timers)
@@ -74,10 +89,13 @@ class InEventOrder(StatefulProcessor):
                 del timers[due[0]]
                 found.extend(self.process.on_timer(key, *due, values, timers))
 
-        ready = next((k for k, row in enumerate(rows) if row[0] >= now), len(rows))
-        for row in rows[:ready]:
-            ring(row[0])
-            found.extend(self.process.on_row(key, row, values, timers))
+        for batch in rows[:ready].to_batches(max_chunksize=BATCH_ROWS):
+            for row in tuples(batch, batch.schema.names):
+                ring(row[0])
+                found.extend(self.process.on_row(key, row, values, timers))
+            if len(found) >= BATCH_ROWS:
+                yield pd.DataFrame(found, columns=self.result)
+                found.clear()
         ring(now)
 
         for name, state in self.values.items():
@@ -90,11 +108,12 @@ class InEventOrder(StatefulProcessor):
         for name, at in timers.items():
             if timers_before.get(name) != at:
                 self.timers.updateValue((name,), (at,))
-        if rows[ready:]:
-            self.waiting.put(rows[ready:])
-        elif len(rows) > len(new):
+        rest = rows[ready:]
+        if rest.num_rows:
+            self.waiting.put([(batch.serialize().to_pybytes(),) for batch in rest.combine_chunks().to_batches(max_chunksize=STORED_ROWS)])
+        elif waited:
             self.waiting.clear()
-        self.wake([*timers.values(), *(row[0] for row in rows[ready:ready + 1])], now)
+        self.wake([*timers.values(), *rest["t"][:1].to_pylist()], now)
         if found:
             yield pd.DataFrame(found, columns=self.result)
 
