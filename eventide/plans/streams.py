@@ -22,8 +22,8 @@ from eventide.streaming import buffered
 from eventide.streaming.duty import current_history, history_writer, stream_duty_alerts, stream_first_rides
 from eventide.streaming.feeds import Feed, run_feeds
 from eventide.streaming.files import run_available, stream_table
-from eventide.streaming.keyed import (ride_fact_parts, settled_alerts, stream_dedup_first, stream_inactivity_count,
-                                      stream_keyed_process, stream_ride_facts)
+from eventide.streaming.keyed import (latest_ride_facts, ride_fact_parts, settled_alerts, stream_dedup_first,
+                                      stream_inactivity_count, stream_keyed_process, stream_ride_facts)
 from eventide.streaming.joins import stream_interval_join, stream_long_ride_alerts, stream_sessions
 from eventide.streaming.replay import write_replay
 from eventide.streaming.stateful import (fraud_alert_writer, ride_status_writer, settled_lines_and_controls,
@@ -36,7 +36,7 @@ def _parquet(path: str):
     return lambda writer: writer.format("parquet").option("path", path)
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, inputs: list[tuple[str, str]], build,
+def _run(spark: SparkSession, data_dir: str, name: str, inputs: list[tuple[str, str | None]], build,
          writer=None, max_files: int | None = None) -> DataFrame:
     """Run ``build`` over the feeds in ``inputs`` (table and time column) and read the sink back."""
     root = scratch_dir(spark, name)
@@ -109,7 +109,7 @@ def write_alerts(spark: SparkSession, data_dir: str, max_files: int | None = Non
 
 def dedup_first_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """First-arriving event per ride from the ride stream."""
-    return _run(spark, data_dir, "dedup_first", [("taxi_rides", "ingest_time")], stream_dedup_first, _updates,
+    return _run(spark, data_dir, "dedup_first", [("taxi_rides", None)], stream_dedup_first, _updates,
                 max_files).drop("batch")
 
 
@@ -151,10 +151,8 @@ def completed_rides_stream(spark: SparkSession, data_dir: str, max_files: int |
     Each batch writes the rows that it changed under its own number; the fact table is the latest
     row per ride.
     """
-    rows = _run(spark, data_dir, "completed_rides", [("taxi_rides", "ingest_time"), ("taxi_fares", "ingest_time")],
-                lambda r, f: stream_ride_facts(ride_fact_parts(r, f)), _updates, max_files)
-    latest = rows.groupBy("ride_id").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["ride_id", "batch"]).drop("batch")
+    return latest_ride_facts(_run(spark, data_dir, "completed_rides", [("taxi_rides", None), ("taxi_fares", None)],
+                                  lambda r, f: stream_ride_facts(ride_fact_parts(r, f)), _updates, max_files))
 
 
 def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

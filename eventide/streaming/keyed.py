@@ -117,10 +117,22 @@ def stream_ride_facts(parts: DataFrame) -> DataFrame:
         of("start", "driver_id").alias("driver_id"), of("start", "at").alias("start_time"), of("end", "at").alias("end_time"),
         of("start", "passenger_cnt").alias("passenger_cnt"), of("start", "in_box").alias("in_box"),
         of("fare", "tip").alias("tip"), of("fare", "total_fare").alias("total_fare"))
+    return facts.where("start_time IS NOT NULL AND end_time IS NOT NULL").select(*_fact_columns())
+
+
+def _fact_columns() -> list[str | Column]:
     minutes = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60 * US))
-    return facts.where("start_time IS NOT NULL AND end_time IS NOT NULL").select(
-        "ride_id", "driver_id", "start_time", "end_time", minutes.alias("duration_minutes"), "passenger_cnt", "in_box",
-        "tip", "total_fare")
+    return ["ride_id", "driver_id", "start_time", "end_time", minutes.alias("duration_minutes"), "passenger_cnt", "in_box",
+            "tip", "total_fare"]
+
+
+def latest_ride_facts(rows: DataFrame) -> DataFrame:
+    """The latest of the rows that :func:`stream_ride_facts` gave for each ride.
+
+    Its fields are maxima over all parts so far, so the latest value is also the greatest.
+    """
+    fields = [c for c in rows.columns if c not in ("ride_id", "duration_minutes", "batch")]
+    return rows.groupBy("ride_id").agg(*[F.max(c).alias(c) for c in fields]).select(*_fact_columns())
 
 
 def ride_fact_parts(rides: DataFrame, fares: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming forms give the batch results: replayed, stopped part-way and resumed."""
 
+import glob
 import os
 
 import pandas as pd
@@ -152,3 +153,21 @@ def test_status_history_takes_changes_of_any_age(spark, data_root, tmp_path):
             f"{tmp_path}/driver_status_changes.parquet")
     assert_same(streams.driver_status_history_stream(spark, str(tmp_path), max_files=1), str(tmp_path),
                 drivers.DRIVER_STATUS_HISTORY_SQL)
+
+
+def test_state_is_cut_by_cores_not_by_shuffle_partitions(spark, data_root):
+    """A stream opens and saves each part of its state in every batch, so needless parts and batches cost most."""
+    from eventide.session import checkpoint_root
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    known = set(glob.glob(f"{checkpoint_root(spark)}/completed_rides-*"))
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        data_dir = os.path.join(data_root, "sf0.001")
+        assert_same(streams.completed_rides_stream(spark, data_dir), data_dir, two_streams.COMPLETED_RIDES_SQL)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    root, = set(glob.glob(f"{checkpoint_root(spark)}/completed_rides-*")) - known
+    assert len(glob.glob(f"{root}/checkpoint/state/0/[0-9]*")) <= max(24, 2 * spark.sparkContext.defaultParallelism)
+    assert len(glob.glob(f"{root}/sink/batch=*")) == 2
