@@ -38,13 +38,11 @@ def carrying_writer(folder: str, step: Callable[[DataFrame, DataFrame], tuple[Da
         spark = batch.sparkSession
         states = f"{folder}-state/batch="
         state = spark.read.schema(carried).parquet(f"{states}{batch_id - 1}") if batch_id else spark.createDataFrame([], carried)
-        rows = batch.persist()
-        try:
-            rows.count()  # Every task of the stream's own state must run, whatever ``step`` reads.
-            result, left = step(rows, state)
-            left.write.mode("overwrite").parquet(f"{states}{batch_id}")
-            result.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-        finally:
-            rows.unpersist()
+        # Stored, as the batch is read several times and each time would go through the stream's own state again.
+        batch.write.mode("overwrite").parquet(f"{folder}-settled/batch={batch_id}")
+        rows = spark.read.schema(batch.schema).parquet(f"{folder}-settled/batch={batch_id}")
+        result, left = step(rows, state)
+        left.write.mode("overwrite").parquet(f"{states}{batch_id}")
+        result.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     return lambda writer: writer.foreachBatch(write)

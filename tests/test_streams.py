@@ -171,3 +171,20 @@ def test_state_is_cut_by_cores_not_by_shuffle_partitions(spark, data_root):
     root, = set(glob.glob(f"{checkpoint_root(spark)}/completed_rides-*")) - known
     assert len(glob.glob(f"{root}/checkpoint/state/0/[0-9]*")) <= max(24, 2 * spark.sparkContext.defaultParallelism)
     assert len(glob.glob(f"{root}/sink/batch=*")) == 2
+
+
+def test_steps_read_a_settled_batch_from_its_table(spark, tmp_path):
+    """A step may read its batch several times, and a stored one never goes through the stream's state again."""
+    from eventide.streaming.settled import carrying_writer
+
+    files, written = [], []
+
+    def step(rows, state):
+        files.extend(rows.inputFiles())
+        return rows, state.unionByName(rows)
+
+    carrying_writer(f"{tmp_path}/sink", step, "n long")(
+        type("Writer", (), {"foreachBatch": lambda self, write: written.append(write)})())
+    written[0](spark.createDataFrame([(1,), (2,)], "n long"), 0)
+    assert files and all("/sink-settled/batch=0/" in f for f in files)
+    assert sorted(r["n"] for r in spark.read.parquet(f"{tmp_path}/sink/batch=0").collect()) == [1, 2]
