@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,6 +80,31 @@ def test_common_passage_between_different_texts_is_parted(documents, monkeypatch
     assert len(spans) == 120 and sizes[0] < 50
 
 
+def test_repetitive_stretch_between_different_texts_stays_few_rows(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 5000)
+    sizes, store = [], repeated_passages.stored
+
+    def watched(rows):
+        table = store(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_passages, "stored", watched)
+    texts = {k: prose(2 * k + 10, 30) + "-=+ " * 500 + prose(2 * k + 11, 30) for k in range(60)}
+    seen = Counter(text[k:k + 100] for text in texts.values() for k in range(len(text) - 99))
+    want = {row: repeated_passages.merged([{"start": k, "end": k + 100} for k in range(len(text) - 99) if seen[text[k:k + 100]] > 1])
+            for row, text in texts.items()}
+    spans = repeated_passages.repeats(documents(*texts.items()).withColumn("row", F.col("doc_id")), 100, anchor=40).collect()
+    assert {r["row"]: repeated_passages.merged([s.asDict() for s in r["spans"]]) for r in spans} == want
+    assert max(sizes) < 60 * 2000 / 10
+
+
+def test_equal_rows_do_not_multiply_spans(documents):
+    rows = documents(*[(1, prose(1, 300))] * 40).withColumn("row", F.xxhash64("doc_id", "text"))
+    found = repeated_passages.repeats(rows, 100, anchor=40).collect()
+    assert len(found) == 1 and len(found[0]["spans"]) < 100
+
+
 def test_no_documents(documents):
     assert repeated_passages.without_repeats(documents()).count() == 0
     assert ngram_join.near_duplicates(documents()).count() == 0
